@@ -114,11 +114,11 @@ def classify_payloads(df: DataFrame, value: str = "value") -> DataFrame:
         t = F.col(f"_t_{name}")
         return t.isNull() | (t == "VOID") | (t == FIELD_TYPES[name])
 
-    idade_long = F.variant_get(F.col("_f_idade"), "$", "bigint")
+    idade_long = F.try_variant_get(F.col("_f_idade"), "$", "bigint")
     idade_ok = optional("idade") & (
         (F.col("_t_idade") != "BIGINT") | idade_long.between(INT32_MIN, INT32_MAX)
     )
-    date_text = F.variant_get(F.col("_f_data_cadastro"), "$", "string")
+    date_text = F.try_variant_get(F.col("_f_data_cadastro"), "$", "string")
     parsed_date = strict_date(date_text)
 
     reason = (
@@ -134,10 +134,10 @@ def classify_payloads(df: DataFrame, value: str = "value") -> DataFrame:
         .when(~(optional("nome") & optional("sobrenome") & idade_ok), "bad_type")
     )
     typed = {
-        "nome": F.variant_get(F.col("_f_nome"), "$", "string"),
-        "sobrenome": F.variant_get(F.col("_f_sobrenome"), "$", "string"),
+        "nome": F.try_variant_get(F.col("_f_nome"), "$", "string"),
+        "sobrenome": F.try_variant_get(F.col("_f_sobrenome"), "$", "string"),
         "idade": F.when(idade_ok, idade_long.cast("int")),
-        "email": F.variant_get(F.col("_f_email"), "$", "string"),
+        "email": F.try_variant_get(F.col("_f_email"), "$", "string"),
         "data_cadastro": parsed_date,
     }
     out = staged.withColumns(typed | {"reason": reason})

@@ -149,19 +149,17 @@ def ledger_anomalies(ledger: DataFrame, log: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("_prior", F.max("last_offset").over(w))
-    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("_log_end"))
-    rows = rows.join(
-        F.broadcast(ends), (rows["_topic"] == ends["topic"]) & (rows["_part"] == ends["partition"]), "left"
+    ends = log.groupBy(F.col("topic").alias("_topic"), F.col("partition").alias("_part")).agg(
+        F.max("offset").alias("_log_end")
     )
+    rows = rows.join(F.broadcast(ends), ["_topic", "_part"], "left")
     kind = (
         F.when(rows["partition"].isNull(), "legacy_partition")
         .when(F.col("last_offset") < F.col("_prior"), "rewind")
         .when(F.col("last_offset") == F.col("_prior"), "repeat")
         .when(F.col("last_offset") > F.coalesce(F.col("_log_end"), F.lit(-1)), "beyond_log")
     )
-    out = rows.select(
-        "kafka_topic", rows["partition"].alias("partition"), "last_offset", "exec_date", kind.alias("kind")
-    )
+    out = rows.select("kafka_topic", "partition", "last_offset", "exec_date", kind.alias("kind"))
     return out.where(F.col("kind").isNotNull())
 
 

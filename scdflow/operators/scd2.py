@@ -141,37 +141,44 @@ def initial_load(batch: DataFrame, day: dt.date | str, spec: DimensionSpec = CUS
     return merge_batch(empty, batch, day, spec)
 
 
-def winner_timeline(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """Per key and batch day: the winner, the bar it had to reach and whether it became current.
-
-    ``bar`` is the greatest sequence value among rows current at the batch's
-    start: the running maximum of earlier winners and stored current rows.
-    Accepted winners get ``closed_on``, the day of the next accepted winner.
+def winner_timeline(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER,
+                    order: str = "batch_day") -> DataFrame:
+    """Per key and batch: the winner, the bar it had to reach and whether it became current.
+
+    Batches are ordered by ``order`` (the processing day itself for daily
+    batches) and processed on ``batch_day``, which must not decrease along
+    ``order``.  ``bar`` is the greatest sequence value among rows current at the
+    batch's start: the running maximum of earlier winners and stored current
+    rows.  Accepted winners get ``closed_on``, the day of the next accepted
+    winner.
     """
-    winners = batch_winners(records, by=("batch_day",), spec=spec)
+    by = ("batch_day",) if order == "batch_day" else (order, "batch_day")
+    winners = batch_winners(records, by=by, spec=spec)
     m0 = filter_current(dim).groupBy(spec.key).agg(F.max(spec.sequence).alias("m0"))
-    by_key = Window.partitionBy(spec.key).orderBy("batch_day")
+    by_key = Window.partitionBy(spec.key).orderBy(order)
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
         winners.join(m0, spec.key, "left")
         .withColumn("bar", F.greatest(F.max("w_seq").over(earlier), F.col("m0")))
         .withColumn("accepted", F.col("bar").isNull() | (F.col("w_seq") >= F.col("bar")))
     )
-    accepted_next = Window.partitionBy(spec.key, "accepted").orderBy("batch_day")
+    accepted_next = Window.partitionBy(spec.key, "accepted").orderBy(order)
     return timeline.withColumn(
         "closed_on", F.when(F.col("accepted"), F.lead("batch_day").over(accepted_next))
     )
 
 
-def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """The dimension after merging every daily batch of ``records`` in day order.
+def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER, order: str | None = None) -> DataFrame:
+    """The dimension after merging every batch of ``records`` in batch order.
 
-    ``records`` are valid change records with ``ts``; batch ``D`` holds those
-    whose timestamp has UTC date ``D``.  Equivalent to folding
-    :func:`merge_batch` over the days, computed in one plan.
+    By default ``records`` are valid change records with ``ts`` and batch ``D``
+    holds those whose timestamp has UTC date ``D``.  With ``order``, records
+    already carry ``batch_day`` and the batch ordering column ``order`` (for
+    example one batch per landed object).  Equivalent to folding
+    :func:`merge_batch` over the batches, computed in one plan.
     """
-    batches = with_batch_day(records)
-    timeline = winner_timeline(dim, batches, spec)
+    batches = with_batch_day(records) if order is None else records
+    timeline = winner_timeline(dim, batches, spec, order or "batch_day")
     status = timeline.select(
         *[F.col(f"w_{c}").alias(c) for c in spec.tiebreak], "accepted", "closed_on"
     )

@@ -86,7 +86,7 @@ def parse_registration_dates(log: DataFrame) -> DataFrame:
         _objects(log)
         .select(field.alias("f"))
         .where(json_type(F.col("f")) == "STRING")
-        .select(F.variant_get("f", "$", "string").alias("raw"))
+        .select(F.try_variant_get("f", "$", "string").alias("raw"))
     )
     return raw.groupBy("raw").agg(F.count(F.lit(1)).alias("messages")).select(
         "raw", strict_date(F.col("raw")).alias("parsed"), "messages"
@@ -114,7 +114,8 @@ def record_field_profile(log: DataFrame) -> DataFrame:
     )
     listed = log.sparkSession.createDataFrame([(f,) for f in RECORD_FIELDS], "field string")
     fields = per_field.join(listed, "field", "full")
-    return fields.crossJoin(total).select(
+    one = F.lit(1).alias("_one")
+    return fields.select("*", one).join(F.broadcast(total.select("*", one)), "_one").select(
         "field",
         F.coalesce("objects", F.lit(0)).cast("bigint").alias("objects"),
         F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),

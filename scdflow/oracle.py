@@ -1,0 +1,3 @@
+"""SQL statements of what some queries return, for checking the Spark jobs against DuckDB."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -56,3 +56,9 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     jvm = spark.sparkContext._jvm
     out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS"), True)
     out.close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
