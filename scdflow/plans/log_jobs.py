@@ -175,3 +175,231 @@ def ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows without a partition, rewinding, repeating or pointing beyond the log."""
     log = log_table(spark, tables_dir)
     return offsets.ledger_anomalies(read_table(spark, tables_dir, "offset_ledger"), log)
+
+
+# What the log jobs return, stated in SQL over the stored tables (DuckDB
+# dialect), used by the tests as an independent statement of each result.
+# CLASSIFIED_MESSAGES_SQL is the validation rule for change records: it gives
+# every message its typed fields and the first reason it is invalid.
+CLASSIFIED_MESSAGES_SQL = """
+WITH decoded AS (
+    SELECT topic, partition, "offset" AS msg_offset, "timestamp" AS ts, key, value,
+           try(decode(value)) AS txt
+    FROM crm_topic
+),
+parsed AS (
+    SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM decoded
+),
+typed AS (
+    SELECT *,
+           json_type(js) AS t_all,
+           json_type(js, '$.nome') AS t_nome,
+           json_type(js, '$.sobrenome') AS t_sobrenome,
+           json_type(js, '$.idade') AS t_idade,
+           json_type(js, '$.email') AS t_email,
+           json_type(js, '$.data_cadastro') AS t_date,
+           json_extract_string(js, '$.data_cadastro') AS date_text
+    FROM parsed
+),
+checked AS (
+    SELECT *,
+           CASE WHEN t_date = 'VARCHAR' AND regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS parsed_date,
+           (t_idade IS NULL OR t_idade = 'NULL'
+            OR (t_idade IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(js, '$.idade') AS HUGEINT)
+                                       BETWEEN -2147483648 AND 2147483647)) AS idade_ok
+    FROM typed
+)
+SELECT topic, partition, msg_offset, ts, value,
+       json_extract_string(js, '$.nome') AS nome,
+       json_extract_string(js, '$.sobrenome') AS sobrenome,
+       CASE WHEN idade_ok THEN TRY_CAST(json_extract(js, '$.idade') AS INTEGER) END AS idade,
+       json_extract_string(js, '$.email') AS email,
+       parsed_date AS data_cadastro,
+       CASE WHEN value IS NULL THEN 'null_payload'
+            WHEN txt IS NULL THEN 'not_utf8'
+            WHEN js IS NULL THEN 'not_json'
+            WHEN t_all <> 'OBJECT' THEN 'not_object'
+            WHEN t_email IS DISTINCT FROM 'VARCHAR' THEN 'bad_email'
+            WHEN parsed_date IS NULL THEN 'bad_date'
+            WHEN NOT (coalesce(t_nome, 'NULL') IN ('NULL', 'VARCHAR')
+                      AND coalesce(t_sobrenome, 'NULL') IN ('NULL', 'VARCHAR') AND idade_ok) THEN 'bad_type'
+       END AS reason
+FROM checked
+"""
+
+VALID_RECORDS_SQL = f"""
+SELECT topic, partition, msg_offset, ts, nome, sobrenome, idade, email, data_cadastro
+FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NULL
+"""
+
+PARSE_CHANGE_RECORDS_SQL = VALID_RECORDS_SQL
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+SELECT topic, partition, msg_offset, value AS payload, reason
+FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+PAYLOAD_QUALITY_DAILY_SQL = f"""
+SELECT topic, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(reason, 'valid') AS reason,
+       count(*) AS messages
+FROM ({CLASSIFIED_MESSAGES_SQL})
+GROUP BY ALL
+"""
+
+LATEST_RECORD_PER_EMAIL_SQL = f"""
+SELECT email, nome, sobrenome, idade, data_cadastro, topic, partition, msg_offset, records FROM (
+    SELECT *, count(*) OVER (PARTITION BY email) AS records,
+           row_number() OVER (PARTITION BY email ORDER BY data_cadastro DESC, ts DESC, msg_offset DESC,
+                                                   partition DESC, topic DESC) AS r
+    FROM ({VALID_RECORDS_SQL})
+) WHERE r = 1
+"""
+
+HOT_EMAIL_REPORT_SQL = f"""
+WITH v AS ({VALID_RECORDS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY records DESC, email) AS INTEGER) AS rank,
+       email, records, distinct_names, CAST(records AS DOUBLE) / (SELECT count(*) FROM v) AS share
+FROM (
+    SELECT email, count(*) AS records,
+           count(DISTINCT struct_pack(n := nome, s := sobrenome)) AS distinct_names
+    FROM v GROUP BY email
+)
+ORDER BY records DESC, email
+LIMIT 20
+"""
+
+DAILY_REGISTRATIONS_SQL = f"""
+SELECT data_cadastro AS registered_on, count(*) AS records, count(DISTINCT email) AS emails,
+       count(*) FILTER (WHERE data_cadastro > CAST(ts AT TIME ZONE 'UTC' AS DATE)) AS later_than_message
+FROM ({VALID_RECORDS_SQL})
+GROUP BY data_cadastro
+"""
+
+RANK_VERSIONS_SQL = f"""
+SELECT topic, partition, msg_offset, batch_day, email, data_cadastro,
+       CAST(r - 1 AS INTEGER) AS version_rank, r = 1 AS is_latest
+FROM (
+    SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS batch_day,
+           row_number() OVER (PARTITION BY CAST(ts AT TIME ZONE 'UTC' AS DATE), email
+                              ORDER BY data_cadastro DESC, msg_offset DESC, partition DESC, topic DESC) AS r
+    FROM ({VALID_RECORDS_SQL})
+)
+"""
+
+TOPIC_SCAN_FROM_OFFSET_SQL = """
+SELECT "offset" AS msg_offset, "timestamp" AS ts, value AS payload
+FROM crm_topic
+WHERE topic = 'crm.clientes.cadastro' AND partition = 1
+  AND "offset" >= (SELECT min("offset") + 1000 FROM crm_topic
+                   WHERE topic = 'crm.clientes.cadastro' AND partition = 1)
+"""
+
+RECORD_SURROGATE_KEYS_SQL = """
+SELECT topic, partition, msg_offset,
+       concat_ws('-', h[1:8], h[9:12], h[13:16], h[17:20], h[21:32]) AS surrogate_key
+FROM (SELECT topic, partition, "offset" AS msg_offset,
+             md5(topic || ':' || CAST(partition AS VARCHAR) || ':' || CAST("offset" AS VARCHAR)) AS h
+      FROM crm_topic)
+"""
+
+BATCH_OFFSET_SUMMARY_SQL = """
+SELECT topic, partition, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM crm_topic GROUP BY ALL
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, partition, "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, partition, "offset",
+             lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, partition, "offset" FROM crm_topic))
+WHERE nxt > "offset" + 1
+"""
+
+PRODUCER_RETRIES_SQL = """
+SELECT topic, partition, msg_offset, first_offset, CAST(copy_no AS INTEGER) AS copy_no FROM (
+    SELECT topic, partition, "offset" AS msg_offset,
+           min("offset") OVER (PARTITION BY topic, partition, key, value) AS first_offset,
+           row_number() OVER (PARTITION BY topic, partition, key, value ORDER BY "offset") - 1 AS copy_no
+    FROM crm_topic
+) WHERE copy_no > 0
+"""
+
+LATE_TIMESTAMPS_SQL = """
+SELECT topic, partition, msg_offset, ts, max_prior_ts,
+       CAST(epoch_us(max_prior_ts) - epoch_us(ts) AS DOUBLE) / 1000000 AS delay_seconds
+FROM (SELECT topic, partition, "offset" AS msg_offset, "timestamp" AS ts,
+             max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+      FROM crm_topic)
+WHERE ts < max_prior_ts
+"""
+
+TOPIC_COMPACTION_SQL = """
+SELECT partition, msg_offset, key, value, ts FROM (
+    SELECT partition, "offset" AS msg_offset, key, value, "timestamp" AS ts,
+           row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS r
+    FROM crm_topic WHERE topic = 'crm.clientes.reenvio' AND key IS NOT NULL
+) WHERE r = 1 AND value IS NOT NULL
+"""
+
+# Ledger rows with their pair resolved: rows without a partition mean
+# partition 0 of the registration topic.
+LEDGER_PAIRS_SQL = """
+SELECT CASE WHEN partition IS NULL THEN 'crm.clientes.cadastro' ELSE kafka_topic END AS topic,
+       coalesce(partition, 0) AS part, kafka_topic, partition, last_offset, exec_date
+FROM offset_ledger
+"""
+
+RESUME_POSITIONS_SQL = f"""
+WITH l AS ({LEDGER_PAIRS_SQL}),
+hw AS (SELECT topic, part, max(last_offset) AS last_offset, count(*) AS n FROM l GROUP BY topic, part)
+SELECT p.topic, p.partition, hw.last_offset, coalesce(hw.last_offset + 1, 0) AS next_offset,
+       coalesce(hw.n, 0) AS ledger_rows
+FROM (SELECT DISTINCT topic, partition FROM crm_topic) p
+LEFT JOIN hw ON hw.topic = p.topic AND hw.part = p.partition
+"""
+
+RESUME_POSITIONS_AS_OF_SQL = f"""
+WITH l AS ({LEDGER_PAIRS_SQL}),
+hw AS (SELECT topic, part, max(last_offset) AS last_offset FROM l
+       WHERE exec_date <= TIMESTAMPTZ '2026-02-20 00:00:00+00' GROUP BY topic, part),
+pos AS (
+    SELECT p.topic, p.partition, hw.last_offset, coalesce(hw.last_offset + 1, 0) AS next_offset
+    FROM (SELECT DISTINCT topic, partition FROM crm_topic) p
+    LEFT JOIN hw ON hw.topic = p.topic AND hw.part = p.partition
+)
+SELECT pos.*, (SELECT count(*) FROM crm_topic c
+               WHERE c.topic = pos.topic AND c.partition = pos.partition AND c."offset" >= pos.next_offset)
+           AS replay
+FROM pos
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH l AS ({LEDGER_PAIRS_SQL}),
+hw AS (SELECT topic, part, max(last_offset) AS position FROM l GROUP BY topic, part)
+SELECT c.topic, c.partition, any_value(hw.position) AS position, max(c."offset") AS log_end,
+       count(*) FILTER (WHERE hw.position IS NULL OR c."offset" > hw.position) AS unread,
+       max(c."offset") - any_value(hw.position) AS lag_offsets,
+       min(c."timestamp") FILTER (WHERE hw.position IS NULL OR c."offset" > hw.position) AS oldest_unread_ts
+FROM crm_topic c LEFT JOIN hw ON hw.topic = c.topic AND hw.part = c.partition
+GROUP BY c.topic, c.partition
+"""
+
+LEDGER_ANOMALIES_SQL = f"""
+WITH l AS (
+    SELECT *, max(last_offset) OVER (PARTITION BY topic, part ORDER BY exec_date, last_offset
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM ({LEDGER_PAIRS_SQL})
+),
+ends AS (SELECT topic, partition, max("offset") AS log_end FROM crm_topic GROUP BY topic, partition)
+SELECT kafka_topic, l.partition, last_offset, exec_date,
+       CASE WHEN l.partition IS NULL THEN 'legacy_partition'
+            WHEN last_offset < prior THEN 'rewind'
+            WHEN last_offset = prior THEN 'repeat'
+            WHEN last_offset > coalesce(log_end, -1) THEN 'beyond_log' END AS kind
+FROM l LEFT JOIN ends ON ends.topic = l.topic AND ends.partition = l.part
+WHERE kind IS NOT NULL
+"""
