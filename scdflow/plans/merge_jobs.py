@@ -43,11 +43,14 @@ def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mod
     """Merge every daily batch of ``log`` into ``store`` in day order, one commit per batch."""
     spark = store.spark
     path = stage_daily_batches(log, workspace, mode)
-    for day in staged_days(spark, path):
+    days = staged_days(spark, path)
+    if days:
+        schema = spark.read.parquet(f"{path}/batch_day={days[0].isoformat()}").schema
+    for day in days:
         batch_id = day.isoformat()
         if store.has(batch_id):
             continue
-        records = spark.read.parquet(path).where(F.col("batch_day") == F.lit(day)).drop("batch_day")
+        records = spark.read.schema(schema).parquet(f"{path}/batch_day={batch_id}")
         store.merge(batch_id, records, day)
     return store.read()
 
