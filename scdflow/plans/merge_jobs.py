@@ -12,7 +12,7 @@ from scdflow.operators import scd2, validation
 from scdflow.operators.dimension import dedupe_reruns
 from scdflow.plans.bronze_jobs import archive_records, skipped_objects
 from scdflow.plans.store import DimensionStore
-from scdflow.sources.storage import fresh_location, list_folders
+from scdflow.sources.storage import fresh_location, is_committed, list_folders
 from scdflow.sources.tables import create_dimension_if_absent, create_ledger_if_absent, read_table
 from scdflow.spec import CUSTOMER, DIM_SCHEMA, LEDGER_SCHEMA
 
@@ -23,14 +23,29 @@ def day_batch(records: DataFrame, day: dt.date | str) -> DataFrame:
 
 
 def stage_daily_batches(log: DataFrame, root: str, mode: str = "set_aside") -> str:
-    """Validate the log once and write its valid records partitioned by UTC batch day.
+    """Validate the log once and write it partitioned by UTC batch day.
 
-    Invalid messages go to ``<root>/quarantine`` in set-aside mode, or fail the
-    run in ``fail`` mode.  Each batch is then read back with partition pruning.
+    Every message is classified in a single pass.  In ``fail`` mode the first
+    invalid message fails the run; in set-aside mode the staged folders keep
+    invalid messages with their reason and bytes, and ``<root>/quarantine``
+    lists them (read from the staging, not re-parsed).  A restart reuses a
+    staging that committed.
     """
-    records = validation.parse_change_records(log, mode, f"{root}/quarantine" if mode == "set_aside" else None)
     path = f"{root}/records"
-    scd2.with_batch_day(records).write.mode("overwrite").partitionBy("batch_day").parquet(path)
+    spark = log.sparkSession
+    if not is_committed(spark, path):
+        classified = validation.classify_messages(log)
+        if mode == "fail":
+            classified = validation.fail_on_invalid(classified)
+        elif mode != "set_aside":
+            raise ValueError(f"unknown mode {mode!r}")
+        keep_bytes = F.when(F.col("reason").isNotNull(), F.col("value"))
+        staged = scd2.with_batch_day(classified).select(
+            *validation.RECORD_COLUMNS, keep_bytes.alias("value"), "reason", "batch_day"
+        )
+        staged.write.mode("overwrite").partitionBy("batch_day").parquet(path)
+    if mode == "set_aside" and not is_committed(spark, f"{root}/quarantine"):
+        validation.quarantine_rows(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{root}/quarantine")
     return path
 
 
@@ -39,19 +54,41 @@ def staged_days(spark: SparkSession, path: str) -> list[dt.date]:
     return sorted(as_date(name.split("=", 1)[1]) for name in list_folders(spark, path) if name.startswith("batch_day="))
 
 
-def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mode: str = "set_aside") -> DataFrame:
-    """Merge every daily batch of ``log`` into ``store`` in day order, one commit per batch."""
+# Daily batches folded into one commit of the dimension store by a full-log
+# replay: about a month per commit, so a restarted backfill redoes at most a month.
+DAYS_PER_COMMIT = 31
+
+
+def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mode: str = "set_aside",
+                      days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
+    """Merge every daily batch of ``log`` into ``store`` in day order.
+
+    Days are merged under the per-day rule and committed ``days_per_commit``
+    at a time (1 gives one commit per day).  Each commit reads only the
+    previous commit's current rows and writes once, so the lineage never
+    grows and a restart continues after the last committed run of days.
+    """
     spark = store.spark
     path = stage_daily_batches(log, workspace, mode)
     days = staged_days(spark, path)
-    if days:
-        schema = spark.read.parquet(f"{path}/batch_day={days[0].isoformat()}").schema
-    for day in days:
-        batch_id = day.isoformat()
+    if not days:
+        return store.read()
+    schema = spark.read.parquet(f"{path}/batch_day={days[0].isoformat()}").schema
+    for i in range(0, len(days), days_per_commit):
+        run = days[i:i + days_per_commit]
+        batch_id = run[0].isoformat() if len(run) == 1 else f"{run[0].isoformat()}_{run[-1].isoformat()}"
         if store.has(batch_id):
             continue
-        records = spark.read.schema(schema).parquet(f"{path}/batch_day={batch_id}")
-        store.merge(batch_id, records, day)
+        records = (
+            spark.read.schema(schema)
+            .parquet(*[f"{path}/batch_day={d.isoformat()}" for d in run])
+            .where(F.col("reason").isNull())
+            .select(*validation.RECORD_COLUMNS)
+        )
+        if len(run) == 1:
+            store.merge(batch_id, records, run[0])
+        else:
+            store.merge_days(batch_id, records)
     return store.read()
 
 
@@ -83,8 +120,16 @@ def scd2_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.late_arrivals(dim, validation.valid_records(read_table(spark, tables_dir, "crm_topic")))
 
 
+def day_messages(log: DataFrame, day: dt.date | str) -> DataFrame:
+    """Messages stamped on one UTC day, as a timestamp range the Parquet scan can skip by."""
+    start = dt.datetime.combine(as_date(day), dt.time(0), dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    return log.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+
+
 def _one_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
-    return day_batch(validation.valid_records(read_table(spark, tables_dir, "crm_topic")), day)
+    log = day_messages(read_table(spark, tables_dir, "crm_topic"), day)
+    return day_batch(validation.valid_records(log), day)
 
 
 def scd2_initial_load(spark: SparkSession, tables_dir: str, day: str = "2026-02-01",

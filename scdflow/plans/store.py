@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scdflow.operators.scd2 import merge_batch
+from scdflow.operators.scd2 import merge_batch, replay
 from scdflow.sources.storage import is_committed, list_folders, path_exists
 from scdflow.spec import CUSTOMER, DIM_SCHEMA, DimensionSpec
 
@@ -90,6 +90,19 @@ class DimensionStore:
         self._write(batch_id, merged)
         return True
 
+    def merge_days(self, batch_id: str, records: DataFrame) -> bool:
+        """Merge several daily batches (records with ``ts``) in day order as one commit.
+
+        The days are folded in one plan by :func:`scdflow.operators.scd2.replay`,
+        which equals merging them one commit per day; committing a run of
+        days at once trades restart granularity for far fewer jobs.
+        """
+        if self.has(batch_id):
+            return False
+        merged = replay(self.current(before=batch_id), records, self.spec)
+        self._write(batch_id, merged)
+        return True
+
     def read(self) -> DataFrame:
         """The whole dimension: closed rows of every batch and the latest current rows."""
         ids = self.committed()

@@ -151,3 +151,17 @@ def test_archive_merge_equals_object_by_object(spark, tables, workspace):
         batch = records.where(F.col("topic") == path).drop("batch_day", "batch_order")
         store.merge(f"{i:06d}", batch, day)
     assert got == spark_rows(store.read())
+
+
+def test_commit_granularity_does_not_change_the_dimension(spark, tables, workspace):
+    log = read_table(spark, tables, "crm_topic")
+    dim = read_table(spark, tables, "client_dim")
+    results = []
+    for per_commit in (1, 5, 100):
+        ws = f"{workspace}/g{per_commit}"
+        store = DimensionStore(spark, f"{ws}/dim")
+        store.initialize(dim)
+        results.append(spark_rows(merge_jobs.replay_log_by_day(store, log, ws, days_per_commit=per_commit)))
+    assert results[0] == results[1] == results[2]
+    again = DimensionStore(spark, f"{workspace}/g5/dim")
+    assert spark_rows(merge_jobs.replay_log_by_day(again, log, f"{workspace}/g5", days_per_commit=5)) == results[1]
