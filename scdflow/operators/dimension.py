@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date
-from scdflow.operators.ordering import bucketed_rank
+from scdflow.operators.ordering import bucketed_rank, salted_count_distinct
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 
@@ -30,11 +30,16 @@ def history(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Each key's versions in order, numbered from 1, with the days each was in force.
 
     Versions are numbered per key by (effective_date, end_date, sequence,
-    surrogate key).  A hot key's rows are numbered per effective day and offset
-    by the counts of earlier days, so no single task sorts a whole hot key.
+    surrogate key).  A hot key's rows are numbered per bucket of that order
+    (the three dates and the surrogate key's first two characters) and offset
+    by the counts of earlier buckets, so no single task sorts a whole hot key
+    or even a whole day of it.
     """
     order = [F.col("effective_date"), F.col("end_date"), F.col(spec.sequence), F.col(spec.surrogate)]
-    ranked = bucketed_rank(dim, [spec.key], F.col("effective_date"), order, name="_rank")
+    bucket = F.struct(
+        F.col("effective_date"), F.col("end_date"), F.col(spec.sequence), F.substring(spec.surrogate, 1, 2)
+    )
+    ranked = bucketed_rank(dim, [spec.key], bucket, order, name="_rank")
     open_end = F.col("end_date") == F.lit(spec.open_end)
     return ranked.select(
         spec.key,
@@ -178,7 +183,13 @@ def daily_changes(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
         F.count(F.lit(1)).alias("inserted"),
         F.count(F.when(F.col("end_date") == open_end, 1)).alias("inserted_open"),
         F.count(F.when(F.col("end_date") == F.col("effective_date"), 1)).alias("inserted_closed"),
-        F.count_distinct(spec.key).alias("emails"),
+    ).join(
+        salted_count_distinct(
+            dim.select(F.col("effective_date").alias("day"), spec.key).where(F.col(spec.key).isNotNull()),
+            ["day"], [spec.key], "emails",
+        ),
+        "day",
+        "left",
     )
     closed = (
         dim.where(F.col("end_date") != open_end)

@@ -65,3 +65,17 @@ def bucketed_next(df: DataFrame, group: list[str], order_col: str, bucket_size:
     following = per_bucket.select(*group, "_bucket", F.lead("_bmin").over(next_w).alias("_after"))
     joined = local.join(following, [*group, "_bucket"], "inner")
     return joined.withColumn(name, F.coalesce("_local", "_after")).drop("_bucket", "_local", "_after")
+
+
+def salted_count_distinct(df: DataFrame, group: list[str], distinct: list[str], name: str,
+                          salts: int = 64) -> DataFrame:
+    """Exact ``count(DISTINCT distinct...)`` per ``group`` without sending a hot group to one task.
+
+    Distinct values are split into ``salts`` disjoint sets by a hash of the
+    values, counted per (group, set), and the per-set counts summed: each
+    value lands in exactly one set, so the sum is exact.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in distinct]), F.lit(salts))
+    staged = df.select(*group, *distinct, salt.alias("_salt"))
+    per_salt = staged.groupBy(*group, "_salt").agg(F.count_distinct(*[F.col(c) for c in distinct]).alias("_n"))
+    return per_salt.groupBy(*group).agg(F.sum("_n").cast("bigint").alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scdflow.functions.dates import utc_date
 from scdflow.functions.records import decode_utf8, json_type, parse_json_text
 from scdflow.operators.dimension import number_top
+from scdflow.operators.ordering import salted_count_distinct
 from scdflow.sources.topic import messages
 
 
@@ -38,10 +39,11 @@ def latest_record_per_email(records: DataFrame) -> DataFrame:
 
 def hot_email_report(records: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` emails with most records, their distinct names and share of all records."""
-    per_email = records.groupBy("email").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(F.struct("nome", "sobrenome")).alias("distinct_names"),
+    counts = records.groupBy("email").agg(F.count(F.lit(1)).alias("records"))
+    names = salted_count_distinct(
+        records.select("email", F.struct("nome", "sobrenome").alias("_name")), ["email"], ["_name"], "distinct_names"
     )
+    per_email = counts.join(names, "email")
     total = records.agg(F.count(F.lit(1)).alias("_total"))
     top = per_email.orderBy(F.col("records").desc(), F.col("email").asc()).limit(k)
     return number_top(top, total, "records").select("rank", "email", "records", "distinct_names", "share")
@@ -49,11 +51,14 @@ def hot_email_report(records: DataFrame, k: int = 20) -> DataFrame:
 
 def daily_registrations(records: DataFrame) -> DataFrame:
     """Per registration date: records, distinct emails, and records dated after their message day."""
-    return records.groupBy(F.col("data_cadastro").alias("registered_on")).agg(
+    counts = records.groupBy(F.col("data_cadastro").alias("registered_on")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("email").alias("emails"),
         F.count(F.when(F.col("data_cadastro") > utc_date("ts"), 1)).alias("later_than_message"),
     )
+    emails = salted_count_distinct(
+        records.select(F.col("data_cadastro").alias("registered_on"), "email"), ["registered_on"], ["email"], "emails"
+    )
+    return counts.join(emails, "registered_on").select("registered_on", "records", "emails", "later_than_message")
 
 
 def approx_distinct_emails_daily(records: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -49,6 +49,7 @@ def dense_index(df: DataFrame, order: list[str], name: str = "idx", buckets: int
     ``order`` to number rows in exactly that order.
     """
     if bucket is None:
+        buckets = max(buckets, 4 * df.sparkSession.sparkContext.defaultParallelism)
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
     staged = df.withColumn("_b", bucket)
     local = staged.withColumn("_i", F.row_number().over(Window.partitionBy("_b").orderBy(*order)) - 1)
@@ -131,7 +132,7 @@ def mix_change_feed(pool: DataFrame, prospects: DataFrame, n: int, p: float, day
 
 def new_prospects(prospects: DataFrame, dim: DataFrame, records: DataFrame) -> DataFrame:
     """Prospects whose exact email is neither in the dimension nor in a valid log record."""
-    known = dim.select("email").unionByName(records.select("email")).where(F.col("email").isNotNull())
+    known = dim.select("email").unionByName(records.select("email")).where(F.col("email").isNotNull()).distinct()
     return prospects.join(known, "email", "left_anti").select(
         "prospect_id", "nome", "sobrenome", "idade", "email", "captured_at"
     )

@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date, utc_date
 from scdflow.functions.keys import message_key
+from scdflow.operators.ordering import bucketed_rank
 from scdflow.spec import CUSTOMER, DIM_SCHEMA, DimensionSpec
 
 
@@ -80,11 +81,20 @@ def batch_winners(batch: DataFrame, by: tuple[str, ...] = (), spec: DimensionSpe
     )
 
 
+# Offsets per bucket when numbering a hot key's records within a batch.
+RANK_OFFSET_BUCKET = 10_000
+
+
 def rank_versions(records: DataFrame, by: tuple[str, ...] = ("batch_day",), spec: DimensionSpec = CUSTOMER) -> DataFrame:
-    """Number each group's records per key from 0, newest first, with no shared numbers."""
+    """Number each group's records per key from 0, newest first, with no shared numbers.
+
+    A hot key's records are numbered per bucket of the order (sequence value,
+    then offset range) and shifted by the sizes of newer buckets, so no task
+    sorts all of a hot key's records of a batch.
+    """
     order = [F.col(spec.sequence).desc()] + [F.col(c).desc() for c in spec.tiebreak]
-    w = Window.partitionBy(*by, spec.key).orderBy(*order)
-    ranked = records.withColumn("version_rank", (F.row_number().over(w) - 1).cast("int"))
+    bucket = F.struct(F.col(spec.sequence), F.floor(F.col(spec.tiebreak[0]) / RANK_OFFSET_BUCKET))
+    ranked = bucketed_rank(records, [*by, spec.key], bucket, order, bucket_descending=True, name="version_rank")
     return ranked.withColumn("is_latest", F.col("version_rank") == 0)
 
 
