@@ -142,7 +142,7 @@ def top_versioned_keys(dim: DataFrame, k: int = 20, spec: DimensionSpec = CUSTOM
         F.min("effective_date").alias("first_day"),
         F.max("effective_date").alias("last_day"),
     )
-    total = dim.agg(F.count(F.lit(1)).alias("_total"))
+    total = dim.agg(F.count(F.lit(1)))
     top = per_key.orderBy(F.col("versions").desc(), F.col(spec.key).asc()).limit(k)
     return number_top(top.select(spec.key, *[c for c in top.columns if c != spec.key]), total, "versions").select(
         "rank", spec.key, "versions", "current_rows", "first_day", "last_day", "share"
@@ -154,7 +154,7 @@ def number_top(top: DataFrame, total: DataFrame, measure: str) -> DataFrame:
 
     Rows are ranked by ``measure`` descending, then by the first column
     ascending.  The top-k rows are gathered into one sorted array, a step
-    bounded by ``k``; the one-row total is attached by a broadcast join.
+    bounded by ``k``; the total is a scalar subquery.
     """
     fields = top.columns
     packed = top.select(F.struct(*[F.col(c) for c in fields]).alias("r"))
@@ -172,8 +172,7 @@ def number_top(top: DataFrame, total: DataFrame, measure: str) -> DataFrame:
     numbered = ordered.select(F.posexplode("rs").alias("pos", "r")).select(
         (F.col("pos") + 1).cast("int").alias("rank"), "r.*"
     )
-    joined = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    return joined.withColumn("share", F.col(measure) / F.col("_total")).drop("_one", "_total")
+    return numbered.withColumn("share", F.col(measure) / total.scalar())
 
 
 def daily_changes(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:

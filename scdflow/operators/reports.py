@@ -44,7 +44,7 @@ def hot_email_report(records: DataFrame, k: int = 20) -> DataFrame:
         records.select("email", F.struct("nome", "sobrenome").alias("_name")), ["email"], ["_name"], "distinct_names"
     )
     per_email = counts.join(names, "email")
-    total = records.agg(F.count(F.lit(1)).alias("_total"))
+    total = records.agg(F.count(F.lit(1)))
     top = per_email.orderBy(F.col("records").desc(), F.col("email").asc()).limit(k)
     return number_top(top, total, "records").select("rank", "email", "records", "distinct_names", "share")
 

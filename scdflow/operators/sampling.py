@@ -86,10 +86,9 @@ def resample_changes(pool: DataFrame, n: int, day: dt.date | str, seed: int, spe
     day = as_date(day)
     spark = pool.sparkSession
     indexed = dense_index(pool, [spec.key], "idx")
-    size = indexed.agg(F.count(F.lit(1)).alias("_size"))
-    slots = _slots(spark, n).join(F.broadcast(size), F.lit(True))
-    slots = slots.where(F.col("_size") > 0).withColumn(
-        "idx", F.floor(uniform(seed, "pick", F.col("slot")) * F.col("_size")).cast("bigint")
+    size = pool.agg(F.count(F.lit(1))).scalar()
+    slots = _slots(spark, n).where(size > 0).withColumn(
+        "idx", F.floor(uniform(seed, "pick", F.col("slot")) * size).cast("bigint")
     )
     drawn = slots.join(indexed, "idx")
     return drawn.select(
@@ -108,10 +107,9 @@ def mix_change_feed(pool: DataFrame, prospects: DataFrame, n: int, p: float, day
     day = as_date(day)
     spark = pool.sparkSession
     indexed = dense_index(pool, [spec.key], "idx")
-    size = indexed.agg(F.count(F.lit(1)).alias("_size"))
-    slots = _slots(spark, n).join(F.broadcast(size), F.lit(True))
-    known = (F.col("_size") > 0) & (uniform(seed, "mix", F.col("slot")) < p)
-    slots = slots.withColumn("_known", known)
+    size = pool.agg(F.count(F.lit(1))).scalar()
+    known = (size > 0) & (uniform(seed, "mix", F.col("slot")) < p)
+    slots = _slots(spark, n).withColumn("_known", known).withColumn("_size", size)
 
     drawn = (
         slots.where("_known")

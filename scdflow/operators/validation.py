@@ -16,14 +16,19 @@ from scdflow.functions.records import (
     parse_json_text,
     strict_date,
 )
+from scdflow.sources.tables import spread
 from scdflow.sources.topic import messages
 
 RECORD_COLUMNS = ["topic", "partition", "msg_offset", "ts", "nome", "sobrenome", "idade", "email", "data_cadastro"]
 
 
 def classify_messages(log: DataFrame) -> DataFrame:
-    """Every message with its typed fields and ``reason`` (null when valid)."""
-    return classify_payloads(messages(log), "value")
+    """Every message with its typed fields and ``reason`` (null when valid).
+
+    Only the columns the records need are read, and a log arriving in fewer
+    splits than there are cores is spread before the JSON work.
+    """
+    return classify_payloads(spread(messages(log).drop("key")), "value")
 
 
 def parse_change_records(log: DataFrame, mode: str = "fail", quarantine_path: str | None = None) -> DataFrame:
@@ -100,7 +105,7 @@ def record_field_profile(log: DataFrame) -> DataFrame:
     each object's keys, so the work is one pass and one small aggregation.
     """
     objs = _objects(log)
-    total = objs.agg(F.count(F.lit(1)).alias("total"))
+    total = objs.agg(F.count(F.lit(1)))
     entries = objs.select(F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "fv"))
     known = F.col("field").isin(*RECORD_FIELDS)
     expected = F.create_map(*[x for k, t in FIELD_TYPES.items() for x in (F.lit(k), F.lit(t))])
@@ -114,12 +119,12 @@ def record_field_profile(log: DataFrame) -> DataFrame:
     )
     listed = log.sparkSession.createDataFrame([(f,) for f in RECORD_FIELDS], "field string")
     fields = per_field.join(listed, "field", "full")
-    one = F.lit(1).alias("_one")
-    return fields.select("*", one).join(F.broadcast(total.select("*", one)), "_one").select(
+    total = total.scalar()
+    return fields.select(
         "field",
         F.coalesce("objects", F.lit(0)).cast("bigint").alias("objects"),
         F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce("wrong_type", F.lit(0)).cast("bigint").alias("wrong_type"),
-        (F.col("total") - F.coalesce("objects", F.lit(0))).cast("bigint").alias("absent"),
+        (total - F.coalesce("objects", F.lit(0))).cast("bigint").alias("absent"),
         F.col("field").isin(*RECORD_FIELDS).alias("known"),
     )

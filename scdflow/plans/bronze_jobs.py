@@ -9,7 +9,7 @@ from scdflow.functions.dates import as_date, date_parts, utc_date
 from scdflow.functions.records import classify_payloads, json_type
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
-from scdflow.sources.tables import read_table
+from scdflow.sources.tables import read_table, spread
 from scdflow.sources.topic import messages
 
 BACKFILL_BATCH = "backfill"
@@ -47,7 +47,7 @@ def bronze_read_batch(spark: SparkSession, tables_dir: str, day: str = "2026-03-
 
 def classified_elements(objects: DataFrame) -> DataFrame:
     """Every element of every readable archived array, checked like a log payload."""
-    elements = bronze.archive_elements(objects)
+    elements = bronze.archive_elements(spread(objects))
     as_text = elements.select("path", "position", F.to_json("element").alias("value"))
     return classify_payloads(as_text, "value")
 
@@ -141,20 +141,20 @@ def archive_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = read_table(spark, tables_dir, "bronze_objects")
     elements = bronze.archive_elements(objects)
     objs = elements.where(json_type(F.col("element")).startswith("OBJECT"))
-    total = objs.agg(F.count(F.lit(1)).alias("_objects"))
+    total = objs.agg(F.count(F.lit(1))).scalar()
     fields = objs.select(F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("field", "v"))
     per_field = fields.groupBy("field").agg(
         F.schema_of_variant_agg(F.when(json_type(F.col("v")) != "VOID", F.col("v"))).alias("inferred_type"),
         F.count(F.lit(1)).alias("present"),
         F.count(F.when(json_type(F.col("v")) == "VOID", 1)).alias("nulls"),
     )
-    return per_field.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").select(
+    return per_field.select(
         "field",
         "inferred_type",
         "present",
         "nulls",
-        (F.col("_objects") - F.col("present")).alias("absent"),
-        (F.col("present") < F.col("_objects")).alias("nullable_by_absence"),
+        (total - F.col("present")).alias("absent"),
+        (F.col("present") < total).alias("nullable_by_absence"),
     )
 
 

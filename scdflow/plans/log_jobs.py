@@ -39,15 +39,15 @@ def topic_scan_from_offset(spark: SparkSession, tables_dir: str, topic_name: str
                            partition: int = 1, start: int | None = None) -> DataFrame:
     """One topic partition from ``start`` on (default: its first offset plus 1000), inclusive.
 
-    Without an explicit start the bound is computed as a one-row subquery, so
-    the plan stays distributed and nothing is collected.
+    Without an explicit start the bound is a scalar subquery, so the plan
+    stays distributed and nothing is collected.
     """
     log = log_table(spark, tables_dir)
     if start is not None:
         return topic.scan_from_offset(log, topic_name, partition, start)
-    first = topic.first_offset(log, topic_name, partition).select((F.col("first_offset") + 1000).alias("_start"))
+    start_at = topic.first_offset(log, topic_name, partition).select(F.col("first_offset") + 1000).scalar()
     part = log.where((F.col("topic") == topic_name) & (F.col("partition") == partition))
-    return part.join(F.broadcast(first), F.col("offset") >= F.col("_start")).select(
+    return part.where(F.col("offset") >= start_at).select(
         F.col("offset").alias("msg_offset"), F.col("timestamp").alias("ts"), F.col("value").alias("payload")
     )
 

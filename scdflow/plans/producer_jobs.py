@@ -59,21 +59,20 @@ def as_messages(rows: DataFrame, log: DataFrame, order: str, ts: Column, topic:
     """Keyless change-record messages numbered in ``order`` after the partition's last offset.
 
     The numbering is a bucketed dense index over ``order``, never a window
-    over the whole feed; the base offset is a one-row broadcast.
+    over the whole feed; the base offset is a scalar subquery.
     """
     numbered = sampling.dense_index(rows, [order], "_seq", bucket=sampling.id_bucket(order))
-    base = next_offsets(log, topic, partition).withColumn("_one", F.lit(1))
-    joined = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one")
-    return joined.select(
+    base = next_offsets(log, topic, partition).scalar()
+    return numbered.select(
         "*",
         F.lit(None).cast("binary").alias("key"),
         encode_utf8(serialize_record()).alias("value"),
         F.lit(topic).alias("topic"),
         F.lit(partition).alias("partition"),
-        (F.col("_base") + F.col("_seq")).alias("offset"),
+        (base + F.col("_seq")).alias("offset"),
         ts.alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    ).drop("_one", "_base", "_seq")
+    ).drop("_seq")
 
 
 def publish_and_confirm(messages_df: DataFrame, segment: str) -> DataFrame:

@@ -10,8 +10,8 @@ from scdflow.sources.storage import is_committed, path_exists
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as one large row group is read by a single task, which
     would serialize the JSON validation behind it.  A scan that already has
     a split per core (any large table) is left alone, so no shuffle is added
-    where the input is already parallel.  Filters and column pruning still
-    reach the scan below the exchange.
+    where the input is already parallel.  Apply it after the filters, which
+    Spark does not push through a round-robin exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
