@@ -20,7 +20,7 @@ ELEMENT_COLUMNS = ["path", "position", "nome", "sobrenome", "idade", "email", "d
 
 def backfill_log(log: DataFrame, root: str, batch_id: str = BACKFILL_BATCH) -> list[str]:
     """Land every message of ``log`` in bronze, each on the UTC date of its own timestamp."""
-    rows = bronze.landing_rows(messages(log), F.col("ts"), batch_id)
+    rows = bronze.landing_rows(messages(spread(log)), F.col("ts"), batch_id)
     return bronze.land(rows, root)
 
 

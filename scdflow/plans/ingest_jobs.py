@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import utc_instant
-from scdflow.operators import offsets
 from scdflow.functions.records import classify_payloads
+from scdflow.operators import offsets
 from scdflow.operators.validation import RECORD_COLUMNS, quarantine_rows
 from scdflow.plans.store import DimensionStore
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location, path_exists, remove_own_folder
-from scdflow.sources.tables import create_ledger_if_absent, read_table
+from scdflow.sources.tables import create_ledger_if_absent, read_table, spread
 from scdflow.sources.topic import messages
 from scdflow.spec import LEDGER_SCHEMA
 
@@ -47,7 +47,7 @@ def land_unread(log: DataFrame, ledger_path: str, bronze_root: str, run_time: dt
         return None
     bid = run_id(run_time)
     when = F.lit(utc_instant(run_time))
-    bronze.land(bronze.landing_rows(messages(unread), when, bid), bronze_root)
+    bronze.land(bronze.landing_rows(messages(spread(unread)), when, bid), bronze_root)
     landed = bronze.read_bronze(spark, bronze_root)
     return landed.where(F.col("batch_id") == bid)
 
@@ -132,7 +132,7 @@ def landed_messages(landed: DataFrame) -> DataFrame:
 
 def merge_landed(store: DimensionStore, landed: DataFrame, batch_id: str, day: dt.date, quarantine_root: str) -> None:
     """Validate a landed batch, quarantine its invalid messages and merge the rest in one commit."""
-    classified = classify_payloads(landed_messages(landed), "value")
+    classified = classify_payloads(spread(landed_messages(landed)), "value")
     quarantine_rows(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
     records = classified.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
     store.merge(batch_id, records, day)

@@ -11,6 +11,7 @@ from scdflow.functions.dates import as_date, utc_date
 from scdflow.operators import scd2, validation
 from scdflow.operators.dimension import dedupe_reruns
 from scdflow.plans.bronze_jobs import archive_records, skipped_objects
+from scdflow.plans.log_jobs import VALID_RECORDS_SQL
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import fresh_location, is_committed, list_folders
 from scdflow.sources.tables import create_dimension_if_absent, create_ledger_if_absent, read_table
@@ -268,3 +269,136 @@ def scd2_merge_from_archive(spark: SparkSession, tables_dir: str, workspace: str
     merged = scd2.replay(empty, archive_records(objects), order="batch_order")
     merged.write.mode("overwrite").partitionBy("is_current").parquet(f"{workspace}/dim")
     return spark.read.parquet(f"{workspace}/dim").select(*CUSTOMER.columns)
+
+
+# What the merge jobs return, stated in SQL over the stored tables (DuckDB
+# dialect), used by the tests as an independent statement of each result.
+# The full replay is written in closed form: per email and batch day the
+# winner; it becomes current when it reaches the greatest registration date
+# among earlier winners and stored current rows; it stays current until the
+# next winner that does; a stored current row closes on the first day whose
+# winner is dated on or after it.
+def _merge_sql(batches: str, stored: str) -> str:
+    return f"""
+WITH v AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS batch_day FROM ({batches})),
+stored AS ({stored}),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY batch_day, email
+                                 ORDER BY data_cadastro DESC, msg_offset DESC, partition DESC, topic DESC) AS r
+    FROM v
+),
+m0 AS (SELECT email, max(data_cadastro) AS m0 FROM stored WHERE is_current = 1 GROUP BY email),
+timeline AS (
+    SELECT w.*, m0.m0,
+           max(w.data_cadastro) OVER (PARTITION BY w.email ORDER BY w.batch_day
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_best
+    FROM (SELECT * FROM ranked WHERE r = 1) w LEFT JOIN m0 ON m0.email = w.email
+),
+judged AS (
+    SELECT *, CASE WHEN prior_best IS NULL THEN m0 WHEN m0 IS NULL THEN prior_best
+                   ELSE greatest(prior_best, m0) END AS bar
+    FROM timeline
+),
+accepted AS (
+    SELECT topic, partition, msg_offset,
+           lead(batch_day) OVER (PARTITION BY email ORDER BY batch_day) AS closed_on
+    FROM judged WHERE bar IS NULL OR data_cadastro >= bar
+),
+new_rows AS (
+    SELECT concat_ws('-', h[1:8], h[9:12], h[13:16], h[17:20], h[21:32]) AS surrogate_key,
+           nome, sobrenome, idade, email, data_cadastro, batch_day AS effective_date,
+           CASE WHEN a.msg_offset IS NULL THEN batch_day ELSE coalesce(a.closed_on, DATE '2149-06-06') END
+               AS end_date,
+           CASE WHEN a.msg_offset IS NOT NULL AND a.closed_on IS NULL THEN 1 ELSE 0 END AS is_current
+    FROM (SELECT *, md5(topic || ':' || CAST(partition AS VARCHAR) || ':' || CAST(msg_offset AS VARCHAR)) AS h
+          FROM v) x
+    LEFT JOIN accepted a USING (topic, partition, msg_offset)
+),
+closing AS (
+    SELECT s.surrogate_key, min(j.batch_day) AS close_day
+    FROM stored s JOIN judged j ON j.email = s.email AND j.data_cadastro >= s.data_cadastro
+    WHERE s.is_current = 1
+    GROUP BY s.surrogate_key
+),
+old_rows AS (
+    SELECT s.surrogate_key, nome, sobrenome, idade, email, data_cadastro, effective_date,
+           coalesce(c.close_day, end_date) AS end_date,
+           CASE WHEN c.close_day IS NULL THEN is_current ELSE 0 END AS is_current
+    FROM stored s LEFT JOIN closing c USING (surrogate_key)
+)
+SELECT * FROM old_rows UNION ALL SELECT * FROM new_rows
+"""
+
+
+_STORED_DIM_SQL = (
+    "SELECT surrogate_key, nome, sobrenome, idade, email, data_cadastro, effective_date, end_date, is_current "
+    "FROM client_dim"
+)
+_EMPTY_DIM_SQL = _STORED_DIM_SQL + " WHERE false"
+_ONE_DAY_SQL = (
+    f"SELECT * FROM ({VALID_RECORDS_SQL}) WHERE CAST(ts AT TIME ZONE 'UTC' AS DATE) = DATE '2026-02-01'"
+)
+
+SCD2_MERGE_SQL = _merge_sql(VALID_RECORDS_SQL, _STORED_DIM_SQL)
+SCD2_REBUILD_FROM_LOG_SQL = _merge_sql(VALID_RECORDS_SQL, _EMPTY_DIM_SQL)
+SCD2_MERGE_ONE_BATCH_SQL = _merge_sql(_ONE_DAY_SQL, _STORED_DIM_SQL)
+SCD2_INITIAL_LOAD_SQL = _merge_sql(_ONE_DAY_SQL, _EMPTY_DIM_SQL)
+
+DIM_APPEND_SQL = f"""
+SELECT * FROM ({_STORED_DIM_SQL})
+UNION ALL
+SELECT * FROM ({SCD2_INITIAL_LOAD_SQL}) WHERE surrogate_key NOT IN (SELECT surrogate_key FROM client_dim)
+"""
+
+SUPERSEDED_ROWS_SQL = f"""
+WITH w AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY email ORDER BY data_cadastro DESC, msg_offset DESC,
+                                                         partition DESC, topic DESC) AS r
+        FROM ({_ONE_DAY_SQL})
+    ) WHERE r = 1
+)
+SELECT c.surrogate_key, c.email, c.data_cadastro AS stored_data_cadastro, c.effective_date,
+       DATE '2026-02-01' AS end_date, 0 AS is_current, w.topic, w.partition, w.msg_offset, w.data_cadastro
+FROM client_dim c JOIN w ON w.email = c.email AND w.data_cadastro >= c.data_cadastro
+WHERE c.is_current = 1
+"""
+
+DIM_CLOSE_OUT_SQL = f"""
+SELECT surrogate_key, nome, sobrenome, idade, email, data_cadastro, effective_date,
+       DATE '2026-02-01' AS end_date, 0 AS is_current
+FROM client_dim WHERE surrogate_key IN (SELECT surrogate_key FROM ({SUPERSEDED_ROWS_SQL}))
+"""
+
+DIM_CHANGE_FEED_SQL = f"""
+SELECT 'insert' AS change, * FROM ({SCD2_MERGE_ONE_BATCH_SQL})
+WHERE surrogate_key NOT IN (SELECT surrogate_key FROM client_dim)
+UNION ALL
+SELECT 'close' AS change, * FROM ({DIM_CLOSE_OUT_SQL})
+"""
+
+SCD2_LATE_ARRIVALS_SQL = """
+WITH v AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS batch_day FROM ({valid})),
+w AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_day, email
+                                     ORDER BY data_cadastro DESC, msg_offset DESC, partition DESC, topic DESC) AS r
+        FROM v
+    ) WHERE r = 1
+),
+m0 AS (SELECT email, max(data_cadastro) AS m0 FROM client_dim WHERE is_current = 1 GROUP BY email),
+t AS (
+    SELECT w.*, m0.m0,
+           max(w.data_cadastro) OVER (PARTITION BY w.email ORDER BY w.batch_day
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_best
+    FROM w LEFT JOIN m0 ON m0.email = w.email
+),
+b AS (
+    SELECT *, CASE WHEN prior_best IS NULL THEN m0 WHEN m0 IS NULL THEN prior_best
+                   ELSE greatest(prior_best, m0) END AS bar
+    FROM t
+)
+SELECT topic, partition, msg_offset, email, data_cadastro, bar AS current_data_cadastro,
+       batch_day AS processing_day, CAST(bar - data_cadastro AS INTEGER) AS days_late
+FROM b WHERE data_cadastro < bar
+""".format(valid=VALID_RECORDS_SQL)
