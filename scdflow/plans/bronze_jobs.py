@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date, date_parts, utc_date
 from scdflow.functions.records import classify_payloads, json_type
+from scdflow.plans.log_jobs import classification_sql
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
 from scdflow.sources.tables import read_table, spread
@@ -180,3 +181,65 @@ def archive_records(objects: DataFrame) -> DataFrame:
         utc_date("landed_at").alias("batch_day"),
         F.struct("landed_at", "path").alias("batch_order"),
     )
+
+
+# What the archive jobs return, stated in SQL over the stored tables (DuckDB
+# dialect), used by the tests as an independent statement of each result.
+ARCHIVE_ELEMENTS_SQL = """
+WITH objs AS (SELECT path, try(decode(content)) AS txt FROM bronze_objects),
+arrays AS (SELECT path, txt FROM objs WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'ARRAY'),
+numbered AS (SELECT path, txt, unnest(range(CAST(json_array_length(txt) AS BIGINT))) AS position FROM arrays)
+SELECT path, CAST(position AS INTEGER) AS position,
+       CAST(json_extract(txt, '$[' || position || ']') AS VARCHAR) AS element
+FROM numbered
+"""
+
+CLASSIFIED_ELEMENTS_SQL = classification_sql(
+    f"SELECT path, position, encode(element) AS value, element AS txt FROM ({ARCHIVE_ELEMENTS_SQL})",
+    "path, position",
+)
+
+BRONZE_READ_JSON_SQL = f"""
+SELECT path, position, nome, sobrenome, idade, email, data_cadastro
+FROM ({CLASSIFIED_ELEMENTS_SQL}) WHERE reason IS NULL
+"""
+
+BRONZE_OBJECT_HEALTH_SQL = f"""
+WITH objs AS (SELECT path, length, content, try(decode(content)) AS txt FROM bronze_objects),
+judged AS (
+    SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'ARRAY', false) AS readable
+    FROM objs
+),
+valid AS (SELECT path, count(*) FILTER (WHERE reason IS NULL) AS n FROM ({CLASSIFIED_ELEMENTS_SQL}) GROUP BY path)
+SELECT j.path, j.readable,
+       CASE WHEN j.readable THEN CAST(json_array_length(j.txt) AS INTEGER) END AS elements,
+       CASE WHEN j.readable THEN CAST(coalesce(v.n, 0) AS INTEGER) END AS valid,
+       CASE WHEN j.readable THEN CAST(json_array_length(j.txt) - coalesce(v.n, 0) AS INTEGER) END AS invalid,
+       j.length = octet_length(j.content) AS length_matches
+FROM judged j LEFT JOIN valid v USING (path)
+"""
+
+BRONZE_OBJECT_PATHS_SQL = """
+WITH parts AS (
+    SELECT path, modificationTime,
+           regexp_extract(path, '^(.*)/KAFKA/topic=([^/]+)/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/'
+                                || '(([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}))[.]json$',
+                          ['root', 'topic', 'y', 'm', 'd', 'name', 'ny', 'nm', 'nd', 'h', 'mi', 's']) AS g
+    FROM bronze_objects
+),
+typed AS (
+    SELECT path, modificationTime, g.root, g.topic, TRY_CAST(g.y AS INTEGER) AS year, TRY_CAST(g.m AS INTEGER) AS month,
+           TRY_CAST(g.d AS INTEGER) AS day, g.name,
+           try(make_timestamptz(TRY_CAST(g.ny AS BIGINT), TRY_CAST(g.nm AS BIGINT), TRY_CAST(g.nd AS BIGINT),
+                                TRY_CAST(g.h AS BIGINT), TRY_CAST(g.mi AS BIGINT), TRY_CAST(g.s AS DOUBLE), 'UTC'))
+               AS landed_at
+    FROM parts
+),
+dated AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS ld FROM typed)
+SELECT path, topic, year, month, day, landed_at,
+       coalesce(year(ld) = year AND month(ld) = month AND day(ld) = day, false) AS consistent,
+       modificationTime >= landed_at AS written_after,
+       root || '/KAFKA/topic=' || topic || '/year=' || year(ld) || '/month=' || month(ld) || '/day=' || day(ld)
+           || '/' || name || '.json' AS rebuilt_path
+FROM dated
+"""

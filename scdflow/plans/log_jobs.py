@@ -181,14 +181,14 @@ def ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # dialect), used by the tests as an independent statement of each result.
 # CLASSIFIED_MESSAGES_SQL is the validation rule for change records: it gives
 # every message its typed fields and the first reason it is invalid.
-CLASSIFIED_MESSAGES_SQL = """
-WITH decoded AS (
-    SELECT topic, partition, "offset" AS msg_offset, "timestamp" AS ts, key, value,
-           try(decode(value)) AS txt
-    FROM crm_topic
-),
-parsed AS (
-    SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM decoded
+def classification_sql(source: str, keep: str) -> str:
+    """Classify ``source`` rows carrying ``value`` (bytes) and ``txt`` (decoded text, null if not UTF-8).
+
+    ``keep`` lists the source columns passed through.
+    """
+    return f"""
+WITH parsed AS (
+    SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM ({source})
 ),
 typed AS (
     SELECT *,
@@ -203,14 +203,14 @@ typed AS (
 ),
 checked AS (
     SELECT *,
-           CASE WHEN t_date = 'VARCHAR' AND regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           CASE WHEN t_date = 'VARCHAR' AND regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                 THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS parsed_date,
            (t_idade IS NULL OR t_idade = 'NULL'
             OR (t_idade IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(js, '$.idade') AS HUGEINT)
                                        BETWEEN -2147483648 AND 2147483647)) AS idade_ok
     FROM typed
 )
-SELECT topic, partition, msg_offset, ts, value,
+SELECT {keep},
        json_extract_string(js, '$.nome') AS nome,
        json_extract_string(js, '$.sobrenome') AS sobrenome,
        CASE WHEN idade_ok THEN TRY_CAST(json_extract(js, '$.idade') AS INTEGER) END AS idade,
@@ -228,6 +228,14 @@ SELECT topic, partition, msg_offset, ts, value,
 FROM checked
 """
 
+
+# Every log message with its typed fields and the first reason it is invalid.
+CLASSIFIED_MESSAGES_SQL = classification_sql(
+    """SELECT topic, partition, "offset" AS msg_offset, "timestamp" AS ts, value, try(decode(value)) AS txt
+       FROM crm_topic""",
+    "topic, partition, msg_offset, ts, value",
+)
+
 VALID_RECORDS_SQL = f"""
 SELECT topic, partition, msg_offset, ts, nome, sobrenome, idade, email, data_cadastro
 FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NULL
@@ -403,3 +411,93 @@ SELECT kafka_topic, l.partition, last_offset, exec_date,
 FROM l LEFT JOIN ends ON ends.topic = l.topic AND ends.partition = l.part
 WHERE kind IS NOT NULL
 """
+
+TOPIC_SCAN_SQL = """
+SELECT topic, partition, "offset" AS msg_offset, "timestamp" AS ts,
+       try(decode(key)) AS key_text, try(decode(value)) AS payload_text
+FROM crm_topic
+"""
+
+KEY_PAYLOAD_MISMATCH_SQL = """
+SELECT topic, partition, msg_offset, try(decode(key)) AS key_text, payload_email FROM (
+    SELECT topic, partition, "offset" AS msg_offset, key,
+           CASE WHEN json_type(js) = 'OBJECT' AND json_type(js, '$.email') = 'VARCHAR'
+                THEN json_extract_string(js, '$.email') END AS payload_email
+    FROM (SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS js FROM crm_topic)
+    WHERE key IS NOT NULL
+) WHERE payload_email IS NULL OR key <> encode(payload_email)
+"""
+
+PARSE_REGISTRATION_DATES_SQL = """
+SELECT raw,
+       CASE WHEN regexp_full_match(raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(raw, '%Y-%m-%d') AS DATE) END AS parsed,
+       count(*) AS messages
+FROM (
+    SELECT json_extract_string(js, '$.data_cadastro') AS raw
+    FROM (SELECT CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS js FROM crm_topic)
+    WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.data_cadastro') = 'VARCHAR'
+)
+GROUP BY raw
+"""
+
+EMAIL_KEY_VARIANTS_SQL = f"""
+WITH log_counts AS (SELECT email, count(*) AS log_messages FROM ({VALID_RECORDS_SQL}) GROUP BY email),
+dim_counts AS (SELECT email, count(*) AS dim_rows FROM client_dim WHERE email IS NOT NULL GROUP BY email),
+exact AS (
+    SELECT coalesce(l.email, d.email) AS email, coalesce(log_messages, 0) AS log_messages,
+           coalesce(dim_rows, 0) AS dim_rows
+    FROM log_counts l FULL JOIN dim_counts d ON l.email = d.email
+),
+folded AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS folded, * FROM exact)
+SELECT folded, email, log_messages, dim_rows FROM folded
+WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) > 1)
+"""
+
+VALIDATE_STREAM_SQL = f"""
+SELECT topic, partition, msg_offset, reason IS NULL AS valid, reason FROM ({CLASSIFIED_MESSAGES_SQL})
+"""
+
+# Messages beyond their pair's ledger position, as one consumer run reads them.
+UNREAD_MESSAGES_SQL = f"""
+WITH hw AS (SELECT topic, part, max(last_offset) AS position FROM ({LEDGER_PAIRS_SQL}) GROUP BY topic, part)
+SELECT c.* FROM crm_topic c LEFT JOIN hw ON hw.topic = c.topic AND hw.part = c.partition
+WHERE hw.position IS NULL OR c."offset" > hw.position
+"""
+
+INGEST_TOPIC_TO_BRONZE_SQL = f"""
+SELECT topic, partition, "offset" AS msg_offset, value AS payload,
+       TIMESTAMPTZ '2026-04-01 00:00:00+00' AS ingested_at, 2026 AS year, 4 AS month, 1 AS day
+FROM ({UNREAD_MESSAGES_SQL})
+"""
+
+INGEST_TOPIC_STREAM_SQL = f"""
+SELECT topic, partition, "offset" AS msg_offset, value AS payload FROM ({UNREAD_MESSAGES_SQL})
+"""
+
+OFFSET_LEDGER_APPEND_SQL = f"""
+SELECT topic AS kafka_topic, partition, max("offset") AS last_offset, count(*) AS messages,
+       TIMESTAMPTZ '2026-04-01 00:00:00+00' AS exec_date
+FROM ({UNREAD_MESSAGES_SQL}) GROUP BY topic, partition
+"""
+
+LEDGER_COMPACT_SQL = f"""
+WITH l AS ({LEDGER_PAIRS_SQL}),
+best AS (SELECT topic, part, max(last_offset) AS last_offset, count(*) AS runs FROM l GROUP BY topic, part)
+SELECT b.topic AS kafka_topic, b.part AS partition, b.last_offset,
+       (SELECT min(exec_date) FROM l WHERE l.topic = b.topic AND l.part = b.part AND l.last_offset = b.last_offset)
+           AS exec_date,
+       b.runs
+FROM best b
+"""
+
+BRONZE_WRITE_PARTITIONED_SQL = """
+SELECT topic, partition, "offset" AS msg_offset, try(decode(value)) AS payload, value AS payload_bytes,
+       year(d) AS year, month(d) AS month, day(d) AS day
+FROM (SELECT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS d FROM crm_topic)
+"""
+
+BRONZE_READ_BATCH_SQL = """
+SELECT topic, partition, "offset" AS msg_offset, value AS payload_bytes
+FROM crm_topic WHERE CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) = DATE '2026-03-02'
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scdflow.functions.dates import as_date, utc_date
 from scdflow.operators import scd2, validation
 from scdflow.operators.dimension import dedupe_reruns
-from scdflow.plans.bronze_jobs import archive_records, skipped_objects
+from scdflow.plans.bronze_jobs import BRONZE_OBJECT_PATHS_SQL, CLASSIFIED_ELEMENTS_SQL, archive_records, skipped_objects
 from scdflow.plans.log_jobs import VALID_RECORDS_SQL
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import fresh_location, is_committed, list_folders
@@ -278,19 +278,24 @@ def scd2_merge_from_archive(spark: SparkSession, tables_dir: str, workspace: str
 # among earlier winners and stored current rows; it stays current until the
 # next winner that does; a stored current row closes on the first day whose
 # winner is dated on or after it.
-def _merge_sql(batches: str, stored: str) -> str:
+def _merge_sql(batches: str, stored: str, batch: str = "batch_day", order: str = "batch_day") -> str:
+    """Closed form of merging ``batches`` (valid records) into ``stored``.
+
+    Batches are the groups of ``batch`` taken in ``order``; each is processed
+    on the UTC date of its records' ``ts``.
+    """
     return f"""
 WITH v AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS batch_day FROM ({batches})),
 stored AS ({stored}),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY batch_day, email
+    SELECT *, row_number() OVER (PARTITION BY {batch}, email
                                  ORDER BY data_cadastro DESC, msg_offset DESC, partition DESC, topic DESC) AS r
     FROM v
 ),
 m0 AS (SELECT email, max(data_cadastro) AS m0 FROM stored WHERE is_current = 1 GROUP BY email),
 timeline AS (
     SELECT w.*, m0.m0,
-           max(w.data_cadastro) OVER (PARTITION BY w.email ORDER BY w.batch_day
+           max(w.data_cadastro) OVER (PARTITION BY w.email ORDER BY {order}
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_best
     FROM (SELECT * FROM ranked WHERE r = 1) w LEFT JOIN m0 ON m0.email = w.email
 ),
@@ -301,7 +306,7 @@ judged AS (
 ),
 accepted AS (
     SELECT topic, partition, msg_offset,
-           lead(batch_day) OVER (PARTITION BY email ORDER BY batch_day) AS closed_on
+           lead(batch_day) OVER (PARTITION BY email ORDER BY {order}) AS closed_on
     FROM judged WHERE bar IS NULL OR data_cadastro >= bar
 ),
 new_rows AS (
@@ -402,3 +407,14 @@ SELECT topic, partition, msg_offset, email, data_cadastro, bar AS current_data_c
        batch_day AS processing_day, CAST(bar - data_cadastro AS INTEGER) AS days_late
 FROM b WHERE data_cadastro < bar
 """.format(valid=VALID_RECORDS_SQL)
+
+# One batch per readable archived object, in order of the time in its name
+# (ties by path); the path stands in for the topic and the position for the offset.
+_ARCHIVE_BATCHES_SQL = f"""
+SELECT e.path AS topic, 0 AS partition, CAST(e.position AS BIGINT) AS msg_offset, p.landed_at AS ts,
+       p.landed_at, e.nome, e.sobrenome, e.idade, e.email, e.data_cadastro
+FROM ({CLASSIFIED_ELEMENTS_SQL}) e JOIN ({BRONZE_OBJECT_PATHS_SQL}) p USING (path)
+WHERE e.reason IS NULL
+"""
+
+SCD2_MERGE_FROM_ARCHIVE_SQL = _merge_sql(_ARCHIVE_BATCHES_SQL, _EMPTY_DIM_SQL, batch="topic", order="landed_at, topic")

@@ -119,7 +119,7 @@ def archive_paths(objects: DataFrame) -> DataFrame:
     def n(i: int) -> Column:
         return g(i).cast("int")
 
-    landed = F.make_timestamp(n(7), n(8), n(9), n(10), n(11), n(12).cast("decimal(16,6)"), F.lit("UTC"))
+    landed = F.try_make_timestamp(n(7), n(8), n(9), n(10), n(11), n(12).cast("decimal(16,6)"), F.lit("UTC"))
     staged = objects.select(
         "path",
         "modificationTime",
