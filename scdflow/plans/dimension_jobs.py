@@ -218,3 +218,10 @@ HAVING count(*) > 1
 """
 
 CURRENT_AND_CLOSED_SQL = f"SELECT {DIM_COLUMNS_SQL} FROM client_dim"
+
+SERIALIZE_RECORDS_SQL = """
+SELECT surrogate_key,
+       CAST(json_object('nome', nome, 'sobrenome', sobrenome, 'idade', idade, 'email', email,
+                        'data_cadastro', strftime(data_cadastro, '%Y-%m-%d')) AS VARCHAR) AS payload
+FROM client_dim WHERE is_current = 1
+"""

@@ -501,3 +501,29 @@ BRONZE_READ_BATCH_SQL = """
 SELECT topic, partition, "offset" AS msg_offset, value AS payload_bytes
 FROM crm_topic WHERE CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) = DATE '2026-03-02'
 """
+
+NEW_PROSPECTS_SQL = f"""
+SELECT prospect_id, nome, sobrenome, idade, email, captured_at FROM prospects
+WHERE email NOT IN (SELECT email FROM client_dim WHERE email IS NOT NULL
+                    UNION SELECT email FROM ({VALID_RECORDS_SQL}) WHERE email IS NOT NULL)
+"""
+
+RECORD_FIELD_PROFILE_SQL = """
+WITH objs AS (
+    SELECT js FROM (SELECT CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS js FROM crm_topic)
+    WHERE json_type(js) = 'OBJECT'
+),
+entries AS (SELECT e.key AS field, e.type AS t FROM objs, json_each(objs.js) e),
+per_field AS (
+    SELECT field, count(*) AS objects, count(*) FILTER (WHERE t = 'NULL') AS nulls,
+           count(*) FILTER (WHERE t <> 'NULL' AND (
+               (field IN ('nome', 'sobrenome', 'email', 'data_cadastro') AND t <> 'VARCHAR')
+               OR (field = 'idade' AND t NOT IN ('BIGINT', 'UBIGINT')))) AS wrong_type
+    FROM entries GROUP BY field
+),
+listed AS (SELECT unnest(['nome', 'sobrenome', 'idade', 'email', 'data_cadastro']) AS field)
+SELECT coalesce(p.field, l.field) AS field, coalesce(objects, 0) AS objects, coalesce(nulls, 0) AS nulls,
+       coalesce(wrong_type, 0) AS wrong_type, (SELECT count(*) FROM objs) - coalesce(objects, 0) AS absent,
+       coalesce(p.field, l.field) IN ('nome', 'sobrenome', 'idade', 'email', 'data_cadastro') AS known
+FROM per_field p FULL JOIN listed l ON p.field = l.field
+"""

@@ -110,3 +110,18 @@ def generate_change_feed(spark: SparkSession, tables_dir: str, n: int = 100, p:
     return delivered.select(
         "topic", "partition", F.col("offset").alias("msg_offset"), "key", "value", F.col("timestamp").alias("ts")
     )
+
+
+# What publishing the prospects returns, stated in SQL over the stored tables
+# (DuckDB dialect), used by the tests as an independent statement of it.
+PUBLISH_PROSPECTS_SQL = """
+SELECT prospect_id, 'crm.clientes.cadastro' AS topic, 0 AS partition,
+       (SELECT coalesce(max("offset"), -1) FROM crm_topic WHERE topic = 'crm.clientes.cadastro' AND partition = 0)
+           + row_number() OVER (ORDER BY prospect_id) AS msg_offset,
+       CAST(NULL AS BLOB) AS key,
+       encode(CAST(json_object('nome', nome, 'sobrenome', sobrenome, 'idade', idade, 'email', email,
+                               'data_cadastro', strftime(captured_at AT TIME ZONE 'UTC', '%Y-%m-%d')) AS VARCHAR))
+           AS value,
+       captured_at AS ts
+FROM prospects
+"""
