@@ -95,7 +95,7 @@ def archive_landing_rows(objects: DataFrame) -> DataFrame:
     return elements.select(
         F.col("path").alias("source_path"),
         "position",
-        F.to_json("element").alias("payload"),
+        F.col("element_text").alias("payload"),
         F.col("landed_at").alias("ingested_at"),
         "topic",
         *[c.alias(n) for n, c in date_parts(day).items()],
@@ -243,3 +243,10 @@ SELECT path, topic, year, month, day, landed_at,
            || '/' || name || '.json' AS rebuilt_path
 FROM dated
 """
+
+BRONZE_BACKFILL_ARCHIVE_SQL = f"""
+SELECT e.path AS source_path, e.position, e.element AS payload, p.landed_at AS ingested_at,
+       year(p.landed_at AT TIME ZONE 'UTC') AS year, month(p.landed_at AT TIME ZONE 'UTC') AS month,
+       day(p.landed_at AT TIME ZONE 'UTC') AS day
+FROM ({ARCHIVE_ELEMENTS_SQL}) e JOIN ({BRONZE_OBJECT_PATHS_SQL}) p USING (path)
+"""

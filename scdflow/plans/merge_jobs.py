@@ -11,7 +11,7 @@ from scdflow.functions.dates import as_date, utc_date
 from scdflow.operators import scd2, validation
 from scdflow.operators.dimension import dedupe_reruns
 from scdflow.plans.bronze_jobs import BRONZE_OBJECT_PATHS_SQL, CLASSIFIED_ELEMENTS_SQL, archive_records, skipped_objects
-from scdflow.plans.log_jobs import VALID_RECORDS_SQL
+from scdflow.plans.log_jobs import UNREAD_MESSAGES_SQL, VALID_RECORDS_SQL, classification_sql
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import fresh_location, is_committed, list_folders
 from scdflow.sources.tables import create_dimension_if_absent, create_ledger_if_absent, read_table
@@ -418,3 +418,18 @@ WHERE e.reason IS NULL
 """
 
 SCD2_MERGE_FROM_ARCHIVE_SQL = _merge_sql(_ARCHIVE_BATCHES_SQL, _EMPTY_DIM_SQL, batch="topic", order="landed_at, topic")
+
+# One scheduled run at 2026-04-01 00:00 UTC: the valid records among the
+# messages beyond the ledger's positions form one batch processed on that day.
+_UNREAD_BATCH_SQL = classification_sql(
+    f"""SELECT topic, partition, "offset" AS msg_offset, TIMESTAMPTZ '2026-04-01 00:00:00+00' AS ts, value,
+               try(decode(value)) AS txt
+        FROM ({UNREAD_MESSAGES_SQL})""",
+    "topic, partition, msg_offset, ts",
+)
+
+INGEST_AND_MERGE_SQL = _merge_sql(
+    f"""SELECT topic, partition, msg_offset, ts, nome, sobrenome, idade, email, data_cadastro
+        FROM ({_UNREAD_BATCH_SQL}) WHERE reason IS NULL""",
+    _STORED_DIM_SQL,
+)

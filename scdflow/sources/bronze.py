@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scdflow.functions.dates import date_parts, utc_date
-from scdflow.functions.records import decode_utf8, json_type
+from scdflow.functions.records import decode_utf8, json_type, parse_json_text
 from scdflow.sources.storage import _fs, mark_committed
 
 PARTITIONS = ["topic", "year", "month", "day", "batch_id"]
@@ -155,20 +155,36 @@ def archive_paths(objects: DataFrame) -> DataFrame:
 
 
 def archive_arrays(objects: DataFrame) -> DataFrame:
-    """Each object with ``elements``: its JSON array as variants, null when not a readable array."""
-    from scdflow.functions.records import parse_json_text
+    """Each object with ``elements``: its JSON array as variants, null when not a readable array.
 
-    v = parse_json_text(decode_utf8("content"))
-    staged = objects.withColumn("_v", v)
+    ``texts`` holds the same elements as JSON text in the order written
+    (object keys keep their order, escapes are resolved); a variant prints
+    object keys sorted.
+    """
+    text = decode_utf8("content")
+    staged = objects.withColumn("_v", parse_json_text(text))
     readable = F.coalesce(json_type(F.col("_v")).startswith("ARRAY"), F.lit(False))
-    return staged.withColumn(
-        "elements", F.when(readable, F.try_variant_get("_v", "$", "array<variant>"))
+    return staged.withColumns(
+        {
+            "elements": F.when(readable, F.try_variant_get("_v", "$", "array<variant>")),
+            "texts": F.when(readable, F.from_json(text, "array<string>")),
+        }
     ).drop("_v")
 
 
 def archive_elements(objects: DataFrame) -> DataFrame:
-    """One row per element of every readable archived array: ``path``, ``position``, ``element``."""
+    """One row per element of every readable archived array.
+
+    Columns: ``path``, ``position`` (0-based), ``element`` (variant) and
+    ``element_text``, the element as JSON text as written.
+    """
     arrays = archive_arrays(objects).where(F.col("elements").isNotNull())
-    return arrays.select("path", F.posexplode("elements").alias("position", "element")).withColumn(
-        "position", F.col("position").cast("int")
+    exploded = arrays.select("path", "texts", F.posexplode("elements").alias("position", "element"))
+    nested = json_type(F.col("element")).startswith("OBJECT") | json_type(F.col("element")).startswith("ARRAY")
+    as_written = F.element_at("texts", F.col("position") + 1)
+    return exploded.select(
+        "path",
+        F.col("position").cast("int").alias("position"),
+        "element",
+        F.when(nested, as_written).otherwise(F.to_json("element")).alias("element_text"),
     )
