@@ -2,7 +2,7 @@
 
 Jobs never invent machine-local scratch space.  Unless a caller passes an
 explicit location, outputs go under the shared folder the cluster names in
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``, or where that is unset under the session's warehouse.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error if none is configured."""
+    """The cluster's shared checkpoint folder, else the warehouse folder of the session."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder (or pass an explicit path)")
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
