@@ -13,8 +13,10 @@ sequence are cut, every piece but the last being a full sequence.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,11 @@ SLACK = 8
 #: Underfull sequences that one merging task takes on average, and pieces that a first task packs at once.
 MERGE_ITEMS = 20_000
 LOCAL_ITEMS = 50_000
-#: Word pieces remembered by a task's tokenizer.
-REMEMBERED = 400_000
+#: Runs of text that a task's tokenizer remembers before it starts to forget those not seen again.
+REMEMBERED = 150_000
+
+#: Marks that a word may end in; an apostrophe can belong to it.
+_MARKS = ".,!?;:*$#%&|()[]\"+-=/"
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("ids", pa.binary())])
@@ -41,28 +46,55 @@ _SEQUENCES_DDL = ("used int, pieces array<struct<doc_id: long, piece: int, start
                   "ids_crc32: long, ids: binary>>")
 
 
-class WordTokenizer:
-    """Token ids of whole texts, from a tokenizer that never joins text across white space.
+class WordTokenizer(dict):
+    """Token ids of whole texts, from a tokenizer that lower-cases and never joins text across white space.
 
-    Ids of a run between blanks don't depend on its surroundings, so each
-    distinct run is tokenized once and remembered.
+    Ids of a run between blanks don't depend on its surroundings, so a run is
+    tokenized once and remembered, as little-endian unsigned 32-bit numbers.  A
+    word and the marks after it are tokenized apart, as the tokenizer itself does.
     """
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [run for run in set().union(*split) if run not in known]
-        for run, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[run] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join(map(known.__getitem__, runs)) for runs in split]
+        self._older: dict[str, bytes] = {}
+        # Western letters, which no normalization joins or splits, as the model spells them
+        letters = [c for c in map(chr, range(97, 256)) if c.isalpha() and c == c.lower() and c.upper() != c]
+        self._spelling = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+
+    def __missing__(self, run: str) -> bytes:
+        found = self._older.get(run)
+        if found is None:
+            word = run.rstrip(_MARKS)
+            lower = word.lower()
+            plain = word.isalpha() and (lower.isascii() or self._spelling.keys() >= set(map(ord, lower)))
+            if plain and lower != run:
+                found = self[lower] + self[run[len(word):]]
+            elif plain:
+                spelled = run if run.isascii() else run.translate(self._spelling)
+                found = _packed([t.id for t in self._tokenizer.model.tokenize(spelled)])
+            else:
+                found = _packed(self._tokenizer.encode(run, add_special_tokens=False).ids)
+        self[run] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids."""
+        if len(self) > REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with what it remembers."""
+    return WordTokenizer(path)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -102,16 +134,14 @@ def _batches(sequences: list[tuple[int, list]]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_locally(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    tokenizer, last, items = WordTokenizer(path), end.to_bytes(4, "little"), []
+    tokenizer, last, items = _tokenizer(path), end.to_bytes(4, "little"), []
     for batch in batches:
         doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-        for k in range(0, len(doc_ids), 256):
-            encoded = tokenizer.encode([t or "" for t in texts[k:k + 256].to_pylist()])
-            for doc_id, ids in zip(doc_ids[k:k + 256], encoded):
-                ids += last
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at:at + 4 * capacity]
-                    items.append((len(own) // 4, [(doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own if keep_ids else None)]))
+        for doc_id, text in zip(doc_ids, texts):
+            ids = tokenizer.encode(text.as_py() or "") + last
+            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                own = ids[at:at + 4 * capacity]
+                items.append((len(own) // 4, [(doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own if keep_ids else None)]))
         if len(items) > LOCAL_ITEMS:
             packed = _merged(items, capacity)
             yield from _batches([s for s in packed if s[0] >= capacity - SLACK])
