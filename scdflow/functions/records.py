@@ -36,7 +36,6 @@ REASONS = (
 )
 
 STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-JSON_WHITESPACE = " \t\n\r"
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
@@ -53,21 +52,17 @@ def decode_utf8(raw: Column | str) -> Column:
 def parse_json_text(text: Column | str) -> Column:
     """Text parsed to a VARIANT, or null when it is not exactly one JSON value.
 
-    ``try_parse_json`` stops after the first complete value, so text with
-    trailing content (``{"a":1} x``) is rejected by checking that the trimmed
-    text closes the way it opens.
+    ``try_parse_json`` stops after the first complete value and ignores the rest.
+    The text is therefore parsed as the first element of an array that ends in a
+    number derived from the text: only one complete value before it leaves that
+    number as the second of two elements.
     """
     text = _col(text)
-    s = F.btrim(text, F.lit(JSON_WHITESPACE))
-    first = F.substring(s, 1, 1)
-    last = F.right(s, F.lit(1))
-    closes = (
-        ((first == "{") & (last == "}"))
-        | ((first == "[") & (last == "]"))
-        | ((first == '"') & (last == '"') & (F.length(s) >= 2))
-        | s.rlike(r"^(-?[0-9][0-9.eE+\-]*|true|false|null)$")
-    )
-    return F.when(closes, F.try_parse_json(text))
+    marker = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(framed, "$[1]", "bigint") == marker
+    single = F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(whole & single, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:
@@ -100,8 +95,18 @@ def classify_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     null.  Text is kept exactly as decoded: JSON escapes are resolved, nothing is
     trimmed, case-folded or normalized.
     """
-    staged = df.withColumn("_text", decode_utf8(value))
-    staged = staged.withColumn("_json", parse_json_text("_text"))
+    text = df.withColumn("_text", decode_utf8(value))
+    parsed = _evaluate_once(text.withColumn("_json", parse_json_text("_text")))
+    reason = F.when(F.col(value).isNull(), "null_payload").when(F.col("_text").isNull(), "not_utf8").when(F.col("_json").isNull(), "not_json")
+    return classify_values(parsed, reason).drop("_text", "_json")
+
+
+def classify_values(df: DataFrame, unreadable: Column) -> DataFrame:
+    """Like :func:`classify_payloads` for rows whose JSON value is already parsed, in ``_json``.
+
+    ``unreadable`` is the reason why there is no value, else null.
+    """
+    staged = df
     fields = {f"_f_{n}": F.try_variant_get("_json", f"$.{n}", "variant") for n in RECORD_FIELDS}
     staged = staged.withColumns(fields)
     staged = staged.withColumns(
@@ -122,10 +127,8 @@ def classify_payloads(df: DataFrame, value: str = "value") -> DataFrame:
     parsed_date = strict_date(date_text)
 
     reason = (
-        F.when(F.col(value).isNull(), "null_payload")
-        .when(F.col("_text").isNull(), "not_utf8")
-        .when(F.col("_json").isNull(), "not_json")
-        .when(~F.col("_obj"), "not_object")
+        F.when(unreadable.isNotNull(), unreadable)
+        .when(~F.coalesce(F.col("_obj"), F.lit(False)), "not_object")
         .when(F.coalesce(F.col("_t_email") != "STRING", F.lit(True)), "bad_email")
         .when(
             F.coalesce(F.col("_t_data_cadastro") != "STRING", F.lit(True)) | parsed_date.isNull(),
@@ -141,7 +144,7 @@ def classify_payloads(df: DataFrame, value: str = "value") -> DataFrame:
         "data_cadastro": parsed_date,
     }
     out = staged.withColumns(typed | {"reason": reason})
-    helpers = ["_text", "_json", "_obj"] + [f"_f_{n}" for n in RECORD_FIELDS] + [
+    helpers = ["_obj"] + [f"_f_{n}" for n in RECORD_FIELDS] + [
         f"_t_{n}" for n in RECORD_FIELDS
     ]
     return out.drop(*helpers)

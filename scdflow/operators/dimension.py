@@ -92,11 +92,10 @@ def integrity_check(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame
     )
     by_start = Window.partitionBy(k).orderBy("effective_date", "end_date", spec.surrogate)
     before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_start.rowsBetween(1, Window.unboundedFollowing)
     flagged = spans.withColumns(
         {
             "_prev_end": F.max("end_date").over(before),
-            "_next_start": F.min("effective_date").over(after),
+            "_next_start": F.lead("effective_date").over(by_start),
         }
     ).withColumn(
         "_hit",

@@ -68,11 +68,11 @@ def resume_positions(log: DataFrame, ledger: DataFrame, as_of: dt.datetime | str
 def unread_messages(log: DataFrame, ledger: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Messages beyond their pair's ledger position (all of a pair without ledger rows).
 
-    The position table is one row per topic partition, so it is broadcast to
-    the log scan and the log is never shuffled.
+    The position table is one row per topic partition, small enough
+    for Spark to send to the log scan, so the log is not shuffled.
     """
     hw = high_water(ledger, as_of).select("topic", "partition", F.col("last_offset").alias("_pos"))
-    joined = log.join(F.broadcast(hw), ["topic", "partition"], "left")
+    joined = log.join(hw, ["topic", "partition"], "left")
     return joined.where(F.col("_pos").isNull() | (F.col("offset") > F.col("_pos"))).drop("_pos")
 
 
@@ -103,7 +103,7 @@ def batch_last_offsets(batch: DataFrame, run_time: dt.datetime | str) -> DataFra
 def consumer_lag(log: DataFrame, ledger: DataFrame) -> DataFrame:
     """How far each log partition runs beyond its ledger position."""
     hw = high_water(ledger).select("topic", "partition", F.col("last_offset").alias("position"))
-    joined = log.join(F.broadcast(hw), ["topic", "partition"], "left")
+    joined = log.join(hw, ["topic", "partition"], "left")
     unread = F.col("position").isNull() | (F.col("offset") > F.col("position"))
     return joined.groupBy("topic", "partition").agg(
         F.max("position").alias("position"),
@@ -152,7 +152,7 @@ def ledger_anomalies(ledger: DataFrame, log: DataFrame) -> DataFrame:
     ends = log.groupBy(F.col("topic").alias("_topic"), F.col("partition").alias("_part")).agg(
         F.max("offset").alias("_log_end")
     )
-    rows = rows.join(F.broadcast(ends), ["_topic", "_part"], "left")
+    rows = rows.join(ends, ["_topic", "_part"], "left")
     kind = (
         F.when(rows["partition"].isNull(), "legacy_partition")
         .when(F.col("last_offset") < F.col("_prior"), "rewind")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from scdflow.functions.dates import as_date
 from scdflow.spec import CUSTOMER, DimensionSpec
 
-# Buckets used to assign dense indexes to a pool.
-INDEX_BUCKETS = 64
+# Buckets used to assign dense indexes to a pool; the order of a pool depends on their number.
+INDEX_BUCKETS = 4096
 _UNIT = float(2**53)
 
 
@@ -49,7 +49,6 @@ def dense_index(df: DataFrame, order: list[str], name: str = "idx", buckets: int
     ``order`` to number rows in exactly that order.
     """
     if bucket is None:
-        buckets = max(buckets, 4 * df.sparkSession.sparkContext.defaultParallelism)
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(buckets))
     staged = df.withColumn("_b", bucket)
     local = staged.withColumn("_i", F.row_number().over(Window.partitionBy("_b").orderBy(*order)) - 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date, date_parts, utc_date
-from scdflow.functions.records import classify_payloads, json_type
+from scdflow.functions.records import classify_values, json_type
 from scdflow.plans.log_jobs import classification_sql
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
@@ -49,8 +49,7 @@ def bronze_read_batch(spark: SparkSession, tables_dir: str, day: str = "2026-03-
 def classified_elements(objects: DataFrame) -> DataFrame:
     """Every element of every readable archived array, checked like a log payload."""
     elements = bronze.archive_elements(spread(objects))
-    as_text = elements.select("path", "position", F.to_json("element").alias("value"))
-    return classify_payloads(as_text, "value")
+    return classify_values(elements.select("path", "position", F.col("element").alias("_json")), F.lit(None).cast("string")).drop("_json")
 
 
 def bronze_read_json(spark: SparkSession, tables_dir: str) -> DataFrame:

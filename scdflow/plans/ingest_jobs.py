@@ -14,6 +14,7 @@ A run's order of effects is what makes it safe to retry:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,32 +25,36 @@ from scdflow.operators import offsets
 from scdflow.operators.validation import RECORD_COLUMNS, quarantine_rows
 from scdflow.plans.store import DimensionStore
 from scdflow.sources import bronze
-from scdflow.sources.storage import fresh_location, path_exists, remove_own_folder
-from scdflow.sources.tables import create_ledger_if_absent, read_table, spread
+from scdflow.sources.storage import fresh_location, is_committed, path_exists, rename
+from scdflow.sources.tables import compacted_copy, create_ledger_if_absent, read_table, spread
 from scdflow.sources.topic import messages
 from scdflow.spec import LEDGER_SCHEMA
 
 DEFAULT_RUN_TIME = "2026-04-01 00:00:00"
 
 
-def run_id(run_time: dt.datetime | str) -> str:
-    """Folder-safe id of a run (no colons): ``run-YYYYmmddTHHMMSS``."""
-    return "run-" + utc_instant(run_time).strftime("%Y%m%dT%H%M%S")
+def run_id(run_time: dt.datetime | str, positions: DataFrame) -> str:
+    """Folder-safe id of a run: its time and a checksum of the ``positions`` it starts from.
+
+    A retry starts from the same positions and replaces its own folders; a run
+    that reads newer messages at the same time gets an id of its own.
+    """
+    start = positions.agg(F.bit_xor(F.xxhash64("topic", "partition", "last_offset"))).first()[0] or 0
+    return f"run-{utc_instant(run_time):%Y%m%dT%H%M%S}-{start & (1 << 64) - 1:016x}"
 
 
 def land_unread(log: DataFrame, ledger_path: str, bronze_root: str, run_time: dt.datetime | str) -> DataFrame | None:
     """Land the messages beyond the ledger's positions; returns the landed rows, or None when none is new."""
     spark = log.sparkSession
     create_ledger_if_absent(spark, ledger_path)
-    ledger = spark.read.parquet(ledger_path)
+    ledger = current_ledger(spark, ledger_path)
     unread = offsets.unread_messages(log, ledger)
     if unread.isEmpty():
         return None
-    bid = run_id(run_time)
+    bid = run_id(run_time, offsets.high_water(ledger))
     when = F.lit(utc_instant(run_time))
     bronze.land(bronze.landing_rows(messages(spread(unread)), when, bid), bronze_root)
-    landed = bronze.read_bronze(spark, bronze_root)
-    return landed.where(F.col("batch_id") == bid)
+    return bronze.read_bronze(spark, bronze_root, batch_id=bid)
 
 
 def ledger_rows(landed: DataFrame, run_time: dt.datetime | str) -> DataFrame:
@@ -72,11 +77,19 @@ def ingest_to_bronze(log: DataFrame, ledger_path: str, bronze_root: str, run_tim
     return rows
 
 
+def current_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The ledger's rows, appended ones and those of its latest compaction."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+
+
 def _workspace_ledger(spark: SparkSession, tables_dir: str, workspace: str) -> str:
-    """A ledger table for this workspace, seeded once from the stored ledger."""
+    """A ledger table for this workspace, seeded once from the stored ledger, or empty where none is stored."""
     path = f"{workspace}/ledger"
-    if not path_exists(spark, path):
-        read_table(spark, tables_dir, "offset_ledger").select(*LEDGER_SCHEMA.names).write.parquet(path)
+    if not is_committed(spark, path):
+        if path_exists(spark, f"{tables_dir}/offset_ledger.parquet"):
+            stored = read_table(spark, tables_dir, "offset_ledger").select(*LEDGER_SCHEMA.names)
+            stored.write.mode("overwrite").parquet(path)
+        create_ledger_if_absent(spark, path)
     return path
 
 
@@ -87,7 +100,7 @@ def ingest_topic_to_bronze(spark: SparkSession, tables_dir: str, run_time: str =
     ledger = _workspace_ledger(spark, tables_dir, workspace)
     root = f"{workspace}/bronze"
     ingest_to_bronze(read_table(spark, tables_dir, "crm_topic"), ledger, root, run_time)
-    landed = bronze.read_bronze(spark, root).where(F.col("batch_id") == run_id(run_time))
+    landed = bronze.read_bronze(spark, root).where(F.col("ingested_at") == F.lit(utc_instant(run_time)))
     return landed.select(
         "topic", "partition", "msg_offset", F.col("payload_bytes").alias("payload"), "ingested_at", "year", "month", "day"
     )
@@ -100,22 +113,21 @@ def offset_ledger_append(spark: SparkSession, tables_dir: str, run_time: str = D
     ledger = _workspace_ledger(spark, tables_dir, workspace)
     root = f"{workspace}/bronze"
     ingest_to_bronze(read_table(spark, tables_dir, "crm_topic"), ledger, root, run_time)
-    landed = bronze.read_bronze(spark, root).where(F.col("batch_id") == run_id(run_time))
+    landed = bronze.read_bronze(spark, root).where(F.col("ingested_at") == F.lit(utc_instant(run_time)))
     return ledger_rows(landed, run_time)
 
 
 def compact_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Replace a ledger by its compacted form, once the compacted copy is complete.
 
-    The copy is written beside the ledger first; only a committed copy is then
-    written over the ledger, so a failure at any point leaves either the
-    original or a complete compacted ledger to resume from.
+    The old ledger stays beside the new one under a name of its own.  If a
+    failure comes between the two renamings, the next use of the ledger puts the
+    finished copy in its place.  No consumer may run meanwhile.
     """
-    staging = f"{ledger_path.rstrip('/')}.compacting-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    offsets.ledger_compact(spark.read.parquet(ledger_path)).write.parquet(staging)
-    compacted = spark.read.parquet(staging)
-    compacted.write.mode("overwrite").parquet(ledger_path)
-    remove_own_folder(spark, staging)
+    ledger_path = ledger_path.rstrip("/")
+    offsets.ledger_compact(current_ledger(spark, ledger_path)).write.mode("overwrite").parquet(compacted_copy(ledger_path))
+    rename(spark, ledger_path, f"{ledger_path}.before-{uuid.uuid4().hex[:12]}")
+    create_ledger_if_absent(spark, ledger_path)
     return spark.read.parquet(ledger_path)
 
 
@@ -135,16 +147,36 @@ def merge_landed(store: DimensionStore, landed: DataFrame, batch_id: str, day: d
     classified = classify_payloads(spread(landed_messages(landed)), "value")
     quarantine_rows(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
     records = classified.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
-    store.merge(batch_id, records, day)
+    positions = [r.asDict() for r in offsets.batch_last_offsets(landed.withColumnRenamed("msg_offset", "offset"), day.isoformat())
+                 .select("kafka_topic", "partition", "last_offset").collect()]
+    store.merge(batch_id, records, day, positions)
+
+
+def catch_up_ledger(store: DimensionStore, ledger_path: str, run_time: dt.datetime | str) -> None:
+    """Append the positions of merged batches that the ledger lacks.
+
+    They are missing when a run stopped between its merge and its ledger rows;
+    without them the next run would merge the same messages again.
+    """
+    create_ledger_if_absent(store.spark, ledger_path)
+    merged = store.spark.createDataFrame(store.positions(), "kafka_topic string, partition int, last_offset bigint")
+    merged = merged.groupBy("kafka_topic", "partition").agg(F.max("last_offset").alias("last_offset"))
+    known = offsets.high_water(current_ledger(store.spark, ledger_path)).select(
+        F.col("topic").alias("kafka_topic"), "partition", F.col("last_offset").alias("_known"))
+    missing = merged.join(known, ["kafka_topic", "partition"], "left").where("_known is null or last_offset > _known")
+    rows = missing.withColumn("exec_date", F.lit(utc_instant(run_time))).select(*LEDGER_SCHEMA.names).collect()
+    if rows:  # one row for each topic partition at most
+        advance_ledger(store.spark.createDataFrame(rows, LEDGER_SCHEMA), ledger_path)
 
 
 def consume_and_merge(store: DimensionStore, log: DataFrame, ledger_path: str, bronze_root: str,
                       run_time: dt.datetime | str) -> bool:
     """One scheduled run: land what is new, merge it, then advance the ledger; False when nothing was new."""
+    catch_up_ledger(store, ledger_path, run_time)
     landed = land_unread(log, ledger_path, bronze_root, run_time)
     if landed is None:
         return False
-    bid = run_id(run_time)
+    bid = landed.select("batch_id").first()[0]
     day = utc_instant(run_time).date()
     merge_landed(store, landed, bid, day, f"{bronze_root}/_quarantine")
     advance_ledger(ledger_rows(landed, run_time), ledger_path)
@@ -157,6 +189,7 @@ def ingest_and_merge(spark: SparkSession, tables_dir: str, run_time: str = DEFAU
     workspace = workspace or fresh_location(spark, "ingest_and_merge")
     ledger = _workspace_ledger(spark, tables_dir, workspace)
     store = DimensionStore(spark, f"{workspace}/dim")
-    store.initialize(read_table(spark, tables_dir, "client_dim"))
+    stored = path_exists(spark, f"{tables_dir}/client_dim.parquet")
+    store.initialize(read_table(spark, tables_dir, "client_dim") if stored else None)
     consume_and_merge(store, read_table(spark, tables_dir, "crm_topic"), ledger, f"{workspace}/bronze", run_time)
     return store.read()

@@ -55,41 +55,20 @@ def staged_days(spark: SparkSession, path: str) -> list[dt.date]:
     return sorted(as_date(name.split("=", 1)[1]) for name in list_folders(spark, path) if name.startswith("batch_day="))
 
 
-# Daily batches folded into one commit of the dimension store by a full-log
-# replay: about a month per commit, so a restarted backfill redoes at most a month.
-DAYS_PER_COMMIT = 31
+def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mode: str = "set_aside") -> DataFrame:
+    """Merge every daily batch of ``log`` into ``store`` in day order, one commit for each day.
 
-
-def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mode: str = "set_aside",
-                      days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
-    """Merge every daily batch of ``log`` into ``store`` in day order.
-
-    Days are merged under the per-day rule and committed ``days_per_commit``
-    at a time (1 gives one commit per day).  Each commit reads only the
-    previous commit's current rows and writes once, so the lineage never
-    grows and a restart continues after the last committed run of days.
+    Each commit reads only the current rows it may change and writes once, so the
+    lineage never grows and a restart continues after the last merged day.
     """
     spark = store.spark
     path = stage_daily_batches(log, workspace, mode)
     days = staged_days(spark, path)
-    if not days:
-        return store.read()
-    schema = spark.read.parquet(f"{path}/batch_day={days[0].isoformat()}").schema
-    for i in range(0, len(days), days_per_commit):
-        run = days[i:i + days_per_commit]
-        batch_id = run[0].isoformat() if len(run) == 1 else f"{run[0].isoformat()}_{run[-1].isoformat()}"
-        if store.has(batch_id):
-            continue
-        records = (
-            spark.read.schema(schema)
-            .parquet(*[f"{path}/batch_day={d.isoformat()}" for d in run])
-            .where(F.col("reason").isNull())
-            .select(*validation.RECORD_COLUMNS)
-        )
-        if len(run) == 1:
-            store.merge(batch_id, records, run[0])
-        else:
-            store.merge_days(batch_id, records)
+    schema = spark.read.parquet(f"{path}/batch_day={days[0].isoformat()}").schema if days else None
+    for day in days:
+        if not store.has(day.isoformat()):
+            staged = spark.read.schema(schema).parquet(f"{path}/batch_day={day.isoformat()}")
+            store.merge(day.isoformat(), staged.where(F.col("reason").isNull()).select(*validation.RECORD_COLUMNS), day)
     return store.read()
 
 

@@ -1,131 +1,148 @@
-"""A type-2 dimension kept on Parquet as one committed folder per merged batch.
-
-Parquet files cannot be updated in place, and overwriting a folder that the
-same plan reads fails.  The store therefore never rewrites history:
-
-``<root>/batch=<id>/is_current=0/``
-    rows this batch closed: new versions inserted already closed and stored
-    current rows it superseded;
-``<root>/batch=<id>/is_current=1/``
-    every current row after this batch.
-
-A batch folder counts once its ``_SUCCESS`` marker exists.  The dimension is
-the closed rows of every committed batch plus the current rows of the latest
-one, so a merge reads only the current rows, never the history, and a batch's
-closes and inserts land in one commit.  Rerunning a committed batch is a
-no-op; a half-written one is overwritten.  Each merge reads the previous
-batch's files, which also cuts the plan's lineage between batches.
+"""A type-2 dimension kept on Parquet as one commit per merged batch.
+
+Parquet files cannot be updated in place, and overwriting a folder that the same
+plan reads fails.  The store therefore only ever adds folders:
+
+``<root>/commit=<n>/bucket=<b>/is_current=0/``
+    rows that commit ``n`` closed: new versions inserted already closed and
+    stored current rows it superseded;
+``<root>/commit=<n>/bucket=<b>/is_current=1/``
+    every current row of bucket ``b`` after it.
+
+Business keys are hashed into ``BUCKETS`` buckets.  A merge reads and rewrites the
+current rows of the buckets that its batch touches; the current rows of any other
+bucket stay where the last commit that touched it wrote them.
+
+Commits are numbered in the order in which they were made, whatever their batches
+are called.  ``<root>/commit=<n>/_commit`` is written last and names the batch, the
+buckets it wrote and the log positions it reached.  A batch that has been committed
+changes nothing when merged again, and a half-written commit is overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scdflow.operators.scd2 import merge_batch, replay
-from scdflow.sources.storage import is_committed, list_folders, path_exists
-from scdflow.spec import CUSTOMER, DIM_SCHEMA, DimensionSpec
+from scdflow.sources.storage import list_below, list_folders, read_text, write_text
+from scdflow.spec import CUSTOMER, DimensionSpec
 
-BASE_BATCH = "0000-base"
+BASE_BATCH = "base"
+#: Buckets of business keys.  A store keeps the number it was created with.
+BUCKETS = 32
 
 
 class DimensionStore:
-    """Batch folders of one dimension under ``root``."""
+    """The commits of one dimension under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec = CUSTOMER):
+    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec = CUSTOMER, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self._buckets = buckets
+        self._known: dict[int, dict] = {}
 
-    def folder(self, batch_id: str) -> str:
-        return f"{self.root}/batch={batch_id}"
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/commit={number:010d}"
 
-    def committed(self) -> list[str]:
-        """Ids of committed batches in id order."""
-        ids = [name.split("=", 1)[1] for name in list_folders(self.spark, self.root) if name.startswith("batch=")]
-        return sorted(i for i in ids if is_committed(self.spark, self.folder(i)))
+    def commits(self) -> list[dict]:
+        """All finished commits in the order they were made: ``number``, ``batch``, ``buckets``, ``current``, ``closed``, ``positions``."""
+        numbers = sorted(int(name.split("=", 1)[1]) for name in list_folders(self.spark, self.root) if name.startswith("commit="))
+        for number in numbers:
+            if number not in self._known and (text := read_text(self.spark, f"{self._folder(number)}/_commit")):
+                self._known[number] = json.loads(text)
+        return [self._known[n] for n in numbers if n in self._known]
 
     def has(self, batch_id: str) -> bool:
-        return is_committed(self.spark, self.folder(batch_id))
+        """Whether a batch has been committed."""
+        return any(c["batch"] == batch_id for c in self.commits())
+
+    def _bucket(self, buckets: int):
+        return F.pmod(F.xxhash64(self.spec.key), F.lit(buckets)).cast("int")
 
-    def _write(self, batch_id: str, rows: DataFrame) -> None:
+    def _commit(self, batch_id: str, rows: DataFrame, positions: list[dict]) -> None:
+        done = self.commits()
+        number = done[-1]["number"] + 1 if done else 0
+        buckets = done[0]["buckets"] if done else self._buckets
+        folder, order = self._folder(number), [c for c in self.spec.attributes if c in rows.columns]
         (
             rows.select(*self.spec.columns)
-            .sortWithinPartitions("is_current", "nome", "sobrenome", "effective_date")
+            .withColumn("bucket", self._bucket(buckets))
+            .repartition("bucket", "is_current")
+            .sortWithinPartitions("bucket", "is_current", *order, "effective_date")
             .write.mode("overwrite")
-            .partitionBy("is_current")
-            .parquet(self.folder(batch_id))
+            .partitionBy("bucket", "is_current")
+            .parquet(folder)
         )
+        parts: dict[int, list[str]] = {}
+        for name in list_below(self.spark, folder, "bucket=*/is_current=*"):
+            bucket, current = name.split("/")
+            parts.setdefault(int(bucket.split("=", 1)[1]), []).append(current)
+        entry = {
+            "number": number,
+            "batch": batch_id,
+            "buckets": buckets,
+            "current": sorted(b for b, found in parts.items() if "is_current=1" in found),
+            "closed": sorted(b for b, found in parts.items() if "is_current=0" in found),
+            "touched": sorted(parts),
+            "positions": positions,
+        }
+        write_text(self.spark, f"{folder}/_commit", json.dumps(entry))
 
     def initialize(self, stored: DataFrame | None = None) -> None:
         """Seed the store with a stored dimension (or nothing); a no-op once seeded."""
-        if self.has(BASE_BATCH):
-            return
-        rows = stored if stored is not None else self.spark.createDataFrame([], DIM_SCHEMA)
-        self._write(BASE_BATCH, rows)
-
-    def _part(self, batch_id: str, current: int) -> DataFrame:
-        path = f"{self.folder(batch_id)}/is_current={current}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], DIM_SCHEMA)
-        df = self.spark.read.schema(_without(DIM_SCHEMA, "is_current")).parquet(path)
-        return df.withColumn("is_current", F.lit(current)).select(*self.spec.columns)
-
-    def current(self, before: str | None = None) -> DataFrame:
-        """Current rows after the latest committed batch (or the latest one before ``before``)."""
-        ids = [i for i in self.committed() if before is None or i < before]
-        if not ids:
-            return self.spark.createDataFrame([], DIM_SCHEMA)
-        return self._part(ids[-1], 1)
-
-    def merge(self, batch_id: str, records: DataFrame, day: dt.date | str) -> bool:
-        """Merge one batch of valid records processed on ``day``; False when already committed."""
+        if not self.commits():
+            self._commit(BASE_BATCH, self._empty() if stored is None else stored, [])
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.spec.schema)
+
+    def _read(self, folders: list[str], current: int) -> DataFrame:
+        if not folders:
+            return self._empty()
+        schema = T.StructType([f for f in self.spec.schema.fields if f.name != "is_current"])
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows.withColumn("is_current", F.lit(current)).select(*self.spec.columns)
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, of some buckets only if given: each bucket as the last commit that touched it left it."""
+        last = {b: c for c in self.commits() for b in c["touched"]}
+        return self._read([f"{self._folder(c['number'])}/bucket={b}/is_current=1" for b, c in sorted(last.items())
+                           if b in c["current"] and (buckets is None or b in buckets)], 1)
+
+    def _touched(self, records: DataFrame) -> list[int]:
+        done = self.commits()
+        bucket = self._bucket(done[0]["buckets"] if done else self._buckets)
+        return [r["b"] for r in records.select(bucket.alias("b")).distinct().collect()]
+
+    def merge(self, batch_id: str, records: DataFrame, day: dt.date | str, positions: list[dict] | None = None) -> bool:
+        """Merge one batch of valid records processed on ``day``; False when already committed.
+
+        ``positions`` are the log positions the batch reached; they are kept with the commit.
+        """
         if self.has(batch_id):
             return False
-        merged = merge_batch(self.current(before=batch_id), records, day, self.spec)
-        self._write(batch_id, merged)
+        merged = merge_batch(self.current(self._touched(records)), records, day, self.spec)
+        self._commit(batch_id, merged, positions or [])
         return True
 
-    def merge_days(self, batch_id: str, records: DataFrame) -> bool:
-        """Merge several daily batches (records with ``ts``) in day order as one commit.
-
-        The days are folded in one plan by :func:`scdflow.operators.scd2.replay`,
-        which equals merging them one commit per day; committing a run of
-        days at once trades restart granularity for far fewer jobs.
-        """
+    def merge_replay(self, batch_id: str, records: DataFrame) -> bool:
+        """Merge batches that carry their own order (``batch_order``, ``batch_day``) in one plan and one commit."""
         if self.has(batch_id):
             return False
-        merged = replay(self.current(before=batch_id), records, self.spec)
-        self._write(batch_id, merged)
+        self._commit(batch_id, replay(self.current(self._touched(records)), records, self.spec), [])
         return True
 
+    def positions(self) -> list[dict]:
+        """The log positions that committed batches reached, as ledger rows."""
+        return [p for c in self.commits() for p in c["positions"]]
+
     def read(self) -> DataFrame:
-        """The whole dimension: closed rows of every batch and the latest current rows."""
-        ids = self.committed()
-        if not ids:
-            return self.spark.createDataFrame([], DIM_SCHEMA)
-        closed_paths = [p for i in ids if path_exists(self.spark, p := f"{self.folder(i)}/is_current=0")]
-        current = self._part(ids[-1], 1)
-        if not closed_paths:
-            return current
-        closed = self.spark.read.schema(_without(DIM_SCHEMA, "is_current")).parquet(*closed_paths)
-        return closed.withColumn("is_current", F.lit(0)).select(*self.spec.columns).unionByName(current)
-
-
-def _without(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != name])
-
-
-def merge_in_order(store: DimensionStore, batches: Iterable[tuple[str, dt.date, Callable[[], DataFrame]]]) -> DataFrame:
-    """Merge ``(batch_id, processing_day, records)`` batches in the order given; returns the dimension.
-
-    ``records`` is a thunk so that a batch already committed is not even planned.
-    """
-    for batch_id, day, records in batches:
-        if not store.has(batch_id):
-            store.merge(batch_id, records(), day)
-    return store.read()
+        """The whole dimension: closed rows of every commit and the current rows."""
+        closed = [f"{self._folder(c['number'])}/bucket={b}/is_current=0" for c in self.commits() for b in c["closed"]]
+        return self._read(closed, 0).unionByName(self.current())

@@ -23,6 +23,9 @@ from scdflow.functions.dates import date_parts, utc_date
 from scdflow.functions.records import decode_utf8, json_type, parse_json_text
 from scdflow.sources.storage import _fs, mark_committed
 
+#: Offsets of a log partition that go to one file of a folder.
+FILE_OFFSETS = 1_000_000
+
 PARTITIONS = ["topic", "year", "month", "day", "batch_id"]
 
 LANDED_SCHEMA = T.StructType(
@@ -66,8 +69,10 @@ def land(rows: DataFrame, root: str) -> list[str]:
     BINARY, and decode back unchanged.
     """
     spark = rows.sparkSession
+    spread_key = F.pmod(F.xxhash64("partition", F.floor(F.col("msg_offset") / FILE_OFFSETS)), F.lit(1 << 20))
     (
-        rows.write.mode("overwrite")
+        rows.repartition(*PARTITIONS, spread_key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy(*PARTITIONS)
@@ -83,21 +88,21 @@ def land(rows: DataFrame, root: str) -> list[str]:
 
 
 def committed_folders(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
-                      day: int | None = None) -> list[str]:
-    """Marked bronze folders, optionally of one ingestion day only (others are not listed)."""
+                      day: int | None = None, batch_id: str = "*") -> list[str]:
+    """Marked bronze folders, optionally of one ingestion day or batch only (others are not listed)."""
     y = "*" if year is None else str(year)
     m = "*" if month is None else str(month)
     d = "*" if day is None else str(day)
-    pattern = f"{root}/topic=*/year={y}/month={m}/day={d}/batch_id=*/_SUCCESS"
+    pattern = f"{root}/topic=*/year={y}/month={m}/day={d}/batch_id={batch_id}/_SUCCESS"
     fs, hpath = _fs(spark, pattern)
     found = fs.globStatus(hpath) or []
     return sorted(str(st.getPath().getParent().toString()) for st in found)
 
 
 def read_bronze(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
-                day: int | None = None) -> DataFrame:
-    """Landed rows of every committed folder (or of one ingestion day)."""
-    folders = committed_folders(spark, root, year, month, day)
+                day: int | None = None, batch_id: str = "*") -> DataFrame:
+    """Landed rows of every committed folder (or of one ingestion day or batch)."""
+    folders = committed_folders(spark, root, year, month, day, batch_id)
     if not folders:
         return spark.createDataFrame([], LANDED_SCHEMA)
     return spark.read.schema(LANDED_SCHEMA).option("basePath", root).json(folders)

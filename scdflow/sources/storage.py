@@ -35,11 +35,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file (or nothing)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write into ``folder`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The UTF-8 text of a small file, or None when there is no such file."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file in one step: readers see all of it or nothing."""
+    fs, hpath = _fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.draft-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(draft, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    fs.rename(draft, hpath)
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)
@@ -56,7 +84,15 @@ def mark_committed(spark: SparkSession, folder: str) -> None:
     out.close()
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created earlier in the same run."""
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Move a file or folder to a name that is free."""
     fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not rename {path} to {new}")
+
+
+def list_below(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Paths below ``path`` that match a glob pattern, relative to it."""
+    fs, hpath = _fs(spark, f"{path}/{pattern}")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(st.getPath().toString().rsplit("/", depth)[1:]) for st in fs.globStatus(hpath) or [])

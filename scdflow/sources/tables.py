@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scdflow.spec import DIM_SCHEMA, LEDGER_SCHEMA
-from scdflow.sources.storage import is_committed, path_exists
+from scdflow.sources.storage import is_committed, path_exists, rename
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,13 +46,15 @@ def create_dimension_if_absent(spark: SparkSession, path: str) -> bool:
     return create_if_absent(spark, path, DIM_SCHEMA)
 
 
-def create_ledger_if_absent(spark: SparkSession, path: str) -> bool:
-    """Create the empty offset ledger table if absent."""
-    return create_if_absent(spark, path, LEDGER_SCHEMA)
+def compacted_copy(ledger_path: str) -> str:
+    """Where a ledger's compaction is written before it replaces the ledger."""
+    return f"{ledger_path.rstrip('/')}.compacted"
 
 
-def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by one job, or an empty frame while it is not committed."""
-    if not is_committed(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def create_ledger_if_absent(spark: SparkSession, path: str) -> bool:
+    """Create the empty offset ledger table if absent; a finished compaction that awaits its place takes it."""
+    copy = compacted_copy(path)
+    if not path_exists(spark, path) and is_committed(spark, copy):
+        rename(spark, copy, path)
+        return False
+    return create_if_absent(spark, path, LEDGER_SCHEMA)

@@ -38,13 +38,22 @@ class DimensionSpec:
     surrogate: str = "surrogate_key"
     open_end: dt.date = OPEN_END
 
+    #: Types of the key and the attributes that aren't text.
+    types: tuple[tuple[str, T.DataType], ...] = (("idade", T.IntegerType()),)
+
+    @property
+    def schema(self) -> T.StructType:
+        """The dimension's stored schema."""
+        dates, own = (self.sequence, "effective_date", "end_date"), dict(self.types)
+        fixed = {c: T.DateType() for c in dates} | {"is_current": T.IntegerType()}
+        return T.StructType([T.StructField(c, fixed.get(c, own.get(c, T.StringType()))) for c in self.columns])
+
     @property
     def columns(self) -> list[str]:
         """Stored column order of the dimension."""
         return [
             self.surrogate,
-            *self.attributes[:2],
-            *self.attributes[2:],
+            *self.attributes,
             self.key,
             self.sequence,
             "effective_date",
@@ -55,19 +64,7 @@ class DimensionSpec:
 
 CUSTOMER = DimensionSpec()
 
-DIM_SCHEMA = T.StructType(
-    [
-        T.StructField("surrogate_key", T.StringType()),
-        T.StructField("nome", T.StringType()),
-        T.StructField("sobrenome", T.StringType()),
-        T.StructField("idade", T.IntegerType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("data_cadastro", T.DateType()),
-        T.StructField("effective_date", T.DateType()),
-        T.StructField("end_date", T.DateType()),
-        T.StructField("is_current", T.IntegerType()),
-    ]
-)
+DIM_SCHEMA = CUSTOMER.schema
 
 LEDGER_SCHEMA = T.StructType(
     [

@@ -9,32 +9,29 @@ offsets) each micro-batch covered.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.plans.ingest_jobs import _workspace_ledger, advance_ledger, ledger_rows
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
-from scdflow.sources.tables import create_ledger_if_absent
 from scdflow.sources.topic import messages
-from scdflow.streaming.source import LOG_TABLE_FILES, beyond_positions, read_log_stream, run_to_end
+from scdflow.streaming.source import batch_time, log_beyond_ledger, run_to_end
 
 
 def stream_batch_id(batch_id: int) -> str:
     return f"stream-{batch_id:010d}"
 
 
-def land_micro_batch(df: DataFrame, batch_id: int, bronze_root: str, ledger_path: str) -> DataFrame | None:
+def land_micro_batch(df: DataFrame, batch_id: int, bronze_root: str, ledger_path: str, checkpoint: str) -> DataFrame | None:
     """Land one micro-batch and advance the ledger; returns the landed rows (None when empty)."""
     if df.isEmpty():
         return None
     spark = df.sparkSession
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    now = batch_time(spark, checkpoint, batch_id)
     bid = stream_batch_id(batch_id)
     bronze.land(bronze.landing_rows(messages(df), F.lit(now), bid), bronze_root)
-    landed = bronze.read_bronze(spark, bronze_root).where(F.col("batch_id") == bid)
+    landed = bronze.read_bronze(spark, bronze_root, batch_id=bid)
     advance_ledger(ledger_rows(landed, now), ledger_path)
     return landed
 
@@ -42,10 +39,9 @@ def land_micro_batch(df: DataFrame, batch_id: int, bronze_root: str, ledger_path
 def start_ingest(spark: SparkSession, source: str, ledger_path: str, bronze_root: str, checkpoint: str,
                  fmt: str = "parquet", options: dict[str, str] | None = None, available_now: bool = True):
     """Start the bronze ingestion stream; with ``available_now`` it stops once the source is drained."""
-    create_ledger_if_absent(spark, ledger_path)
-    stream = beyond_positions(read_log_stream(spark, source, fmt, options), spark.read.parquet(ledger_path))
+    stream = log_beyond_ledger(spark, source, ledger_path, checkpoint, fmt, options)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, n: land_micro_batch(df, n, bronze_root, ledger_path))
+        stream.writeStream.foreachBatch(lambda df, n: land_micro_batch(df, n, bronze_root, ledger_path, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -57,7 +53,7 @@ def ingest_topic_stream(spark: SparkSession, tables_dir: str, workspace: str | N
     workspace = workspace or fresh_location(spark, "ingest_stream")
     ledger = _workspace_ledger(spark, tables_dir, workspace)
     root = f"{workspace}/bronze"
-    run_to_end(start_ingest(spark, tables_dir, ledger, root, f"{workspace}/checkpoint", options=LOG_TABLE_FILES))
+    run_to_end(start_ingest(spark, f"{tables_dir}/crm_topic.parquet", ledger, root, f"{workspace}/checkpoint"))
     return bronze.read_bronze(spark, root).select(
         "topic", "partition", "msg_offset", F.col("payload_bytes").alias("payload")
     )

@@ -10,8 +10,6 @@ micro-batch inside ``foreachBatch``; the dimension store is the state.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,33 +17,33 @@ from scdflow.plans.ingest_jobs import advance_ledger, ledger_rows, merge_landed
 from scdflow.plans.store import DimensionStore
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
-from scdflow.sources.tables import create_ledger_if_absent, read_table
+from scdflow.sources.tables import read_table
 from scdflow.sources.topic import messages
 from scdflow.streaming.ingest_stream import stream_batch_id
-from scdflow.streaming.source import LOG_TABLE_FILES, beyond_positions, read_log_stream, run_to_end
+from scdflow.streaming.source import batch_time, log_beyond_ledger, run_to_end
 
 
-def merge_micro_batch(df: DataFrame, batch_id: int, store: DimensionStore, bronze_root: str, ledger_path: str) -> None:
+def merge_micro_batch(df: DataFrame, batch_id: int, store: DimensionStore, bronze_root: str, ledger_path: str,
+                      checkpoint: str) -> None:
     if df.isEmpty():
         return
     spark = df.sparkSession
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    now = batch_time(spark, checkpoint, batch_id)
     bid = stream_batch_id(batch_id)
     if not store.has(bid):
         bronze.land(bronze.landing_rows(messages(df), F.lit(now), bid), bronze_root)
-        landed = bronze.read_bronze(spark, bronze_root).where(F.col("batch_id") == bid)
+        landed = bronze.read_bronze(spark, bronze_root, batch_id=bid)
         merge_landed(store, landed, bid, now.date(), f"{bronze_root}/_quarantine")
-    landed = bronze.read_bronze(spark, bronze_root).where(F.col("batch_id") == bid)
+    landed = bronze.read_bronze(spark, bronze_root, batch_id=bid)
     advance_ledger(ledger_rows(landed, now), ledger_path)
 
 
 def start_merge(spark: SparkSession, source: str, store: DimensionStore, ledger_path: str, bronze_root: str,
                 checkpoint: str, fmt: str = "parquet", options: dict[str, str] | None = None,
                 available_now: bool = True):
-    create_ledger_if_absent(spark, ledger_path)
-    stream = beyond_positions(read_log_stream(spark, source, fmt, options), spark.read.parquet(ledger_path))
+    stream = log_beyond_ledger(spark, source, ledger_path, checkpoint, fmt, options)
     writer = stream.writeStream.foreachBatch(
-        lambda df, n: merge_micro_batch(df, n, store, bronze_root, ledger_path)
+        lambda df, n: merge_micro_batch(df, n, store, bronze_root, ledger_path, checkpoint)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -57,5 +55,5 @@ def scd2_stream(spark: SparkSession, tables_dir: str, workspace: str | None = No
     ledger = f"{workspace}/ledger"
     store = DimensionStore(spark, f"{workspace}/dim")
     store.initialize(read_table(spark, tables_dir, "client_dim"))
-    run_to_end(start_merge(spark, tables_dir, store, ledger, f"{workspace}/bronze", f"{workspace}/checkpoint", options=LOG_TABLE_FILES))
+    run_to_end(start_merge(spark, f"{tables_dir}/crm_topic.parquet", store, ledger, f"{workspace}/bronze", f"{workspace}/checkpoint"))
     return store.read()

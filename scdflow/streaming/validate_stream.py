@@ -14,7 +14,7 @@ from scdflow.functions.records import classify_payloads
 from scdflow.operators.validation import RECORD_COLUMNS, quarantine_rows
 from scdflow.sources.storage import fresh_location
 from scdflow.sources.topic import messages
-from scdflow.streaming.source import LOG_TABLE_FILES, read_log_stream, run_to_end
+from scdflow.streaming.source import read_log_stream, run_to_end
 
 VALID_SCHEMA = (
     "topic STRING, partition INT, msg_offset BIGINT, ts TIMESTAMP, nome STRING, sobrenome STRING, "
@@ -61,5 +61,5 @@ def validate_stream(spark: SparkSession, tables_dir: str, workspace: str | None
     """Validate the whole log as a stream and return the routing of every message."""
     workspace = workspace or fresh_location(spark, "validate_stream")
     valid_root, quarantine_root = f"{workspace}/valid", f"{workspace}/quarantine"
-    run_to_end(start_validation(spark, tables_dir, valid_root, quarantine_root, f"{workspace}/checkpoint", options=LOG_TABLE_FILES))
+    run_to_end(start_validation(spark, f"{tables_dir}/crm_topic.parquet", valid_root, quarantine_root, f"{workspace}/checkpoint"))
     return routed(spark, valid_root, quarantine_root)

@@ -153,15 +153,14 @@ def test_archive_merge_equals_object_by_object(spark, tables, workspace):
     assert got == spark_rows(store.read())
 
 
-def test_commit_granularity_does_not_change_the_dimension(spark, tables, workspace):
+def test_daily_commits_equal_one_plan_and_resume_after_the_last_day(spark, tables, workspace):
     log = read_table(spark, tables, "crm_topic")
     dim = read_table(spark, tables, "client_dim")
-    results = []
-    for per_commit in (1, 5, 100):
-        ws = f"{workspace}/g{per_commit}"
-        store = DimensionStore(spark, f"{ws}/dim")
-        store.initialize(dim)
-        results.append(spark_rows(merge_jobs.replay_log_by_day(store, log, ws, days_per_commit=per_commit)))
-    assert results[0] == results[1] == results[2]
-    again = DimensionStore(spark, f"{workspace}/g5/dim")
-    assert spark_rows(merge_jobs.replay_log_by_day(again, log, f"{workspace}/g5", days_per_commit=5)) == results[1]
+    store = DimensionStore(spark, f"{workspace}/dim")
+    store.initialize(dim)
+    got = spark_rows(merge_jobs.replay_log_by_day(store, log, workspace))
+    assert got == spark_rows(merge_jobs.scd2_replay(spark, tables))
+    commits = store.commits()
+    assert len(commits) == 1 + log.select(utc_date("timestamp")).distinct().count()
+    assert spark_rows(merge_jobs.replay_log_by_day(DimensionStore(spark, store.root), log, workspace)) == got
+    assert DimensionStore(spark, store.root).commits() == commits
