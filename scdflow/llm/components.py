@@ -1,8 +1,8 @@
 """Connected components of a graph given as a table of edges.
 
-Alternates two steps that rewire edges towards the smallest neighbour until
-nothing changes.  Each step is a grouped minimum and a join, so no node's
-neighbours are gathered anywhere; the caller's process sees only a checksum.
+Edges are rewired towards the smallest neighbour until nothing changes.  Each
+round is a grouped minimum and a join, so no node's neighbours are gathered
+anywhere; the caller's process sees only a checksum.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ def _checksum(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
-def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
-    """Hang neighbours of each node on the smallest of them: the greater ones if ``both_ways``, else the smaller ones and the node."""
-    pairs = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if both_ways else edges
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Hang every node and all its neighbours on the smallest of them."""
+    pairs = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    joined = pairs.join(least, "a")
-    moved = joined.filter("b > a" if both_ways else "b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return (moved if both_ways else moved.unionByName(least.select("a", F.col("m").alias("b")))).distinct()
+    hung = F.explode(F.array("a", "b")).alias("a")
+    return pairs.join(least, "a").select(hung, F.col("m").alias("b")).filter("a != b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = written(edges, "component-edges")
     before = _checksum(edges)
     while before[0]:
-        edges = written(_to_smallest(_to_smallest(edges, True), False), "component-edges")
+        edges = written(_to_smallest(edges), "component-edges")
         after = _checksum(edges)
         if after == before:
             break

@@ -134,7 +134,8 @@ def _verify(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         block = rows["block"].to_numpy()
         linked &= block[:, None] != block[None, :]
     keys = rows["key"].to_numpy()
-    return pd.DataFrame({"key": keys, "n_links": linked.sum(axis=1).astype(np.int64), "root": keys[_local_roots(linked)]})
+    return pd.DataFrame({"key": keys, "n_links": linked.sum(axis=1).astype(np.int64), "root": keys[_local_roots(linked)],
+                         "complete": rows["n_blocks"] == 1})
 
 
 def _candidates(keyed: DataFrame, trees: int, depth: int) -> DataFrame:
@@ -147,17 +148,20 @@ def _candidates(keyed: DataFrame, trees: int, depth: int) -> DataFrame:
 
 
 def _verified(keyed: DataFrame, texts: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """``(key, n_links, root)`` from the exact comparison of all candidates, one row for each text and pair of blocks."""
+    """``(key, n_links, root, complete)`` from the exact comparison of all candidates, one row for each text and pair of blocks.
+
+    ``complete`` says that the text was compared with all its candidates at once, so ``root`` names its class.
+    """
     members = texts.join(connected_components(candidates).withColumnRenamed("node", "key"), "key")
     blocks = members.groupBy("root").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_CHARS)).cast("int").alias("n_blocks"))
     members = members.join(blocks, "root").select(
         "key", "keeper", "root", "n_blocks", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int").alias("block"))
     rows = keyed.join(members, "key").filter(F.col("doc_id").eqNullSafe(F.col("keeper")))
-    rows = rows.select("key", "text", "root", "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
-    rows = rows.select("key", "text", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = rows.select("key", "text", "root", "block", "n_blocks", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
+    rows = rows.select("key", "text", "root", "block", "n_blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return written(rows.groupBy("root", "low", "high").applyInPandas(
-        lambda pdf: _verify(pdf, threshold), "key long, n_links long, root long"), "verified-links")
+        lambda pdf: _verify(pdf, threshold), "key long, n_links long, root long, complete boolean"), "verified-links")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES,
@@ -176,7 +180,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, trees:
         F.max("size").alias("size")).select(
         "key", F.col("first.doc_id").alias("keeper"), F.col("first.n").alias("repeats"), "n_copies", "size"), "distinct-texts")
     links = _verified(keyed, texts, _candidates(keyed, trees, prefix_depth(threshold, trees, max_depth, recall)), threshold)
-    classes = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    classes = connected_components(links.filter("not complete").select(F.col("key").alias("a"), F.col("root").alias("b")))
+    classes = classes.unionByName(links.filter("complete").select(F.col("key").alias("node"), "root"))
     classes = classes.join(texts.select(F.col("key").alias("node"), "keeper"), "node")
     smallest = classes.groupBy("root").agg(F.min("keeper").alias("class_id"))
     linked = classes.join(smallest, "root").select(F.col("node").alias("key"), "class_id")
