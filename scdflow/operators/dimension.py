@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date
-from scdflow.operators.ordering import bucketed_rank, salted_count_distinct
+from scdflow.operators.ordering import bucketed_previous, bucketed_rank, salted_count_distinct
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 
@@ -209,18 +209,15 @@ def daily_changes(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
 def attribute_changes(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """For consecutive ever-open versions of a key, which attributes really changed.
 
-    Only rows that were ever open (``end_date > effective_date``) take part;
-    a key has at most one such row per processing day, so the window per key is
-    bounded by the number of days.
+    Only rows that were ever open (``end_date > effective_date``) take part.  A
+    key's versions are taken a month at a time, so one with very many doesn't
+    fill a task.
     """
     rows = dim.where(F.col("end_date") > F.col("effective_date"))
-    w = Window.partitionBy(spec.key).orderBy("effective_date", spec.sequence, spec.surrogate)
-    prev = rows.withColumns(
-        {"prev_key": F.lag(spec.surrogate).over(w), "_prev_seq": F.lag(spec.sequence).over(w)}
-        | {f"_prev_{a}": F.lag(a).over(w) for a in spec.attributes}
-    )
-    prev = prev.where(F.col("prev_key").isNotNull())
-    changed = {f"{a}_changed": ~F.col(a).eqNullSafe(F.col(f"_prev_{a}")) for a in spec.attributes}
+    order = ["effective_date", spec.sequence, spec.surrogate]
+    prev = bucketed_previous(rows, [spec.key], F.trunc("effective_date", "month"), order, list(spec.attributes), "_prev")
+    prev = prev.where(F.col("_prev").isNotNull()).withColumn("prev_key", F.col("_prev")[spec.surrogate])
+    changed = {f"{a}_changed": ~F.col(a).eqNullSafe(F.col("_prev")[a]) for a in spec.attributes}
     out = prev.withColumns(changed)
     unchanged = ~(F.col(f"{spec.attributes[0]}_changed"))
     for a in spec.attributes[1:]:
@@ -232,5 +229,5 @@ def attribute_changes(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFra
         "effective_date",
         *changed.keys(),
         unchanged.alias("unchanged"),
-        (F.col(spec.sequence) < F.col("_prev_seq")).alias("date_moved_back"),
+        (F.col(spec.sequence) < F.col("_prev")[spec.sequence]).alias("date_moved_back"),
     )

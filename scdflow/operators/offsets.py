@@ -191,19 +191,14 @@ def batch_offset_summary(log: DataFrame) -> DataFrame:
 def producer_retries(log: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFrame:
     """Messages repeating the bytes of an earlier message of the same topic partition.
 
-    Copies are grouped by a hash of key and value plus the bytes themselves, so
-    a group holds only true copies; the numbering is a window per group.
+    Messages are told apart by the SHA-256 digests of key and value, so the bytes
+    never leave the scan, and only digests that repeat are numbered.
     """
-    keyed = log.select("topic", "partition", "offset", "key", "value").withColumn(
-        "_h", F.xxhash64(F.col("key"), F.col("value"), F.col("key").isNull(), F.col("value").isNull())
-    )
-    group = ["topic", "partition", "_h", "key", "value"]
-    numbered = bucketed_rank(
-        keyed, group, F.floor(F.col("offset") / bucket_size), [F.col("offset")], name="copy_no"
-    )
-    firsts = keyed.groupBy("topic", "partition", "_h", "key", "value").agg(F.min("offset").alias("first_offset"))
-    numbered = numbered.where(F.col("copy_no") > 0)
-    numbered = _null_safe_join(numbered, firsts, group)
+    group = ["topic", "partition", "_key", "_value"]
+    digests = log.select("topic", "partition", "offset", F.sha2("key", 256).alias("_key"), F.sha2("value", 256).alias("_value"))
+    repeated = digests.groupBy(*group).agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("_n"))
+    copies = _null_safe_join(digests, repeated.where(F.col("_n") > 1), group)
+    numbered = bucketed_rank(copies, group, F.floor(F.col("offset") / bucket_size), [F.col("offset")], name="copy_no")
     return numbered.where(F.col("copy_no") > 0).select(
         "topic", "partition", F.col("offset").alias("msg_offset"), "first_offset", "copy_no"
     )
@@ -241,3 +236,47 @@ def topic_compaction(log: DataFrame, topic: str) -> DataFrame:
         F.col("m.value").alias("value"),
         F.col("m.timestamp").alias("ts"),
     )
+
+
+def skipped_messages(log: DataFrame, ledger: DataFrame, landings: DataFrame) -> DataFrame:
+    """The messages up to their pair's ledger position, with ``skipped``: whether bronze never received them.
+
+    ``landings`` has ``topic``, ``partition`` and ``msg_offset`` of the landed
+    messages, in any number of copies.
+    """
+    positions = high_water(ledger).select("topic", "partition", F.col("last_offset").alias("_pos"))
+    passed = log.join(positions, ["topic", "partition"]).where(F.col("offset") <= F.col("_pos")).drop("_pos")
+    landed = landings.select("topic", "partition", F.col("msg_offset").alias("offset")).distinct()
+    return passed.join(landed.withColumn("_landed", F.lit(True)), ["topic", "partition", "offset"], "left").withColumn(
+        "skipped", F.col("_landed").isNull()
+    ).drop("_landed")
+
+
+def ledger_gaps(log: DataFrame, ledger: DataFrame, landings: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFrame:
+    """Unbroken runs of messages that the ledger passed but bronze never received, and when it passed them."""
+    pair = ["topic", "partition"]
+    passed = skipped_messages(log.select(*pair, "offset"), ledger, landings)
+    passed = passed.withColumn("_kept", F.when(~F.col("skipped"), F.col("offset")))
+    runs = bucketed_running_max(passed, pair, "offset", "_kept", bucket_size, name="_after").where("skipped")
+    holes = runs.groupBy(*pair, "_after").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages")
+    ).drop("_after")
+    return _with_passing_time(holes, normalize_ledger(ledger), bucket_size)
+
+
+def _with_passing_time(holes: DataFrame, ledger: DataFrame, bucket_size: int) -> DataFrame:
+    """Add ``passed_at``: the earliest time of a ledger row of the pair at or beyond the hole's end.
+
+    Holes and ledger rows are read together from the greatest offset down, a
+    bucket of offsets at a time, carrying the earliest time met so far.
+    """
+    both = holes.unionByName(ledger, allowMissingColumns=True).withColumn("_bucket", F.floor(F.col("last_offset") / bucket_size))
+    pair = ["topic", "partition"]
+    beyond = Window.partitionBy(*pair, "_bucket").orderBy(F.col("last_offset").desc())
+    local = both.withColumn("_local", F.min("exec_date").over(beyond)).where(F.col("messages").isNotNull())
+    later = Window.partitionBy(*pair).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = both.groupBy(*pair, "_bucket").agg(F.min("exec_date").alias("_earliest"))
+    per_bucket = per_bucket.select(*pair, "_bucket", F.min("_earliest").over(later).alias("_later"))
+    return local.join(per_bucket, [*pair, "_bucket"]).select(
+        *pair, "first_offset", "last_offset", "messages", F.least("_local", "_later").alias("passed_at")
+    )

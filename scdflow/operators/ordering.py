@@ -67,6 +67,21 @@ def bucketed_next(df: DataFrame, group: list[str], order_col: str, bucket_size:
     return joined.withColumn(name, F.coalesce("_local", "_after")).drop("_bucket", "_local", "_after")
 
 
+def bucketed_previous(df: DataFrame, group: list[str], bucket: Column, order: list[str], values: list[str],
+                      name: str = "previous") -> DataFrame:
+    """Add ``name``: the ``order`` and ``values`` columns of the row before, as a struct (null for the first row).
+
+    ``order`` must tell the rows of a group apart and ``bucket`` must not decrease along it.
+    """
+    staged = df.withColumns({"_bucket": bucket, "_row": F.struct(*order, *values)})
+    local = staged.withColumn("_local", F.lag("_row").over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
+    last = staged.groupBy(*group, "_bucket").agg(F.max("_row").alias("_last"))
+    before_w = Window.partitionBy(*group).orderBy("_bucket")
+    before = last.select(*group, "_bucket", F.lag("_last").over(before_w).alias("_before"))
+    joined = _null_safe_join(local, before, [*group, "_bucket"])
+    return joined.withColumn(name, F.coalesce("_local", "_before")).drop("_bucket", "_row", "_local", "_before")
+
+
 def salted_count_distinct(df: DataFrame, group: list[str], distinct: list[str], name: str,
                           salts: int = 64) -> DataFrame:
     """Exact ``count(DISTINCT distinct...)`` per ``group`` without sending a hot group to one task.

@@ -72,9 +72,14 @@ def approx_distinct_emails_daily(records: DataFrame, rsd: float = 0.01) -> DataF
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
+#: Small letters that simple case folding maps to another small letter, and those letters.
+FOLDED_FROM = "\u00b5\u017f\u0345\u03c2\u03d0\u03d1\u03d5\u03d6\u03f0\u03f1\u03f5\u1e9b\u1fbe"
+FOLDED_TO = "\u03bc\u0073\u03b9\u03c3\u03b2\u03b8\u03c6\u03c0\u03ba\u03c1\u03b5\u1e61\u03b9"
+
+
 def fold_email(email: str = "email"):
-    """Email with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(email), _EDGE_SPACE, ""))
+    """Email with surrounding white space removed and letters case-folded, so that both small sigmas are one."""
+    return F.translate(F.lower(F.regexp_replace(F.col(email), _EDGE_SPACE, "")), FOLDED_FROM, FOLDED_TO)
 
 
 def email_key_variants(records: DataFrame, dim: DataFrame) -> DataFrame:

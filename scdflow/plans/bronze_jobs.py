@@ -59,25 +59,26 @@ def bronze_read_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_object_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per archived object: readable, element count, valid and invalid elements, length check."""
-    objects = read_table(spark, tables_dir, "bronze_objects")
-    arrays = bronze.archive_arrays(objects.select("path", "content"))
-    sizes = arrays.select("path", F.size("elements").alias("_n"), F.col("elements").isNotNull().alias("readable"))
-    valid = (
-        classified_elements(objects.select("path", "content"))
-        .groupBy("path")
-        .agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("_valid"))
+    """Per archived object: readable, element count, valid and invalid elements, length check.
+
+    Each object is read once, and only its elements travel on, not its bytes.
+    """
+    arrays = bronze.archive_arrays(read_table(spark, tables_dir, "bronze_objects").select("path", "length", "content"))
+    per_object = ["path", F.col("elements").isNotNull().alias("readable"),
+                  (F.col("length") == F.octet_length("content")).alias("length_matches")]
+    elements = arrays.select(*per_object, F.posexplode_outer("elements").alias("position", "_json"))
+    checked = classify_values(elements, F.lit(None).cast("string"))
+    counts = checked.groupBy("path", "readable", "length_matches").agg(
+        F.count("position").cast("int").alias("_n"),
+        F.count(F.when(F.col("reason").isNull(), F.col("position"))).cast("int").alias("_valid"),
     )
-    out = objects.select("path", "length", "content").join(sizes, "path").join(valid, "path", "left")
-    elements = F.when(F.col("readable"), F.col("_n")).cast("int")
-    good = F.when(F.col("readable"), F.coalesce(F.col("_valid"), F.lit(0))).cast("int")
-    return out.select(
+    return counts.select(
         "path",
         "readable",
-        elements.alias("elements"),
-        good.alias("valid"),
-        (elements - good).alias("invalid"),
-        (F.col("length") == F.octet_length("content")).alias("length_matches"),
+        F.when(F.col("readable"), F.col("_n")).alias("elements"),
+        F.when(F.col("readable"), F.col("_valid")).alias("valid"),
+        F.when(F.col("readable"), F.col("_n") - F.col("_valid")).alias("invalid"),
+        "length_matches",
     )
 
 

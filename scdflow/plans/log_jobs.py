@@ -14,6 +14,7 @@ from scdflow.functions.keys import message_key
 from scdflow.operators import offsets, reports, validation
 from scdflow.operators.scd2 import rank_versions, with_batch_day
 from scdflow.sources import topic
+from scdflow.sources.storage import fresh_location
 from scdflow.sources.tables import read_table
 from scdflow.spec import DEFAULT_TOPIC
 
@@ -54,13 +55,17 @@ def topic_scan_from_offset(spark: SparkSession, tables_dir: str, topic_name: str
 
 def parse_change_records(spark: SparkSession, tables_dir: str, mode: str = "set_aside",
                          quarantine_path: str | None = None) -> DataFrame:
-    """Typed change records; invalid messages fail the run or go to quarantine."""
+    """Typed change records; invalid messages fail the run or go to a quarantine table."""
+    if mode == "set_aside":
+        quarantine_path = quarantine_path or fresh_location(spark, "quarantine")
     return validation.parse_change_records(log_table(spark, tables_dir), mode, quarantine_path)
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invalid message with the first reason it fails."""
-    return validation.quarantine_bad_messages(log_table(spark, tables_dir))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write every invalid message with the first reason it fails to a quarantine table, and return that table."""
+    path = quarantine_path or fresh_location(spark, "quarantine")
+    validation.quarantine_bad_messages(log_table(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def payload_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +182,12 @@ def ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.ledger_anomalies(read_table(spark, tables_dir, "offset_ledger"), log)
 
 
+def ledger_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of messages that the ledger passed but bronze never received."""
+    ledger, landings = (read_table(spark, tables_dir, name) for name in ("offset_ledger", "bronze_landings"))
+    return offsets.ledger_gaps(log_table(spark, tables_dir), ledger, landings)
+
+
 # What the log jobs return, stated in SQL over the stored tables (DuckDB
 # dialect), used by the tests as an independent statement of each result.
 # CLASSIFIED_MESSAGES_SQL is the validation rule for change records: it gives
@@ -449,7 +460,8 @@ exact AS (
            coalesce(dim_rows, 0) AS dim_rows
     FROM log_counts l FULL JOIN dim_counts d ON l.email = d.email
 ),
-folded AS (SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS folded, * FROM exact)
+folded AS (SELECT translate(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')),
+                           '{reports.FOLDED_FROM}', '{reports.FOLDED_TO}') AS folded, * FROM exact)
 SELECT folded, email, log_messages, dim_rows FROM folded
 WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) > 1)
 """
@@ -527,3 +539,22 @@ SELECT coalesce(p.field, l.field) AS field, coalesce(objects, 0) AS objects, coa
        coalesce(p.field, l.field) IN ('nome', 'sobrenome', 'idade', 'email', 'data_cadastro') AS known
 FROM per_field p FULL JOIN listed l ON p.field = l.field
 """
+
+LEDGER_GAP_REPORT_SQL = f"""
+WITH l AS ({LEDGER_PAIRS_SQL}),
+hw AS (SELECT topic, part, max(last_offset) AS position FROM l GROUP BY topic, part),
+passed AS (
+    SELECT c.topic, c.partition, c."offset" AS o,
+           NOT EXISTS (SELECT 1 FROM bronze_landings b
+                       WHERE b.topic = c.topic AND b.partition = c.partition AND b.msg_offset = c."offset") AS skipped
+    FROM crm_topic c JOIN hw ON hw.topic = c.topic AND hw.part = c.partition AND c."offset" <= hw.position
+),
+runs AS (SELECT *, count(*) FILTER (NOT skipped) OVER (PARTITION BY topic, partition ORDER BY o) AS run FROM passed),
+holes AS (
+    SELECT topic, partition, min(o) AS first_offset, max(o) AS last_offset, count(*) AS messages
+    FROM runs WHERE skipped GROUP BY topic, partition, run
+)
+SELECT h.*, (SELECT min(exec_date) FROM l WHERE l.topic = h.topic AND l.part = h.partition
+             AND l.last_offset >= h.last_offset) AS passed_at
+FROM holes h
+"""

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("crm_topic", "offset_ledger", "client_dim", "bronze_objects", "prospects")
+TABLES = ("crm_topic", "offset_ledger", "client_dim", "bronze_objects", "prospects", "bronze_landings")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
