@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import utc_instant
+from scdflow.functions.keys import message_key
 from scdflow.functions.records import classify_payloads
 from scdflow.operators import offsets
 from scdflow.operators.validation import RECORD_COLUMNS, quarantine_rows
+from scdflow.plans.log_jobs import CLASSIFIED_MESSAGES_SQL, LEDGER_PAIRS_SQL
 from scdflow.plans.store import DimensionStore
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location, is_committed, path_exists, rename
@@ -193,3 +195,61 @@ def ingest_and_merge(spark: SparkSession, tables_dir: str, run_time: str = DEFAU
     store.initialize(read_table(spark, tables_dir, "client_dim") if stored else None)
     consume_and_merge(store, read_table(spark, tables_dir, "crm_topic"), ledger, f"{workspace}/bronze", run_time)
     return store.read()
+
+
+def recover_skipped(store: DimensionStore, log: DataFrame, ledger: DataFrame, landings: DataFrame, bronze_root: str,
+                    run_time: dt.datetime | str) -> DataFrame:
+    """Land the messages that the ledger passed but bronze never received, and merge them as one batch.
+
+    Returns the messages this run landed with their ``outcome``: ``current``,
+    ``history`` or ``invalid``.  The ledger is already beyond them and stays as it
+    is.  A repeat finds them landed; one that follows a stop before the merge
+    merges what was landed.
+    """
+    spark, when = log.sparkSession, utc_instant(run_time)
+    position, batch = ["topic", "partition", "msg_offset"], f"recovery-{when:%Y%m%dT%H%M%S}"
+    known = landings.select(*position).unionByName(bronze.read_bronze(spark, bronze_root).select(*position))
+    skipped = offsets.skipped_messages(log, ledger, known).where("skipped").drop("skipped")
+    bronze.land(bronze.landing_rows(messages(skipped), F.lit(when), batch), bronze_root)
+    landed = bronze.read_bronze(spark, bronze_root, batch_id=batch)
+    quarantine = f"{bronze_root}/_quarantine"
+    if not store.has(batch) and not landed.isEmpty():
+        merge_landed(store, landed, batch, when.date(), quarantine)
+    if not store.has(batch):
+        return landed.select(*position, F.col("payload_bytes").alias("payload"), "ingested_at", F.lit("invalid").alias("outcome"))
+    invalid = spark.read.parquet(f"{quarantine}/batch_id={batch}").select(*position, F.lit(True).alias("_invalid"))
+    opened = store.current().select(F.col("surrogate_key").alias("_key"), F.lit(True).alias("_open"))
+    found = landed.join(invalid, position, "left").join(opened, message_key() == F.col("_key"), "left")
+    outcome = F.when(F.col("_invalid"), "invalid").when(F.col("_open"), "current").otherwise("history")
+    return found.select(*position, F.col("payload_bytes").alias("payload"), "ingested_at", outcome.alias("outcome"))
+
+
+def recover_skipped_messages(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME,
+                             workspace: str | None = None) -> DataFrame:
+    """Repair what the stored ledger skipped, in a copy of the stored dimension."""
+    workspace = workspace or fresh_location(spark, "recovery")
+    store = DimensionStore(spark, f"{workspace}/dim")
+    store.initialize(read_table(spark, tables_dir, "client_dim"))
+    log, ledger, landings = (read_table(spark, tables_dir, name) for name in ("crm_topic", "offset_ledger", "bronze_landings"))
+    return recover_skipped(store, log, ledger, landings, f"{workspace}/bronze", run_time)
+
+
+# The recovered messages and what becomes of them, stated in SQL over the stored tables (DuckDB dialect).
+RECOVER_SKIPPED_MESSAGES_SQL = f"""
+WITH hw AS (SELECT topic, part, max(last_offset) AS position FROM ({LEDGER_PAIRS_SQL}) GROUP BY topic, part),
+skipped AS (
+    SELECT m.* FROM ({CLASSIFIED_MESSAGES_SQL}) m
+    JOIN hw ON hw.topic = m.topic AND hw.part = m.partition AND m.msg_offset <= hw.position
+    ANTI JOIN bronze_landings b ON b.topic = m.topic AND b.partition = m.partition AND b.msg_offset = m.msg_offset
+),
+stored AS (SELECT email, max(data_cadastro) AS newest FROM client_dim WHERE is_current = 1 GROUP BY email),
+ranked AS (
+    SELECT s.*, row_number() OVER (PARTITION BY reason IS NULL, s.email
+                                   ORDER BY data_cadastro DESC, msg_offset DESC, partition DESC, topic DESC) AS place, newest
+    FROM skipped s LEFT JOIN stored ON stored.email = s.email
+)
+SELECT topic, partition, msg_offset, value AS payload, TIMESTAMP '2026-04-01 00:00:00' AS ingested_at,
+       CASE WHEN reason IS NOT NULL THEN 'invalid'
+            WHEN place = 1 AND (newest IS NULL OR newest <= data_cadastro) THEN 'current' ELSE 'history' END AS outcome
+FROM ranked
+"""

@@ -23,15 +23,23 @@ def day_batch(records: DataFrame, day: dt.date | str) -> DataFrame:
     return records.where(utc_date("ts") == F.lit(as_date(day)))
 
 
+def log_extent(log: DataFrame) -> str:
+    """A checksum of how far each topic partition of ``log`` reaches; it changes when messages are added."""
+    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("end"), F.count(F.lit(1)).alias("n"))
+    total = ends.agg(F.bit_xor(F.xxhash64("topic", "partition", "end", "n"))).first()[0] or 0
+    return f"{total & (1 << 64) - 1:016x}"
+
+
 def stage_daily_batches(log: DataFrame, root: str, mode: str = "set_aside") -> str:
     """Validate the log once and write it partitioned by UTC batch day.
 
     Every message is classified in a single pass.  In ``fail`` mode the first
     invalid message fails the run; in set-aside mode the staged folders keep
-    invalid messages with their reason and bytes, and ``<root>/quarantine``
-    lists them (read from the staging, not re-parsed).  A restart reuses a
-    staging that committed.
+    invalid messages with their reason and bytes, and a ``quarantine`` table beside
+    them lists them (read from the staging, not re-parsed).  A restart reuses a
+    staging that committed, unless the log has grown since.
     """
+    root = f"{root}/log-{log_extent(log)}"
     path = f"{root}/records"
     spark = log.sparkSession
     if not is_committed(spark, path):
@@ -59,7 +67,8 @@ def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mod
     """Merge every daily batch of ``log`` into ``store`` in day order, one commit for each day.
 
     Each commit reads only the current rows it may change and writes once, so the
-    lineage never grows and a restart continues after the last merged day.
+    lineage never grows and a restart continues after the last merged day.  A day is
+    merged once: replay a log when its last day is over.
     """
     spark = store.spark
     path = stage_daily_batches(log, workspace, mode)
