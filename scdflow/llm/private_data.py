@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
         free = domain.end() if domain else at + 1
         at = text.find("@", free)
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if 14 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):

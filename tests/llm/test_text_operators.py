@@ -170,6 +170,7 @@ def test_patterns_match_a_plain_search():
 
 def test_patterns_take_linear_time():
     assert private_data.pattern_spans("a" * 500_000 + " " + "1" * 500_000 + "@") == []
+    assert private_data.pattern_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
 
 
 def test_luhn():
