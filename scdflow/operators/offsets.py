@@ -87,6 +87,26 @@ def resume_replay(log: DataFrame, ledger: DataFrame, as_of: dt.datetime | str) -
     )
 
 
+def bounded_runs(log: DataFrame, ledger: DataFrame, most: int, bucket_size: int = OFFSET_BUCKET) -> DataFrame:
+    """All unread messages cut into consumer runs of at most ``most`` messages per topic partition.
+
+    One row per run and partition it reads from, with the range of offsets it
+    covers.  A run starts right behind the one before it, the first behind the
+    ledger's position (at 0 without one).
+    """
+    pair = ["topic", "partition"]
+    unread = unread_messages(log.select(*pair, "offset"), ledger)
+    numbered = bucketed_rank(unread, pair, F.floor(F.col("offset") / bucket_size), [F.col("offset")], name="_place")
+    runs = numbered.groupBy((F.floor(F.col("_place") / most) + 1).cast("int").alias("run_no"), *pair).agg(
+        F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages")
+    )
+    positions = high_water(ledger).select(*pair, F.col("last_offset").alias("_pos"))
+    before = F.lag("last_offset").over(Window.partitionBy(*pair).orderBy("run_no"))
+    return runs.join(positions, pair, "left").select(
+        "run_no", *pair, (F.coalesce(before, "_pos", F.lit(-1)) + 1).alias("start_offset"), "last_offset", "messages"
+    )
+
+
 def batch_last_offsets(batch: DataFrame, run_time: dt.datetime | str) -> DataFrame:
     """Ledger rows for one consumer run: per pair read, last offset, message count and run time."""
     return batch.groupBy("topic", "partition").agg(

@@ -33,6 +33,8 @@ from scdflow.sources.topic import messages
 from scdflow.spec import LEDGER_SCHEMA
 
 DEFAULT_RUN_TIME = "2026-04-01 00:00:00"
+#: Messages that one run of a catch-up reads from a topic partition at most.
+RUN_MESSAGES = 1000
 
 
 def run_id(run_time: dt.datetime | str, positions: DataFrame) -> str:
@@ -108,6 +110,44 @@ def ingest_topic_to_bronze(spark: SparkSession, tables_dir: str, run_time: str =
     )
 
 
+def catch_up(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str, run_time: dt.datetime | str,
+             most: int = RUN_MESSAGES) -> DataFrame:
+    """Land everything unread in runs of at most ``most`` messages per topic partition; returns the runs.
+
+    The runs are planned once and kept in ``plan_path``, with their time.  A
+    catch-up that stopped goes on from that plan: runs that the ledger has are
+    left alone, and one that landed without its ledger rows replaces its own
+    folders.
+    """
+    spark = log.sparkSession
+    create_ledger_if_absent(spark, ledger_path)
+    ledger = current_ledger(spark, ledger_path)
+    if not is_committed(spark, plan_path):
+        runs = offsets.bounded_runs(log, ledger, most).withColumn("exec_date", F.lit(utc_instant(run_time)))
+        runs.write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    known = offsets.high_water(ledger).select("topic", "partition", F.col("last_offset").alias("_known"))
+    open_runs = plan.join(known, ["topic", "partition"], "left").where("_known is null or last_offset > _known")
+    for (run_no,) in open_runs.select("run_no").distinct().orderBy("run_no").collect():
+        run = plan.where(F.col("run_no") == run_no)
+        first, last, when = run.agg(F.min("start_offset"), F.max("last_offset"), F.max("exec_date")).first()
+        ranges = run.select("topic", "partition", "start_offset", "last_offset")
+        unread = log.where(F.col("offset").between(first, last)).join(ranges, ["topic", "partition"])
+        unread = unread.where(F.col("offset").between(F.col("start_offset"), F.col("last_offset"))).select(*log.columns)
+        bronze.land(bronze.landing_rows(messages(unread), F.lit(when), run_id(when, ranges)), bronze_root)
+        advance_ledger(run.withColumnRenamed("topic", "kafka_topic"), ledger_path)
+    return plan.drop("exec_date")
+
+
+def catch_up_in_runs(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME, most: int = RUN_MESSAGES,
+                     workspace: str | None = None) -> DataFrame:
+    """Catch up with the log in bounded runs, against a copy of the stored ledger."""
+    workspace = workspace or fresh_location(spark, "catch_up")
+    ledger = _workspace_ledger(spark, tables_dir, workspace)
+    log = read_table(spark, tables_dir, "crm_topic")
+    return catch_up(log, ledger, f"{workspace}/bronze", f"{workspace}/runs", run_time, most)
+
+
 def offset_ledger_append(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME,
                          workspace: str | None = None) -> DataFrame:
     """The ledger rows one consumer run appends, with the number of messages each covers."""
@@ -253,3 +293,20 @@ SELECT topic, partition, msg_offset, value AS payload, TIMESTAMP '2026-04-01 00:
             WHEN place = 1 AND (newest IS NULL OR newest <= data_cadastro) THEN 'current' ELSE 'history' END AS outcome
 FROM ranked
 """
+
+# The runs of a catch-up, stated in SQL over the stored tables (DuckDB dialect).
+CATCH_UP_IN_RUNS_SQL = f"""
+WITH hw AS (SELECT topic, part, max(last_offset) AS position FROM ({LEDGER_PAIRS_SQL}) GROUP BY topic, part),
+unread AS (
+    SELECT c.topic, c.partition, c."offset" AS o, position,
+           CAST((row_number() OVER (PARTITION BY c.topic, c.partition ORDER BY c."offset") - 1) // {RUN_MESSAGES} + 1 AS INTEGER) AS run_no
+    FROM crm_topic c LEFT JOIN hw ON hw.topic = c.topic AND hw.part = c.partition
+    WHERE position IS NULL OR c."offset" > position
+),
+runs AS (SELECT run_no, topic, partition, any_value(position) AS position, max(o) AS last_offset, count(*) AS messages
+         FROM unread GROUP BY run_no, topic, partition)
+SELECT run_no, topic, partition,
+       coalesce(lag(last_offset) OVER (PARTITION BY topic, partition ORDER BY run_no), position, -1) + 1 AS start_offset,
+       last_offset, messages
+FROM runs
+"""

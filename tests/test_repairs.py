@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
+from scdflow.operators.offsets import unread_messages
+from scdflow.plans import ingest_jobs
 from scdflow.plans.ingest_jobs import recover_skipped
 from scdflow.plans.merge_jobs import replay_log_by_day
 from scdflow.plans.store import DimensionStore
+from scdflow.sources.bronze import read_bronze
 from scdflow.sources.database import read_options, write_options
 
 
@@ -36,6 +40,30 @@ def test_replay_merges_days_that_the_log_has_gained(spark, data_root, workspace)
     assert [c["batch"] for c in store.commits()] == ["base", *(d.isoformat() for d in days)]
 
 
+def test_catch_up_stopped_before_its_ledger_rows_lands_every_message_once(spark, data_root, workspace, monkeypatch):
+    log, stored = tables(spark, data_root, "crm_topic", "offset_ledger")
+    ledger, bronze = f"{workspace}/ledger", f"{workspace}/bronze"
+    stored.write.parquet(ledger)
+    unread = unread_messages(log, stored)
+    most = unread.groupBy("topic", "partition").count().agg(F.max("count")).first()[0] // 2 + 1
+    append, calls = ingest_jobs.advance_ledger, []
+
+    def stops_at_second(rows, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("stopped")
+        append(rows, path)
+
+    monkeypatch.setattr(ingest_jobs, "advance_ledger", stops_at_second)
+    with pytest.raises(OSError):
+        ingest_jobs.catch_up(log, ledger, bronze, f"{workspace}/runs", "2026-04-01 23:59:00", most)
+    ingest_jobs.catch_up(log, ledger, bronze, f"{workspace}/runs", "2026-04-02 00:01:00", most)
+    assert len(calls) == 3
+    landed = read_bronze(spark, bronze).select("topic", "partition", "msg_offset")
+    assert spark_rows(landed) == spark_rows(unread.select("topic", "partition", "offset"))
+    assert unread_messages(log, spark.read.parquet(ledger)).isEmpty()
+
+
 def test_database_reads_are_cut_by_day():
     options = read_options("jdbc:x:y", "dim", dt.date(2026, 1, 1), dt.date(2026, 3, 1), 8)
     assert options["partitionColumn"] == "effective_date" and options["numPartitions"] == "8"
