@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import utc_date
@@ -77,9 +77,9 @@ FOLDED_FROM = "\u00b5\u017f\u0345\u03c2\u03d0\u03d1\u03d5\u03d6\u03f0\u03f1\u03f
 FOLDED_TO = "\u03bc\u0073\u03b9\u03c3\u03b2\u03b8\u03c6\u03c0\u03ba\u03c1\u03b5\u1e61\u03b9"
 
 
-def fold_email(email: str = "email"):
+def fold_email(email: Column | str = "email") -> Column:
     """Email with surrounding white space removed and letters case-folded, so that both small sigmas are one."""
-    return F.translate(F.lower(F.regexp_replace(F.col(email), _EDGE_SPACE, "")), FOLDED_FROM, FOLDED_TO)
+    return F.translate(F.lower(F.regexp_replace(F.col(email) if isinstance(email, str) else email, _EDGE_SPACE, "")), FOLDED_FROM, FOLDED_TO)
 
 
 def email_key_variants(records: DataFrame, dim: DataFrame) -> DataFrame:
