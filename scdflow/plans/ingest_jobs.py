@@ -110,23 +110,24 @@ def ingest_topic_to_bronze(spark: SparkSession, tables_dir: str, run_time: str =
     )
 
 
-def catch_up(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str, run_time: dt.datetime | str,
-             most: int = RUN_MESSAGES) -> DataFrame:
-    """Land everything unread in runs of at most ``most`` messages per topic partition; returns the runs.
-
-    The runs are planned once and kept in ``plan_path``, with their time.  A
-    catch-up that stopped goes on from that plan: runs that the ledger has are
-    left alone, and one that landed without its ledger rows replaces its own
-    folders.
-    """
+def _plan_unread(log: DataFrame, ledger_path: str, plan_path: str, run_time: dt.datetime | str, most: int) -> None:
+    """Add runs for everything unread to the plan, numbered on from those it has."""
     spark = log.sparkSession
-    create_ledger_if_absent(spark, ledger_path)
     ledger = current_ledger(spark, ledger_path)
+    runs = offsets.bounded_runs(log, ledger, most).withColumn("exec_date", F.lit(utc_instant(run_time)))
     if not is_committed(spark, plan_path):
-        runs = offsets.bounded_runs(log, ledger, most).withColumn("exec_date", F.lit(utc_instant(run_time)))
         runs.write.mode("overwrite").parquet(plan_path)
+    elif not offsets.unread_messages(log, ledger).isEmpty():
+        last = spark.read.parquet(plan_path).agg(F.max("run_no")).first()[0] or 0
+        # One file, so that the added runs appear all at once or not at all.
+        runs.withColumn("run_no", F.col("run_no") + last).repartition(1).write.mode("append").parquet(plan_path)
+
+
+def _land_open_runs(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str) -> None:
+    """Land the planned runs that the ledger doesn't have, in order, each followed by its ledger rows."""
+    spark = log.sparkSession
     plan = spark.read.parquet(plan_path)
-    known = offsets.high_water(ledger).select("topic", "partition", F.col("last_offset").alias("_known"))
+    known = offsets.high_water(current_ledger(spark, ledger_path)).select("topic", "partition", F.col("last_offset").alias("_known"))
     open_runs = plan.join(known, ["topic", "partition"], "left").where("_known is null or last_offset > _known")
     for (run_no,) in open_runs.select("run_no").distinct().orderBy("run_no").collect():
         run = plan.where(F.col("run_no") == run_no)
@@ -136,7 +137,24 @@ def catch_up(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str,
         unread = unread.where(F.col("offset").between(F.col("start_offset"), F.col("last_offset"))).select(*log.columns)
         bronze.land(bronze.landing_rows(messages(unread), F.lit(when), run_id(when, ranges)), bronze_root)
         advance_ledger(run.withColumnRenamed("topic", "kafka_topic"), ledger_path)
-    return plan.drop("exec_date")
+
+
+def catch_up(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str, run_time: dt.datetime | str,
+             most: int = RUN_MESSAGES) -> DataFrame:
+    """Land everything unread in runs of at most ``most`` messages per topic partition; returns all runs planned so far.
+
+    The runs are kept in ``plan_path``, with their time.  A catch-up that stopped
+    first goes on from there: runs that the ledger has are left alone, and one that
+    landed without its ledger rows replaces its own folders.  What the log has
+    gained since is then planned and landed in further runs.
+    """
+    spark = log.sparkSession
+    create_ledger_if_absent(spark, ledger_path)
+    if is_committed(spark, plan_path):
+        _land_open_runs(log, ledger_path, bronze_root, plan_path)
+    _plan_unread(log, ledger_path, plan_path, run_time, most)
+    _land_open_runs(log, ledger_path, bronze_root, plan_path)
+    return spark.read.parquet(plan_path).drop("exec_date")
 
 
 def catch_up_in_runs(spark: SparkSession, tables_dir: str, run_time: str = DEFAULT_RUN_TIME, most: int = RUN_MESSAGES,

@@ -64,6 +64,34 @@ def test_catch_up_stopped_before_its_ledger_rows_lands_every_message_once(spark,
     assert unread_messages(log, spark.read.parquet(ledger)).isEmpty()
 
 
+def test_repeated_catch_up_lands_what_the_log_has_gained(spark, data_root, workspace, monkeypatch):
+    log, stored = tables(spark, data_root, "crm_topic", "offset_ledger")
+    ledger, bronze, plan = f"{workspace}/ledger", f"{workspace}/bronze", f"{workspace}/runs"
+    stored.write.parquet(ledger)
+    unread = unread_messages(log, stored)
+    ends = unread.groupBy("topic", "partition").agg(F.expr("percentile(offset, array(0.3, 0.6))").alias("at"))
+
+    def log_up_to(k):
+        return log.join(ends, ["topic", "partition"], "left").where(f"at is null or offset <= at[{k}]").select(*log.columns)
+
+    ingest_jobs.catch_up(log.join(unread, ["topic", "partition", "offset"], "left_anti").select(*log.columns), ledger, bronze, plan, "2026-04-01 00:00:00")
+    append = ingest_jobs.advance_ledger
+
+    def stops(rows, path):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(ingest_jobs, "advance_ledger", stops)
+    with pytest.raises(OSError):
+        ingest_jobs.catch_up(log_up_to(0), ledger, bronze, plan, "2026-04-01 00:00:00")
+    monkeypatch.setattr(ingest_jobs, "advance_ledger", append)
+    ingest_jobs.catch_up(log_up_to(1), ledger, bronze, plan, "2026-04-01 00:00:00")
+    runs = spark_rows(ingest_jobs.catch_up(log, ledger, bronze, plan, "2026-04-02 00:00:00"))
+    landed = read_bronze(spark, bronze).select("topic", "partition", "msg_offset")
+    assert spark_rows(landed) == spark_rows(unread.select("topic", "partition", "offset"))
+    assert {r[0] for r in runs} == set(range(1, max(runs)[0] + 1)) and sum(r[5] for r in runs) == unread.count()
+    assert spark_rows(ingest_jobs.catch_up(log, ledger, bronze, plan, "2026-04-03 00:00:00")) == runs
+
+
 def test_database_reads_are_cut_by_day():
     options = read_options("jdbc:x:y", "dim", dt.date(2026, 1, 1), dt.date(2026, 3, 1), 8)
     assert options["partitionColumn"] == "effective_date" and options["numPartitions"] == "8"
