@@ -92,8 +92,17 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -12, 12)))
 
     def chances(self, texts: list[str | None]) -> np.ndarray:
-        """Each text's probability of being fit for training, from the text alone."""
-        return np.concatenate([np.zeros(0), *(self._chance(self._features(*text_shape(group))) for _, group in chunks(texts))])
+        """Each text's probability of being fit for training, from the text alone.
+
+        Shares of repeated words, and the chance to meet a marker, grow with a text's
+        length.  A text longer than those the model was fitted on is therefore read
+        whole, but in equal pieces of at most their length, and gets the pieces' mean.
+        """
+        texts = [t or "" for t in texts]
+        n_pieces = np.array([max(1, -(-len(t) // SAMPLE_CHARS)) for t in texts], dtype=np.int64)
+        pieces = [t[len(t) * k // n:len(t) * (k + 1) // n] for t, n in zip(texts, n_pieces.tolist()) for k in range(n)]
+        found = np.concatenate([np.zeros(0), *(self._chance(self._features(*text_shape(group))) for _, group in chunks(pieces))])
+        return np.bincount(np.repeat(np.arange(len(texts)), n_pieces), found, len(texts)) / n_pieces
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:

@@ -126,6 +126,24 @@ def test_quality_separates_unseen_documents(spark):
     assert all(r.keep == (r.doc_id % 3 != 0) for r in found) and len(found) == 100
 
 
+def test_long_clean_texts_are_kept():
+    rng = np.random.default_rng(3)
+    vocabulary = np.array([a + b + c for a in WORDS for b in WORDS for c in ("", "s", "ta")])
+    chosen = 1 / np.arange(1, len(vocabulary) + 1)
+
+    def clean(n):
+        return " ".join(rng.choice(vocabulary, n, p=chosen / chosen.sum()))
+
+    def repeating(n):
+        line = clean(12)
+        return " ".join([line] * (n // 12))
+
+    sizes = [int(n) for n in rng.integers(50, 2000, 300)]
+    model = quality.QualityModel([(clean, repeating)[i % 2](n) for i, n in enumerate(sizes)], np.arange(300) % 2 == 0)
+    found = model.chances([clean(300), clean(20_000), clean(200_000), repeating(300), repeating(200_000), None])
+    assert (found[:3] > 0.9).all() and (found[3:5] < 0.1).all() and len(model.chances([])) == 0
+
+
 def test_sparse_sections_are_shrunk_towards_their_site(spark):
     docs, labels = labelled(spark, 120)
     model = quality.fit_quality_model(docs, labels)
