@@ -2,15 +2,17 @@
 
 The patterns find well-formed emails, IP addresses, payment cards and phone
 numbers.  A small bidirectional LSTM reads characters, and a CRF on top of it
-labels spans, so that spaced-out addresses, numbers without a country code and
-cards with a wrong check digit are found too.  It is trained in numpy on spans
-labelled by the patterns in a bounded sample of the corpus, part of them rewritten
-into such irregular forms.
-
-Every span of these kinds holds a digit or an ``@``.  The network therefore reads
-all characters within ``MARGIN`` of one, in overlapping windows; spans from
-different windows of a text are then reconciled over the whole text.  Pattern
-matches always stay; a labelled span is added where it overlaps none.
+labels spans, so that spaced-out addresses, addresses with ``(at)`` for the
+at-sign, numbers without a country code and cards with a wrong check digit are
+found too.  It is trained in numpy on spans labelled by the patterns in a bounded
+sample of the corpus, part of them rewritten into such irregular forms.
+
+Every span of these kinds holds a digit or an at-sign, be it spelled out in
+brackets; the network takes spelled-out signs for the signs.  It therefore reads all
+characters within ``MARGIN`` of one, in overlapping windows; spans from different
+windows of a text are then reconciled over the whole text.  Pattern matches always
+stay, as do addresses spelled out in full; a labelled span is added where it overlaps
+none.
 """
 
 from __future__ import annotations
@@ -42,7 +44,18 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MARK = re.compile("[0-9@]")
+#: At-signs and dots, also spelled out in brackets, as in ``ann (at) host [dot] com``.
+_SPELLED_AT, _SPELLED_DOT = (r"[(\[{<] ?%s ?[)\]}>]" % word for word in ("[Aa][Tt]", "[Dd][Oo][Tt]"))
+_SPELLED = re.compile(f"({_SPELLED_AT})|{_SPELLED_DOT}")
+_AT, _DOT = re.compile(f"@|{_SPELLED_AT}"), re.compile(rf"\.|{_SPELLED_DOT}")
+#: What stands before and after a spelled-out at-sign in an address.
+_SPELLED_LOCAL = re.compile(rf"[A-Za-z0-9._%+-]+(?: ?{_SPELLED_DOT} ?[A-Za-z0-9._%+-]+)* ?$")
+_SPELLED_DOMAIN = re.compile(rf" ?[A-Za-z0-9-]+(?:(?:\.| ?{_SPELLED_DOT} ?)[A-Za-z0-9-]+)+")
+#: Most characters before the at-sign.
+LOCAL_CHARS = 128
+#: A digit or an at-sign.
+MARK = f"(?:[0-9@]|{_SPELLED_AT})"
+_MARK = re.compile(rf"[0-9@(\[{{<](?:(?<=[0-9@])|(?<=[(\[{{<]) ?[Aa][Tt] ?[)\]}}>])")  # the same, but faster to search for
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,6 +89,20 @@ def pattern_spans(text: str) -> list[Span]:
     return in_order(spans)
 
 
+def spelled_out_emails(text: str) -> list[Span]:
+    """Addresses whose at-sign, and maybe dots, are spelled out in brackets."""
+    spans: list[Span] = []
+    free = 0
+    for m in _SPELLED.finditer(text):
+        if m[1] and m.start() >= free:
+            first = max(free, m.start() - LOCAL_CHARS)
+            local, domain = _SPELLED_LOCAL.search(text[first:m.start()]), _SPELLED_DOMAIN.match(text, m.end())
+            if local and domain:
+                spans.append(("email", first + local.start(), domain.end()))
+                free = domain.end()
+    return spans
+
+
 def in_order(spans: list[Span]) -> list[Span]:
     """Spans by start, then kind."""
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -86,14 +113,20 @@ _TAGS = 1 + 2 * len(KINDS)  # outside; first and further characters of each kind
 
 
 def character_classes(text: str) -> np.ndarray:
-    """A small number for each character: letters, digits and other characters by kind, common marks each for itself."""
+    """A small number for each character: letters, digits and other characters by kind, common marks each for itself.
+
+    A spelled-out at-sign or dot has the number of the sign all along.
+    """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     table = np.full(128, _CLASSES.index("*"), dtype=np.int64)
     table[48:58], table[65:91], table[97:123] = 2, 3, 1
     for i, mark in enumerate(_CLASSES):
         if not mark.isalnum() and mark != "\0":
             table[ord(mark)] = i
-    return np.where(codes < 128, table[np.minimum(codes, 127)], _CLASSES.index("é"))
+    classes = np.where(codes < 128, table[np.minimum(codes, 127)], _CLASSES.index("é"))
+    for m in _SPELLED.finditer(text):
+        classes[m.start():m.end()] = _CLASSES.index("@" if m[1] else ".")
+    return classes
 
 
 class SpanTagger:
@@ -205,7 +238,7 @@ def _irregular(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]
             continue
         own = text[start:end]
         if kind == "email":
-            own = own.replace("@", (" @ ", " (at) @")[turn % 2])
+            own = own.replace(".", (".", ".", " (dot) ", " [dot] ")[turn % 4]).replace("@", (" @ ", " (at) ", " [at] ", "(at)")[turn // 4 % 4])
         elif kind == "phone":
             own = re.sub(r"^\+[0-9]+[ -]?", "", own) or own
             own = own.replace("(", "").replace(") ", "-") if turn % 2 else own
@@ -229,15 +262,15 @@ def _overlaps(place: tuple[int, int], spans: list[Span]) -> bool:
 
 def fit_span_tagger(docs: DataFrame) -> SpanTagger | None:
     """A tagger trained on ``SAMPLE_CONTEXTS`` contexts of digits and at-signs, the first by their hash; none if there are none."""
-    near = F.regexp_extract_all("text", F.lit(r"(?s)[^0-9@]{0,30}[0-9@].{0,60}"), F.lit(0))
-    contexts = docs.filter(F.col("text").rlike("[0-9@]")).select(F.explode(near).alias("context")).distinct()
+    near = F.regexp_extract_all("text", F.lit("(?s).{0,30}?" + MARK + ".{0,60}"), F.lit(0))
+    contexts = docs.filter(F.col("text").rlike(MARK)).select(F.explode(near).alias("context")).distinct()
     sample = [r.context for r in contexts.orderBy(F.xxhash64("context"), "context").limit(SAMPLE_CONTEXTS).collect()]
     if not sample:
         return None
     x, y = np.zeros((2 * len(sample), WINDOW), dtype=np.int64), np.zeros((2 * len(sample), WINDOW), dtype=np.int64)
     for i, text in enumerate(sample):
         spans = pattern_spans(text)
-        spans = in_order(spans + _card_like(text, spans))
+        spans = in_order(spans + _card_like(text, spans) + spelled_out_emails(text))
         for k, (form, places) in enumerate(((text, spans), _irregular(text, spans, i))):
             classes = character_classes(form)[:WINDOW]
             x[2 * i + k, :len(classes)] = classes
@@ -261,7 +294,7 @@ def _windows(text: str) -> list[int]:
 def _plausible(kind: str, own: str) -> bool:
     """Whether a labelled span has what its kind can't do without."""
     n = len(_digits(own))
-    return {"email": "@" in own and "." in own, "ip": own.count(".") == 3 and n >= 4, "card": 14 <= n <= 19, "phone": 10 <= n <= 15}[kind]
+    return {"email": bool(_AT.search(own) and _DOT.search(own)), "ip": own.count(".") == 3 and n >= 4, "card": 14 <= n <= 19, "phone": 10 <= n <= 15}[kind]
 
 
 def _reconciled(text: str, found: list[Span], sure: list[Span]) -> list[Span]:
@@ -282,7 +315,7 @@ def _reconciled(text: str, found: list[Span], sure: list[Span]) -> list[Span]:
 
 
 def find_spans(texts: list[str | None], tagger: SpanTagger | None) -> list[tuple[list[Span], list[Span]]]:
-    """For each text its pattern spans, and those that only the tagger finds."""
+    """For each text its pattern spans, and the further ones: spelled-out addresses and what only the tagger finds."""
     sure = [pattern_spans(t) if t and _MARK.search(t) else [] for t in texts]
     found: list[list[Span]] = [[] for _ in texts]
     windows = ((i, at) for i, t in enumerate(texts) if t and tagger for at in _windows(t))
@@ -309,7 +342,8 @@ def find_spans(texts: list[str | None], tagger: SpanTagger | None) -> list[tuple
             batch = []
     if batch:
         read()
-    return [(s, _reconciled(t or "", f, s)) for t, f, s in zip(texts, found, sure)]
+    spelled = [[e for e in spelled_out_emails(t or "") if not _overlaps(e[1:], s)] for t, s in zip(texts, sure)]
+    return [(s, e + _reconciled(t or "", f, s + e)) for t, f, s, e in zip(texts, found, sure, spelled)]
 
 
 def _spelled(spans: list[Span]) -> str:

@@ -211,6 +211,14 @@ def test_the_tagger_finds_irregular_forms_and_leaves_others(tagger):
     assert texts[0][slice(*found[0][1][0][1:])] == "4111 1111 1111 1112"
 
 
+@pytest.mark.parametrize("address", ["ann (at) host (dot) com", "bob.lee [at] mail.example.org", "eve(at)host(dot)example(dot)net", "ANN [AT] HOST [DOT] COM"])
+def test_spelled_out_addresses_are_found(tagger, address):
+    for before, after in (("", ""), ("loden ", " sogol miban"), (prose(60) + ": ", ", " + prose(60))):
+        ((sure, further),) = private_data.find_spans([before + address + after], tagger)
+        assert (sure, further) == ([], [("email", len(before), len(before) + len(address))])
+    assert private_data.find_spans([f"{prose(9)} (at) {prose(9)} (dot)"], None) == [([], [])]
+
+
 def test_gradients_match_finite_differences():
     tagger, rng = private_data.SpanTagger(), np.random.default_rng(1)
     x, y = rng.integers(0, 5, (2, 6)), rng.integers(0, 3, (2, 6))
