@@ -40,23 +40,32 @@ def sketch(text: Column, k: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     A text with none below it keeps its smallest hash alone, so no sketch is
     empty.  A null text counts as an empty one.
     """
-    limit = -(1 << 63) + (1 << 64) // scale
+    return _with(shingle_hashes(text, k), lambda h: _kept(h, scale))
 
-    def kept(h: Column) -> Column:
-        below = F.filter(h, lambda x: x < F.lit(limit))
-        return _with(below, lambda b: F.when(F.size(b) > 0, F.array_sort(F.array_distinct(b))).otherwise(F.array(F.array_min(h))))
 
-    return _with(shingle_hashes(text, k), kept)
+def _limit(scale: int) -> int:
+    return -(1 << 63) + (1 << 64) // scale
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the smaller text's shingles that the other one has, 0 to 1."""
-    return F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
+def _kept(hashes: Column, scale: int) -> Column:
+    below = F.filter(hashes, lambda x: x < F.lit(_limit(scale)))
+    return _with(below, lambda b: F.when(F.size(b) > 0, F.array_sort(F.array_distinct(b))).otherwise(F.array(F.array_min(hashes))))
 
 
-def merge(a: Column, b: Column) -> Column:
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """Estimated share of the smaller text's shingles that the other one has, 0 to 1.
+
+    Null if a sketch has no hash below the threshold, as the other text's sketch
+    can't tell whether it has that text's shingles; equal sketches give 1 all the same.
+    """
+    # A hash above the threshold stands alone in its sketch, so the first one tells.
+    known = F.greatest(a[0], b[0]) < F.lit(_limit(scale))
+    return F.when(a == b, 1.0).when(known, F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b)))
+
+
+def merge(a: Column, b: Column, scale: int = SCALE) -> Column:
     """The sketch of two texts taken together."""
-    return F.array_sort(F.array_union(a, b))
+    return _with(F.array_union(a, b), lambda h: _kept(h, scale))
 
 
 def fingerprint(hashes: Column) -> Column:

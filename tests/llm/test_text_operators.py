@@ -47,6 +47,19 @@ def test_fingerprints_of_odd_texts(spark):
     assert found[0] == found[1] and found[2] == found[3] != found[4] and all(found)
 
 
+def test_short_texts_without_a_kept_hash(spark):
+    short = [(f"{w} {v}", prose(400, i)) for i, (w, v) in enumerate(zip(WORDS, reversed(WORDS)))]
+    a, b, ab = (sketch(F.col(c)) for c in ("a", "b", "ab"))
+    rows = spark.createDataFrame([(s, t, f"{s} {t}") for s, t in short], "a string, b string, ab string").select(
+        a.alias("a"), b.alias("b"), merge(a, b).alias("merged"), containment(a, b).alias("apart"), containment(a, a).alias("same"),
+        merge(a, a).alias("twice")).collect()
+    limit = -(1 << 63) + (1 << 62)
+    assert {r.a[0] < limit for r in rows} == {True, False}
+    for r in rows:
+        assert r.merged == sorted({h for h in r.a + r.b if h < limit}) and r.twice == r.a and r.same == 1
+        assert r.apart == (0 if r.a[0] < limit else None)
+
+
 # licences
 
 def test_license_places_match_a_plain_search(spark):
