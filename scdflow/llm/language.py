@@ -93,11 +93,12 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
-    """A model of all languages in ``labelled(doc_id, text, lang)``, from the first ``SAMPLE_DOCS`` of each by a hash of their text."""
+    """A model of all languages in ``labelled(doc_id, text, lang)``, from the first ``SAMPLE_DOCS`` different texts of each by their hash."""
     usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'")
-    turn = Window.partitionBy("lang").orderBy("turn", "text")
-    sample = usable.select("lang", F.xxhash64("text").alias("turn"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    sample = sample.withColumn("n", F.row_number().over(turn)).filter(F.col("n") <= SAMPLE_DOCS).orderBy("lang", "n").collect()
+    texts = usable.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("turn", F.xxhash64("text"))
+    turns = texts.select("lang", "turn").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("turn")))
+    sample = texts.join(F.broadcast(turns.filter(F.col("n") <= SAMPLE_DOCS)), ["lang", "turn"])
+    sample = sample.groupBy("lang", "n").agg(F.min("text").alias("text")).orderBy("lang", "n").collect()
     return LanguageModel([r.text for r in sample], [r.lang for r in sample])
 
 

@@ -113,6 +113,14 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs.drop("score"), nothing_learned).collect()} == {"und"}
 
 
+def test_copies_of_a_text_take_one_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCS", 5)
+    monkeypatch.setattr(language, "LanguageModel", lambda texts, languages: list(zip(languages, texts)))
+    texts = [spoken("aa", 30, k) for k in range(5)]
+    docs = spark.createDataFrame([(k, t, "aa", "s", 0) for k, t in enumerate(texts * 6)], DOCS)
+    assert sorted(language.fit_language_model(docs)) == sorted(("aa", t) for t in texts)
+
+
 def test_codewords_differ_in_several_bits():
     for n in (2, 4, 30):
         codes = language.codewords(n)
