@@ -1,10 +1,10 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word shingles.
 
 1. Equal texts are collapsed by a hash, so copies cost one row each from here on.
-2. Every distinct text gets a MinHash signature arranged as a forest: ``TREES``
-   paths of up to ``MAX_DEPTH`` hashes.  Texts that share a path's prefix are
-   candidates.  The prefix is shortened from ``MAX_DEPTH`` until two texts at the
-   similarity threshold meet in some tree with probability ``TARGET_RECALL``.
+2. Every distinct text gets a MinHash signature of ``TREES`` bands, and texts that
+   share a band are candidates.  All bands have the same number of hashes: the
+   greatest, up to ``MAX_DEPTH``, at which two texts at the similarity threshold
+   still meet in some band with probability ``TARGET_RECALL``.
 3. Candidates that hang together are compared exactly, shingle set against
    shingle set, in pairs of blocks of bounded size; only link counts and a
    spanning forest of the links leave a task, never the pairs.
