@@ -48,13 +48,13 @@ def stamp_validity(df: DataFrame, day: dt.date | Column, spec: DimensionSpec = C
     """Stamp new versions as opened on ``day``: open end date and current."""
     day_col = day if isinstance(day, Column) else F.lit(as_date(day))
     return df.withColumns(
-        {"effective_date": day_col, "end_date": F.lit(spec.open_end), "is_current": F.lit(1)}
+        {spec.valid_from: day_col, spec.valid_to: F.lit(spec.open_end), spec.flag: F.lit(1)}
     )
 
 
-def filter_current(dim: DataFrame) -> DataFrame:
+def filter_current(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """The current versions of a dimension."""
-    return dim.where(F.col("is_current") == 1)
+    return dim.where(F.col(spec.flag) == 1)
 
 
 def with_batch_day(records: DataFrame, ts: str = "ts") -> DataFrame:
@@ -110,9 +110,9 @@ def _new_versions(batch: DataFrame, status: DataFrame, day: Column, spec: Dimens
         *spec.attributes[2:],
         spec.key,
         spec.sequence,
-        day.alias("effective_date"),
-        end.alias("end_date"),
-        F.when(accepted & F.col("closed_on").isNull(), 1).otherwise(0).alias("is_current"),
+        day.alias(spec.valid_from),
+        end.alias(spec.valid_to),
+        F.when(accepted & F.col("closed_on").isNull(), 1).otherwise(0).alias(spec.flag),
     ).select(*spec.columns)
 
 
@@ -124,8 +124,8 @@ def merge_batch(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: Dime
     only current rows are joined, one winner per key.
     """
     day_lit = F.lit(as_date(day))
-    current = filter_current(dim)
-    history = dim.where(F.col("is_current") != 1)
+    current = filter_current(dim, spec)
+    history = dim.where(F.col(spec.flag) != 1)
     winners = batch_winners(batch, spec=spec)
     cur_max = current.groupBy(spec.key).agg(F.max(spec.sequence).alias("cur_max"))
     status = winners.join(cur_max, spec.key, "left").select(
@@ -138,8 +138,8 @@ def merge_batch(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: Dime
     superseded = F.coalesce(F.col("w_seq") >= F.col(spec.sequence), F.lit(False))
     updated = closes.withColumns(
         {
-            "end_date": F.when(superseded, day_lit).otherwise(F.col("end_date")),
-            "is_current": F.when(superseded, 0).otherwise(F.col("is_current")),
+            spec.valid_to: F.when(superseded, day_lit).otherwise(F.col(spec.valid_to)),
+            spec.flag: F.when(superseded, 0).otherwise(F.col(spec.flag)),
         }
     ).select(*spec.columns)
     return history.select(*spec.columns).unionByName(updated).unionByName(new_rows)
@@ -164,7 +164,7 @@ def winner_timeline(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CU
     """
     by = ("batch_day",) if order == "batch_day" else (order, "batch_day")
     winners = batch_winners(records, by=by, spec=spec)
-    m0 = filter_current(dim).groupBy(spec.key).agg(F.max(spec.sequence).alias("m0"))
+    m0 = filter_current(dim, spec).groupBy(spec.key).agg(F.max(spec.sequence).alias("m0"))
     by_key = Window.partitionBy(spec.key).orderBy(order)
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
@@ -194,8 +194,8 @@ def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER, o
     )
     new_rows = _new_versions(batches, status, F.col("batch_day"), spec)
 
-    current = filter_current(dim)
-    history = dim.where(F.col("is_current") != 1)
+    current = filter_current(dim, spec)
+    history = dim.where(F.col(spec.flag) != 1)
     reach = timeline.select(spec.key, F.col("batch_day").alias("d"), "w_seq")
     cond = (current[spec.key] == reach[spec.key]) & (reach["w_seq"] >= current[spec.sequence])
     close_day = (
@@ -205,8 +205,8 @@ def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER, o
     )
     updated = close_day.withColumns(
         {
-            "end_date": F.coalesce(F.col("close_day"), F.col("end_date")),
-            "is_current": F.when(F.col("close_day").isNotNull(), 0).otherwise(F.col("is_current")),
+            spec.valid_to: F.coalesce(F.col("close_day"), F.col(spec.valid_to)),
+            spec.flag: F.when(F.col("close_day").isNotNull(), 0).otherwise(F.col(spec.flag)),
         }
     ).select(*spec.columns)
     return history.select(*spec.columns).unionByName(updated).unionByName(new_rows)
@@ -215,15 +215,15 @@ def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER, o
 def superseded_rows(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Stored current rows that the batch closes, with the record superseding each."""
     winners = batch_winners(batch, spec=spec)
-    current = filter_current(dim)
+    current = filter_current(dim, spec)
     joined = current.join(winners, spec.key, "inner").where(F.col("w_seq") >= F.col(spec.sequence))
     return joined.select(
         spec.surrogate,
         spec.key,
         F.col(spec.sequence).alias(f"stored_{spec.sequence}"),
-        "effective_date",
-        F.lit(as_date(day)).alias("end_date"),
-        F.lit(0).alias("is_current"),
+        spec.valid_from,
+        F.lit(as_date(day)).alias(spec.valid_to),
+        F.lit(0).alias(spec.flag),
         *[F.col(f"w_{c}").alias(c) for c in reversed(spec.tiebreak)],
         F.col("w_seq").alias(spec.sequence),
     )
@@ -234,7 +234,7 @@ def close_out(dim: DataFrame, closeouts: DataFrame, day: dt.date | str, spec: Di
     keys = closeouts.select(spec.surrogate).distinct()
     return (
         dim.join(keys, spec.surrogate, "left_semi")
-        .withColumns({"end_date": F.lit(as_date(day)), "is_current": F.lit(0)})
+        .withColumns({spec.valid_to: F.lit(as_date(day)), spec.flag: F.lit(0)})
         .select(*spec.columns)
     )
 
@@ -243,7 +243,7 @@ def change_feed(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: Dime
     """What merging one batch changes: new versions (``insert``) and stored rows it closes (``close``)."""
     day_lit = F.lit(as_date(day))
     winners = batch_winners(batch, spec=spec)
-    cur_max = filter_current(dim).groupBy(spec.key).agg(F.max(spec.sequence).alias("cur_max"))
+    cur_max = filter_current(dim, spec).groupBy(spec.key).agg(F.max(spec.sequence).alias("cur_max"))
     status = winners.join(cur_max, spec.key, "left").select(
         *[F.col(f"w_{c}").alias(c) for c in spec.tiebreak],
         (F.col("cur_max").isNull() | (F.col("w_seq") >= F.col("cur_max"))).alias("accepted"),

@@ -15,7 +15,7 @@ from scdflow.plans.log_jobs import UNREAD_MESSAGES_SQL, VALID_RECORDS_SQL, class
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import fresh_location, is_committed, list_folders
 from scdflow.sources.tables import create_dimension_if_absent, create_ledger_if_absent, read_table
-from scdflow.spec import CUSTOMER, DIM_SCHEMA, LEDGER_SCHEMA
+from scdflow.spec import CUSTOMER, DIM_SCHEMA, LEDGER_SCHEMA, PROSPECT
 
 
 def day_batch(records: DataFrame, day: dt.date | str) -> DataFrame:
@@ -97,6 +97,26 @@ def scd2_rebuild_from_log(spark: SparkSession, tables_dir: str, workspace: str |
     return replay_log_by_day(store, read_table(spark, tables_dir, "crm_topic"), workspace)
 
 
+def merge_prospects(store: DimensionStore, prospects: DataFrame) -> None:
+    """Merge the prospects captured on each UTC day, in day order; a day is merged once."""
+    spark, staged = store.spark, fresh_location(store.spark, "prospect_days")
+    position = [F.lit("prospects").alias("topic"), F.lit(0).alias("partition"), F.col("prospect_id").alias("msg_offset")]
+    records = prospects.select(*store.spec.attributes, store.spec.key, store.spec.sequence, *position)
+    scd2.with_batch_day(records, store.spec.sequence).write.partitionBy("batch_day").parquet(staged)
+    for day in staged_days(spark, staged):
+        store.merge(day.isoformat(), spark.read.schema(records.schema).parquet(f"{staged}/batch_day={day.isoformat()}"), day)
+
+
+def prospect_dimension(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """The prospects as a versioned dimension of their own, one daily batch at a time."""
+    workspace = workspace or fresh_location(spark, "prospect_dimension")
+    store = DimensionStore(spark, f"{workspace}/prospect_dim", PROSPECT)
+    store.initialize(None)
+    merge_prospects(store, read_table(spark, tables_dir, "prospects"))
+    return store.read().select(
+        "version_key", "prospect_id", "email", "nome", "sobrenome", "idade", "captured_at", "valid_from", "valid_to", "active")
+
+
 def scd2_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same final dimension as :func:`scd2_merge`, computed as one plan with no intermediate writes."""
     dim = read_table(spark, tables_dir, "client_dim")

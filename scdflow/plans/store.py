@@ -69,26 +69,26 @@ class DimensionStore:
         done = self.commits()
         number = done[-1]["number"] + 1 if done else 0
         buckets = done[0]["buckets"] if done else self._buckets
-        folder, order = self._folder(number), [c for c in self.spec.attributes if c in rows.columns]
+        flag, folder, order = self.spec.flag, self._folder(number), [c for c in self.spec.attributes if c in rows.columns]
         (
             rows.select(*self.spec.columns)
             .withColumn("bucket", self._bucket(buckets))
-            .repartition("bucket", "is_current")
-            .sortWithinPartitions("bucket", "is_current", *order, "effective_date")
+            .repartition("bucket", flag)
+            .sortWithinPartitions("bucket", flag, *order, self.spec.valid_from)
             .write.mode("overwrite")
-            .partitionBy("bucket", "is_current")
+            .partitionBy("bucket", flag)
             .parquet(folder)
         )
         parts: dict[int, list[str]] = {}
-        for name in list_below(self.spark, folder, "bucket=*/is_current=*"):
+        for name in list_below(self.spark, folder, f"bucket=*/{flag}=*"):
             bucket, current = name.split("/")
             parts.setdefault(int(bucket.split("=", 1)[1]), []).append(current)
         entry = {
             "number": number,
             "batch": batch_id,
             "buckets": buckets,
-            "current": sorted(b for b, found in parts.items() if "is_current=1" in found),
-            "closed": sorted(b for b, found in parts.items() if "is_current=0" in found),
+            "current": sorted(b for b, found in parts.items() if f"{flag}=1" in found),
+            "closed": sorted(b for b, found in parts.items() if f"{flag}=0" in found),
             "touched": sorted(parts),
             "positions": positions,
         }
@@ -105,14 +105,14 @@ class DimensionStore:
     def _read(self, folders: list[str], current: int) -> DataFrame:
         if not folders:
             return self._empty()
-        schema = T.StructType([f for f in self.spec.schema.fields if f.name != "is_current"])
+        schema = T.StructType([f for f in self.spec.schema.fields if f.name != self.spec.flag])
         rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows.withColumn("is_current", F.lit(current)).select(*self.spec.columns)
+        return rows.withColumn(self.spec.flag, F.lit(current)).select(*self.spec.columns)
 
     def current(self, buckets: list[int] | None = None) -> DataFrame:
         """The current rows, of some buckets only if given: each bucket as the last commit that touched it left it."""
         last = {b: c for c in self.commits() for b in c["touched"]}
-        return self._read([f"{self._folder(c['number'])}/bucket={b}/is_current=1" for b, c in sorted(last.items())
+        return self._read([f"{self._folder(c['number'])}/bucket={b}/{self.spec.flag}=1" for b, c in sorted(last.items())
                            if b in c["current"] and (buckets is None or b in buckets)], 1)
 
     def _touched(self, records: DataFrame) -> list[int]:
@@ -144,5 +144,5 @@ class DimensionStore:
 
     def read(self) -> DataFrame:
         """The whole dimension: closed rows of every commit and the current rows."""
-        closed = [f"{self._folder(c['number'])}/bucket={b}/is_current=0" for c in self.commits() for b in c["closed"]]
+        closed = [f"{self._folder(c['number'])}/bucket={b}/{self.spec.flag}=0" for c in self.commits() for b in c["closed"]]
         return self._read(closed, 0).unionByName(self.current())

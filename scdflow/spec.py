@@ -38,15 +38,20 @@ class DimensionSpec:
     surrogate: str = "surrogate_key"
     open_end: dt.date = OPEN_END
 
-    #: Types of the key and the attributes that aren't text.
+    #: Types of the key and the attributes that aren't text, and of a sequence that isn't a date.
     types: tuple[tuple[str, T.DataType], ...] = (("idade", T.IntegerType()),)
 
+    #: Columns that tell from when to when a version holds and whether it is the current one.
+    valid_from: str = "effective_date"
+    valid_to: str = "end_date"
+    flag: str = "is_current"
+
     @property
     def schema(self) -> T.StructType:
         """The dimension's stored schema."""
-        dates, own = (self.sequence, "effective_date", "end_date"), dict(self.types)
-        fixed = {c: T.DateType() for c in dates} | {"is_current": T.IntegerType()}
-        return T.StructType([T.StructField(c, fixed.get(c, own.get(c, T.StringType()))) for c in self.columns])
+        dates = (self.sequence, self.valid_from, self.valid_to)
+        known = {c: T.DateType() for c in dates} | {self.flag: T.IntegerType()} | dict(self.types)
+        return T.StructType([T.StructField(c, known.get(c, T.StringType())) for c in self.columns])
 
     @property
     def columns(self) -> list[str]:
@@ -56,14 +61,24 @@ class DimensionSpec:
             *self.attributes,
             self.key,
             self.sequence,
-            "effective_date",
-            "end_date",
-            "is_current",
+            self.valid_from,
+            self.valid_to,
+            self.flag,
         ]
 
 
 CUSTOMER = DimensionSpec()
 
+PROSPECT = DimensionSpec(
+    sequence="captured_at",
+    attributes=("prospect_id", "nome", "sobrenome", "idade"),
+    surrogate="version_key",
+    types=(("prospect_id", T.LongType()), ("idade", T.IntegerType()), ("captured_at", T.TimestampType())),
+    valid_from="valid_from",
+    valid_to="valid_to",
+    flag="active",
+)
+
 DIM_SCHEMA = CUSTOMER.schema
 
 LEDGER_SCHEMA = T.StructType(

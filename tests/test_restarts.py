@@ -10,12 +10,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import spark_rows
+from helpers import duck, duck_rows, spark_rows
 from scdflow.functions.records import classify_payloads
 from scdflow.operators import validation
 from scdflow.operators.dimension import integrity_check
 from scdflow.operators.sampling import resample_changes
-from scdflow.plans import ingest_jobs
+from scdflow.plans import ingest_jobs, merge_jobs
 from scdflow.plans.bronze_jobs import classified_elements
 from scdflow.plans.store import DimensionStore
 from scdflow.sources import bronze
@@ -99,6 +99,26 @@ def test_a_second_dimension_with_other_columns(spark, workspace):
     assert [(r.title, r.is_current) for r in store.read().orderBy("is_current").collect()] == [("lamp", 0), ("lamp, new", 1)]
 
 
+PROSPECT_VERSIONS_SQL = """
+WITH p AS (SELECT *, CAST(captured_at AS DATE) AS d,
+                  row_number() OVER (PARTITION BY email, CAST(captured_at AS DATE) ORDER BY captured_at DESC, prospect_id DESC) = 1 AS wins
+           FROM prospects),
+n AS (SELECT email, d, lead(d) OVER (PARTITION BY email ORDER BY d) AS later FROM (SELECT DISTINCT email, d FROM p))
+SELECT prospect_id, email, nome, sobrenome, idade, captured_at, d,
+       CASE WHEN wins THEN coalesce(later, DATE '2149-06-06') ELSE d END, CAST(wins AND later IS NULL AS INTEGER)
+FROM p JOIN n USING (email, d)
+"""
+
+
+def test_prospects_are_a_dimension_of_their_own(spark, data_root, workspace):
+    tables = f"{data_root}/odd"
+    found = merge_jobs.prospect_dimension(spark, tables, workspace)
+    assert spark_rows(found.drop("version_key")) == duck_rows(duck(tables), PROSPECT_VERSIONS_SQL)
+    assert found.select("version_key").distinct().count() == found.count()
+    before = spark_rows(found)
+    assert spark_rows(merge_jobs.prospect_dimension(spark, tables, workspace)) == before
+
+
 def test_a_run_that_stopped_before_its_ledger_rows_is_not_merged_again(spark, workspace, monkeypatch):
     log = log_of(spark, [(k % 2, k, f"{k % 7}@x.example", "2026-01-01", "2026-02-01") for k in range(40)])
     store, ledger, root = DimensionStore(spark, f"{workspace}/dim"), f"{workspace}/ledger", f"{workspace}/bronze"
