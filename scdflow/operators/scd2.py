@@ -18,13 +18,13 @@ Two evaluation strategies give the same dimension:
 
 * :func:`merge_batch` applies one batch to a stored dimension (used by the
   incremental and streaming jobs, one write per batch);
-* :func:`replay` applies any number of daily batches in one plan.  Because the
-  greatest sequence value among current rows only ever grows, a winner is
-  accepted exactly when it reaches the running maximum of the earlier winners
-  and the stored current rows, and a stored current row closes on the first
-  later batch whose winner reaches it.  Both are window and join steps keyed by
-  the business key, so a whole backfill costs a few shuffles instead of one job
-  chain per day.
+* :func:`replay` applies any number of daily batches in one plan, and
+  :func:`merge_changes` tells what each of them changes.  Because the greatest
+  sequence value among current rows only ever grows, a winner is accepted exactly
+  when it reaches the running maximum of the earlier winners and the stored current
+  rows, and a current row closes on the first later batch whose winner reaches it.
+  Both are window steps keyed by the business key, so a whole backfill costs a few
+  shuffles instead of one job chain per day.
 
 Neither strategy funnels a key's records into one task: winners come from a
 partial (map-side) aggregation and new rows are flagged by joining on the
@@ -151,31 +151,39 @@ def initial_load(batch: DataFrame, day: dt.date | str, spec: DimensionSpec = CUS
     return merge_batch(empty, batch, day, spec)
 
 
-def winner_timeline(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER,
-                    order: str = "batch_day") -> DataFrame:
-    """Per key and batch: the winner, the bar it had to reach and whether it became current.
+def version_timeline(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER,
+                     order: str = "batch_day") -> DataFrame:
+    """Each key's batch winners beside its stored current rows, and the day on which each is closed.
 
     Batches are ordered by ``order`` (the processing day itself for daily
     batches) and processed on ``batch_day``, which must not decrease along
-    ``order``.  ``bar`` is the greatest sequence value among rows current at the
-    batch's start: the running maximum of earlier winners and stored current
-    rows.  Accepted winners get ``closed_on``, the day of the next accepted
-    winner.
+    ``order``.  A winner has the greatest sequence value ``w_seq`` of its batch;
+    ``bar`` is the greatest one among rows current at the batch's start, and the
+    winner is ``accepted`` as current when it reaches it.  Stored rows have their
+    surrogate key in ``stored`` and no batch.  ``closed_on`` is the day of the
+    first later batch whose winner reaches the row, null while it stays current.
+    Stored rows of keys without a record are left out.
     """
     by = ("batch_day",) if order == "batch_day" else (order, "batch_day")
     winners = batch_winners(records, by=by, spec=spec)
-    m0 = filter_current(dim, spec).groupBy(spec.key).agg(F.max(spec.sequence).alias("m0"))
-    by_key = Window.partitionBy(spec.key).orderBy(order)
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    timeline = (
-        winners.join(m0, spec.key, "left")
-        .withColumn("bar", F.greatest(F.max("w_seq").over(earlier), F.col("m0")))
-        .withColumn("accepted", F.col("bar").isNull() | (F.col("w_seq") >= F.col("bar")))
-    )
-    accepted_next = Window.partitionBy(spec.key, "accepted").orderBy(order)
-    return timeline.withColumn(
-        "closed_on", F.when(F.col("accepted"), F.lead("batch_day").over(accepted_next))
-    )
+    stored = filter_current(dim, spec).join(winners.select(spec.key).distinct(), spec.key, "left_semi").select(
+        spec.key, F.col(spec.sequence).alias("w_seq"), F.col(spec.surrogate).alias("stored"))
+    rows = winners.withColumn("stored", F.lit(None).cast("string")).unionByName(stored, allowMissingColumns=True)
+    before = Window.partitionBy(spec.key).orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy(spec.key).orderBy(F.desc("w_seq"))  # with all rows of the same sequence value
+    first_to_reach = F.min(F.when(F.col("stored").isNull(), F.struct(F.col(order).alias("o"), "batch_day"))).over(newest_first)
+    rows = rows.withColumns({"bar": F.max("w_seq").over(before), "_first": first_to_reach})
+    accepted = F.col("stored").isNull() & (F.col("bar").isNull() | (F.col("w_seq") >= F.col("bar")))
+    rows = rows.withColumn("accepted", accepted)
+    next_accepted = F.lead("batch_day").over(Window.partitionBy(spec.key, "accepted").orderBy(order))
+    closed_on = F.when(F.col("stored").isNotNull(), F.col("_first.batch_day")).when(F.col("accepted"), next_accepted)
+    return rows.withColumn("closed_on", closed_on).drop("_first")
+
+
+def _accepted(timeline: DataFrame, closed_on: Column, spec: DimensionSpec) -> DataFrame:
+    """Message positions of the accepted winners, as :func:`_new_versions` takes them."""
+    position = [F.col(f"w_{c}").alias(c) for c in spec.tiebreak]
+    return timeline.where("accepted").select(*position, "accepted", closed_on.alias("closed_on"))
 
 
 def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER, order: str | None = None) -> DataFrame:
@@ -188,28 +196,36 @@ def replay(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER, o
     :func:`merge_batch` over the batches, computed in one plan.
     """
     batches = with_batch_day(records) if order is None else records
-    timeline = winner_timeline(dim, batches, spec, order or "batch_day")
-    status = timeline.select(
-        *[F.col(f"w_{c}").alias(c) for c in spec.tiebreak], "accepted", "closed_on"
-    )
-    new_rows = _new_versions(batches, status, F.col("batch_day"), spec)
+    timeline = version_timeline(dim, batches, spec, order or "batch_day")
+    new_rows = _new_versions(batches, _accepted(timeline, F.col("closed_on"), spec), F.col("batch_day"), spec)
+    closes = timeline.where("stored is not null and closed_on is not null").select(
+        F.col("stored").alias(spec.surrogate), F.col("closed_on").alias(spec.valid_to))
+    return with_close_outs(dim, closes, spec).unionByName(new_rows)
 
-    current = filter_current(dim, spec)
-    history = dim.where(F.col(spec.flag) != 1)
-    reach = timeline.select(spec.key, F.col("batch_day").alias("d"), "w_seq")
-    cond = (current[spec.key] == reach[spec.key]) & (reach["w_seq"] >= current[spec.sequence])
-    close_day = (
-        current.join(reach, cond, "left")
-        .groupBy(*[current[c] for c in spec.columns])
-        .agg(F.min("d").alias("close_day"))
-    )
-    updated = close_day.withColumns(
-        {
-            spec.valid_to: F.coalesce(F.col("close_day"), F.col(spec.valid_to)),
-            spec.flag: F.when(F.col("close_day").isNotNull(), 0).otherwise(F.col(spec.flag)),
-        }
-    ).select(*spec.columns)
-    return history.select(*spec.columns).unionByName(updated).unionByName(new_rows)
+
+def with_close_outs(dim: DataFrame, closes: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """``dim`` with the current rows named in ``closes`` (surrogate key, end date) closed; a row named twice keeps the first day."""
+    days = closes.groupBy(F.col(spec.surrogate).alias("_key")).agg(F.min(spec.valid_to).alias("_day"))
+    current = filter_current(dim, spec).join(days, F.col(spec.surrogate) == F.col("_key"), "left").withColumns({
+        spec.valid_to: F.coalesce("_day", spec.valid_to), spec.flag: F.when(F.col("_day").isNull(), F.col(spec.flag)).otherwise(0)})
+    return dim.where(F.col(spec.flag) != 1).select(*spec.columns).unionByName(current.select(*spec.columns))
+
+
+def merge_changes(dim: DataFrame, batches: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """What merging each daily batch changes: one row for each version it adds and for each row it closes.
+
+    ``batches`` are valid records with their ``batch_day``.  ``change`` is ``open``
+    or ``history`` for a new version, as it is when its own batch ends, and ``close``
+    for a row that was current before: stored ones, or ones that an earlier of the
+    batches opened.  Close-outs hold the surrogate key and the end date alone.
+    """
+    timeline = version_timeline(dim, batches, spec)
+    added = _new_versions(batches, _accepted(timeline, F.lit(None).cast("date"), spec), F.col("batch_day"), spec)
+    added = added.withColumns({"batch_day": F.col(spec.valid_from), "change": F.when(F.col(spec.flag) == 1, "open").otherwise("history")})
+    closed = timeline.where("closed_on is not null").select(
+        F.coalesce("stored", message_key("w_topic", "w_partition", "w_msg_offset")).alias(spec.surrogate),
+        F.col("closed_on").alias(spec.valid_to), F.col("closed_on").alias("batch_day"), F.lit("close").alias("change"))
+    return added.unionByName(closed, allowMissingColumns=True)
 
 
 def superseded_rows(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: DimensionSpec = CUSTOMER) -> DataFrame:
@@ -257,8 +273,8 @@ def change_feed(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: Dime
 
 def late_arrivals(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Batch winners kept only as closed history because a current row was dated later."""
-    timeline = winner_timeline(dim, with_batch_day(records), spec)
-    late = timeline.where(~F.col("accepted"))
+    timeline = version_timeline(dim, with_batch_day(records), spec)
+    late = timeline.where("stored is null and not accepted")
     return late.select(
         F.col("w_topic").alias("topic"),
         F.col("w_partition").alias("partition"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date, utc_date
+from scdflow.functions.keys import message_key
 from scdflow.operators import scd2, validation
 from scdflow.operators.dimension import dedupe_reruns
 from scdflow.plans.bronze_jobs import BRONZE_OBJECT_PATHS_SQL, CLASSIFIED_ELEMENTS_SQL, archive_records, skipped_objects
@@ -17,6 +18,9 @@ from scdflow.sources.storage import fresh_location, is_committed, list_folders
 from scdflow.sources.tables import create_dimension_if_absent, create_ledger_if_absent, read_table
 from scdflow.spec import CUSTOMER, DIM_SCHEMA, LEDGER_SCHEMA, PROSPECT
 
+#: Days whose changes one plan computes when a log is replayed.
+DAYS_PER_PLAN = 31
+
 
 def day_batch(records: DataFrame, day: dt.date | str) -> DataFrame:
     """The records of processing day ``day``: those whose timestamp has that UTC date."""
@@ -52,7 +56,7 @@ def stage_daily_batches(log: DataFrame, root: str, mode: str = "set_aside") -> s
         staged = scd2.with_batch_day(classified).select(
             *validation.RECORD_COLUMNS, keep_bytes.alias("value"), "reason", "batch_day"
         )
-        staged.write.mode("overwrite").partitionBy("batch_day").parquet(path)
+        staged.hint("rebalance", "batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(path)
     if mode == "set_aside" and not is_committed(spark, f"{root}/quarantine"):
         validation.quarantine_rows(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{root}/quarantine")
     return path
@@ -66,18 +70,32 @@ def staged_days(spark: SparkSession, path: str) -> list[dt.date]:
 def replay_log_by_day(store: DimensionStore, log: DataFrame, workspace: str, mode: str = "set_aside") -> DataFrame:
     """Merge every daily batch of ``log`` into ``store`` in day order, one commit for each day.
 
-    Each commit reads only the current rows it may change and writes once, so the
-    lineage never grows and a restart continues after the last merged day.  A day is
-    merged once: replay a log when its last day is over.
+    The changes of up to ``DAYS_PER_PLAN`` days come from one plan, which reads only
+    rows that are current; a restart continues after the last committed day.
+    Messages that a log has gained on days merged before form one further batch,
+    processed on the last merged day.
     """
-    spark = store.spark
     path = stage_daily_batches(log, workspace, mode)
-    days = staged_days(spark, path)
-    schema = spark.read.parquet(f"{path}/batch_day={days[0].isoformat()}").schema if days else None
-    for day in days:
-        if not store.has(day.isoformat()):
-            staged = spark.read.schema(schema).parquet(f"{path}/batch_day={day.isoformat()}")
-            store.merge(day.isoformat(), staged.where(F.col("reason").isNull()).select(*validation.RECORD_COLUMNS), day)
+    days = [day.isoformat() for day in staged_days(store.spark, path)]
+    if not days:
+        return store.read()
+    source = path.rsplit("/", 2)[1]
+    schema = store.spark.read.parquet(f"{path}/batch_day={days[0]}").schema.add("batch_day", "date")
+    staged = store.spark.read.schema(schema).parquet(path).where("reason is null").select(*validation.RECORD_COLUMNS, "batch_day")
+
+    merged = {c["batch"]: c["source"] for c in store.commits()}
+    grown = [day for day in days if merged.get(day, source) != source]
+    if grown:
+        gained = staged.where(F.col("batch_day").isin([as_date(day) for day in grown])).drop("batch_day")
+        known = store.read().select(CUSTOMER.surrogate)
+        gained = gained.join(known, message_key() == F.col(CUSTOMER.surrogate), "left_anti")
+        if not gained.isEmpty():
+            store.merge(f"gained-{source}", gained, max(day for day in days if day in merged), source=source)
+    waiting = [day for day in days if day not in merged]
+    for at in range(0, len(waiting), DAYS_PER_PLAN):
+        span = waiting[at:at + DAYS_PER_PLAN]
+        batches = staged.where(F.col("batch_day").isin([as_date(day) for day in span]))
+        store.merge_days(batches, {day: day for day in span}, source=source)
     return store.read()
 
 
@@ -99,12 +117,11 @@ def scd2_rebuild_from_log(spark: SparkSession, tables_dir: str, workspace: str |
 
 def merge_prospects(store: DimensionStore, prospects: DataFrame) -> None:
     """Merge the prospects captured on each UTC day, in day order; a day is merged once."""
-    spark, staged = store.spark, fresh_location(store.spark, "prospect_days")
     position = [F.lit("prospects").alias("topic"), F.lit(0).alias("partition"), F.col("prospect_id").alias("msg_offset")]
     records = prospects.select(*store.spec.attributes, store.spec.key, store.spec.sequence, *position)
-    scd2.with_batch_day(records, store.spec.sequence).write.partitionBy("batch_day").parquet(staged)
-    for day in staged_days(spark, staged):
-        store.merge(day.isoformat(), spark.read.schema(records.schema).parquet(f"{staged}/batch_day={day.isoformat()}"), day)
+    batches = scd2.with_batch_day(records, store.spec.sequence)
+    days = [row[0].isoformat() for row in batches.select("batch_day").distinct().collect()]  # as many as days
+    store.merge_days(batches, {day: day for day in days})
 
 
 def prospect_dimension(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -174,31 +191,19 @@ def dim_change_feed(spark: SparkSession, tables_dir: str, day: str = "2026-02-01
     return scd2.change_feed(dim, _one_day(spark, tables_dir, day), day)
 
 
-def apply_close_outs(dim: DataFrame, closeouts: DataFrame, day: dt.date | str, target: str) -> None:
-    """Write ``dim`` with the rows named in ``closeouts`` closed on ``day`` to a new location."""
-    keys = closeouts.select(F.col("surrogate_key").alias("_k"), F.lit(True).alias("_hit")).distinct()
-    updated = dim.join(keys, dim["surrogate_key"] == keys["_k"], "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    updated.select(
-        *[
-            F.when(hit, F.lit(as_date(day))).otherwise(F.col(c)).alias(c) if c == "end_date"
-            else F.when(hit, F.lit(0)).otherwise(F.col(c)).alias(c) if c == "is_current"
-            else F.col(c)
-            for c in CUSTOMER.columns
-        ]
-    ).write.mode("overwrite").partitionBy("is_current").parquet(target)
-
-
 def dim_close_out(spark: SparkSession, tables_dir: str, day: str = "2026-02-01",
                   workspace: str | None = None) -> DataFrame:
-    """Close the rows one day's batch supersedes, writing the dimension anew; returns the changed rows."""
+    """Close the rows one day's batch supersedes in a copy of the stored dimension; returns the changed rows.
+
+    Only surrogate keys and end dates are written; no row is written again to close it.
+    """
     workspace = workspace or fresh_location(spark, "dim_close_out")
     dim = read_table(spark, tables_dir, "client_dim")
+    store = DimensionStore(spark, f"{workspace}/dim")
+    store.initialize(dim)
     closeouts = scd2.superseded_rows(dim, _one_day(spark, tables_dir, day), day)
-    target = f"{workspace}/dim"
-    apply_close_outs(dim, closeouts, day, target)
-    written = spark.read.parquet(target).select(*CUSTOMER.columns)
-    return written.join(closeouts.select("surrogate_key").distinct(), "surrogate_key", "left_semi")
+    store.close_out(f"close-{as_date(day)}", closeouts)
+    return store.read().join(closeouts.select("surrogate_key").distinct(), "surrogate_key", "left_semi")
 
 
 def dim_append(spark: SparkSession, tables_dir: str, day: str = "2026-02-01",

@@ -1,148 +1,174 @@
 """A type-2 dimension kept on Parquet as one commit per merged batch.
 
-Parquet files cannot be updated in place, and overwriting a folder that the same
-plan reads fails.  The store therefore only ever adds folders:
-
-``<root>/commit=<n>/bucket=<b>/is_current=0/``
-    rows that commit ``n`` closed: new versions inserted already closed and
-    stored current rows it superseded;
-``<root>/commit=<n>/bucket=<b>/is_current=1/``
-    every current row of bucket ``b`` after it.
-
-Business keys are hashed into ``BUCKETS`` buckets.  A merge reads and rewrites the
-current rows of the buckets that its batch touches; the current rows of any other
-bucket stay where the last commit that touched it wrote them.
-
-Commits are numbered in the order in which they were made, whatever their batches
-are called.  ``<root>/commit=<n>/_commit`` is written last and names the batch, the
-buckets it wrote and the log positions it reached.  A batch that has been committed
-changes nothing when merged again, and a half-written commit is overwritten.
+A commit writes only what its batch changes, into a folder of its own:
+
+``change=open``     new versions that are current when the batch ends;
+``change=history``  new versions that arrive already closed;
+``change=close``    surrogate keys and end dates of rows that were current before.
+
+Readers apply close-outs to open rows by surrogate key.  Once the changes outweigh
+the open rows they apply to, a commit without a batch folds them: it writes the rows
+that are still current and, a last time, those closed since the fold before.
+
+``<root>/_commits/<n>`` is written last.  It names the batch, its folder and the log
+positions it reached, and it is created only while its number is free: of two
+writers one gets the number, and the other merges again on top of what the first
+has changed.  A batch that has been committed changes nothing when merged again, and
+a folder that no commit names is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from scdflow.operators.scd2 import merge_batch, replay
-from scdflow.sources.storage import list_below, list_folders, read_text, write_text
+from scdflow.functions.dates import as_date
+from scdflow.operators.scd2 import filter_current, merge_changes, with_close_outs
+from scdflow.sources.storage import folder_bytes, list_below, read_text, write_text
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 BASE_BATCH = "base"
-#: Buckets of business keys.  A store keeps the number it was created with.
-BUCKETS = 32
+#: Fewest and most commits between two folds.
+FOLD_AFTER = 16
+FOLD_AT_LATEST = 1000
 
 
 class DimensionStore:
     """The commits of one dimension under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec = CUSTOMER, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec = CUSTOMER):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
-        self._buckets = buckets
-        self._known: dict[int, dict] = {}
-
-    def _folder(self, number: int) -> str:
-        return f"{self.root}/commit={number:010d}"
+        self._known: dict[str, dict] = {}
 
     def commits(self) -> list[dict]:
-        """All finished commits in the order they were made: ``number``, ``batch``, ``buckets``, ``current``, ``closed``, ``positions``."""
-        numbers = sorted(int(name.split("=", 1)[1]) for name in list_folders(self.spark, self.root) if name.startswith("commit="))
-        for number in numbers:
-            if number not in self._known and (text := read_text(self.spark, f"{self._folder(number)}/_commit")):
-                self._known[number] = json.loads(text)
-        return [self._known[n] for n in numbers if n in self._known]
+        """All commits in the order they were made: ``number``, ``batch``, ``source``, ``positions``, ``folder``, ``changes``, ``bytes``."""
+        names = [name for name in list_below(self.spark, f"{self.root}/_commits", "*") if name.isdigit()]
+        for name in names:
+            if name not in self._known:
+                self._known[name] = json.loads(read_text(self.spark, f"{self.root}/_commits/{name}"))
+        return [self._known[name] for name in names]
 
     def has(self, batch_id: str) -> bool:
         """Whether a batch has been committed."""
         return any(c["batch"] == batch_id for c in self.commits())
 
-    def _bucket(self, buckets: int):
-        return F.pmod(F.xxhash64(self.spec.key), F.lit(buckets)).cast("int")
-
-    def _commit(self, batch_id: str, rows: DataFrame, positions: list[dict]) -> None:
-        done = self.commits()
-        number = done[-1]["number"] + 1 if done else 0
-        buckets = done[0]["buckets"] if done else self._buckets
-        flag, folder, order = self.spec.flag, self._folder(number), [c for c in self.spec.attributes if c in rows.columns]
-        (
-            rows.select(*self.spec.columns)
-            .withColumn("bucket", self._bucket(buckets))
-            .repartition("bucket", flag)
-            .sortWithinPartitions("bucket", flag, *order, self.spec.valid_from)
-            .write.mode("overwrite")
-            .partitionBy("bucket", flag)
-            .parquet(folder)
-        )
-        parts: dict[int, list[str]] = {}
-        for name in list_below(self.spark, folder, f"bucket=*/{flag}=*"):
-            bucket, current = name.split("/")
-            parts.setdefault(int(bucket.split("=", 1)[1]), []).append(current)
-        entry = {
-            "number": number,
-            "batch": batch_id,
-            "buckets": buckets,
-            "current": sorted(b for b, found in parts.items() if f"{flag}=1" in found),
-            "closed": sorted(b for b, found in parts.items() if f"{flag}=0" in found),
-            "touched": sorted(parts),
-            "positions": positions,
-        }
-        write_text(self.spark, f"{folder}/_commit", json.dumps(entry))
+    def _write(self, changes: DataFrame) -> dict[str, dict]:
+        """Write changes by ``batch_day`` and kind; returns the commit fields of each day's folder."""
+        attempt = f"{self.root}/changes-{uuid.uuid4().hex[:12]}"
+        order = [c for c in self.spec.attributes if c in changes.columns]
+        changes = changes.hint("rebalance", "batch_day", "change").sortWithinPartitions("batch_day", "change", *order)
+        changes.write.partitionBy("batch_day", "change").parquet(attempt)
+        days: dict[str, dict] = {}
+        for name in list_below(self.spark, attempt, "batch_day=*/change=*"):
+            day, change = (part.split("=", 1)[1] for part in name.split("/"))
+            entry = days.setdefault(day, {"folder": f"{attempt}/batch_day={day}", "changes": [], "bytes": 0})
+            entry["changes"].append(change)
+            entry["bytes"] += folder_bytes(self.spark, f"{attempt}/{name}") if change != "history" else 0
+        return days
+
+    def _commit(self, number: int, batch_id: str | None, written: dict | None, positions: list[dict] = [], source: str | None = None) -> bool:
+        """Create commit ``number``; False when another writer has taken it."""
+        entry = {"number": number, "batch": batch_id, "source": source, "positions": positions}
+        entry |= written or {"folder": None, "changes": [], "bytes": 0}
+        return write_text(self.spark, f"{self.root}/_commits/{number:010d}", json.dumps(entry))
 
     def initialize(self, stored: DataFrame | None = None) -> None:
         """Seed the store with a stored dimension (or nothing); a no-op once seeded."""
-        if not self.commits():
-            self._commit(BASE_BATCH, self._empty() if stored is None else stored, [])
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.spec.schema)
-
-    def _read(self, folders: list[str], current: int) -> DataFrame:
+        if self.commits():
+            return
+        written = {}
+        if stored is not None:
+            kind = F.when(F.col(self.spec.flag) == 1, "open").otherwise("history")
+            written = self._write(stored.select(*self.spec.columns, F.lit(BASE_BATCH).alias("batch_day"), kind.alias("change")))
+        self._commit(0, BASE_BATCH, written.get(BASE_BATCH))
+
+    def _read(self, commits: list[dict], change: str) -> DataFrame:
+        folders = [f"{c['folder']}/change={change}" for c in commits if change in c["changes"]]
         if not folders:
-            return self._empty()
-        schema = T.StructType([f for f in self.spec.schema.fields if f.name != self.spec.flag])
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows.withColumn(self.spec.flag, F.lit(current)).select(*self.spec.columns)
-
-    def current(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows, of some buckets only if given: each bucket as the last commit that touched it left it."""
-        last = {b: c for c in self.commits() for b in c["touched"]}
-        return self._read([f"{self._folder(c['number'])}/bucket={b}/{self.spec.flag}=1" for b, c in sorted(last.items())
-                           if b in c["current"] and (buckets is None or b in buckets)], 1)
-
-    def _touched(self, records: DataFrame) -> list[int]:
-        done = self.commits()
-        bucket = self._bucket(done[0]["buckets"] if done else self._buckets)
-        return [r["b"] for r in records.select(bucket.alias("b")).distinct().collect()]
-
-    def merge(self, batch_id: str, records: DataFrame, day: dt.date | str, positions: list[dict] | None = None) -> bool:
-        """Merge one batch of valid records processed on ``day``; False when already committed.
-
-        ``positions`` are the log positions the batch reached; they are kept with the commit.
+            return self.spark.createDataFrame([], self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).parquet(*folders)
+
+    def _since_fold(self, commits: list[dict]) -> list[dict]:
+        """The last fold, or the first commit, and all after it."""
+        last = max((at for at, c in enumerate(commits) if c["batch"] is None), default=0)
+        return commits[last:]
+
+    def _opened(self, commits: list[dict]) -> DataFrame:
+        """Rows opened since the last fold, as they are now: current, or closed by a later commit."""
+        latest = self._since_fold(commits)
+        opened = self._read(latest, "open")
+        closes = [c for c in latest if "close" in c["changes"]]
+        return with_close_outs(opened, self._read(closes, "close"), self.spec) if closes else opened
+
+    def current(self) -> DataFrame:
+        """The current rows."""
+        return filter_current(self._opened(self.commits()), self.spec)
+
+    def merge_days(self, records: DataFrame, batch_ids: dict[str, str], positions: list[dict] | None = None,
+                   source: str | None = None) -> bool:
+        """Merge daily batches, one commit each, from one plan; False when all were committed before.
+
+        ``records`` are valid records with their ``batch_day``; ``batch_ids`` names
+        the batch of each day (``yyyy-MM-dd``).  ``positions`` are the log positions
+        reached and ``source`` what the batches were read from; they are kept with
+        the commits.
         """
-        if self.has(batch_id):
-            return False
-        merged = merge_batch(self.current(self._touched(records)), records, day, self.spec)
-        self._commit(batch_id, merged, positions or [])
-        return True
-
-    def merge_replay(self, batch_id: str, records: DataFrame) -> bool:
-        """Merge batches that carry their own order (``batch_order``, ``batch_day``) in one plan and one commit."""
-        if self.has(batch_id):
-            return False
-        self._commit(batch_id, replay(self.current(self._touched(records)), records, self.spec), [])
-        return True
+        merged = False
+        while True:
+            commits = self.commits()
+            done = {c["batch"] for c in commits}
+            days = [day for day in sorted(batch_ids) if batch_ids[day] not in done]
+            if not days:
+                return merged
+            if len(days) < len(batch_ids):
+                records = records.where(F.col("batch_day").isin([as_date(day) for day in days]))
+            written = self._write(merge_changes(self._opened(commits), records, self.spec))
+            first = commits[-1]["number"] + 1 if commits else 0
+            for at, day in enumerate(days):
+                if not self._commit(first + at, batch_ids[day], written.get(day), positions or [], source):
+                    break
+                merged = True
+            self._fold_if_due()
+
+    def merge(self, batch_id: str, records: DataFrame, day: dt.date | str, positions: list[dict] | None = None,
+              source: str | None = None) -> bool:
+        """Merge one batch of valid records processed on ``day``; False when already committed."""
+        day = as_date(day)
+        return self.merge_days(records.withColumn("batch_day", F.lit(day)), {day.isoformat(): batch_id}, positions, source)
+
+    def close_out(self, batch_id: str, closes: DataFrame) -> bool:
+        """Close current rows by surrogate key on their end date, without touching any other row; False when already committed."""
+        while not self.has(batch_id):
+            commits = self.commits()
+            changes = closes.groupBy(self.spec.surrogate).agg(F.min(self.spec.valid_to).alias(self.spec.valid_to))
+            written = self._write(changes.withColumns({"batch_day": F.lit("closed"), "change": F.lit("close")}))
+            if self._commit(commits[-1]["number"] + 1 if commits else 0, batch_id, written.get("closed")):
+                return True
+        return False
+
+    def _fold_if_due(self) -> None:
+        base, *changes = self._since_fold(self.commits()) or [None]
+        if len(changes) >= FOLD_AFTER and sum(c["bytes"] for c in changes) >= base["bytes"] or len(changes) >= FOLD_AT_LATEST:
+            self.fold()
+
+    def fold(self) -> None:
+        """Apply all close-outs to the open rows for good; left to the next merge if another writer commits meanwhile."""
+        commits = self.commits()
+        kind = F.when(F.col(self.spec.flag) == 1, "open").otherwise("history")
+        written = self._write(self._opened(commits).withColumns({"batch_day": F.lit("folded"), "change": kind}))
+        self._commit(commits[-1]["number"] + 1, None, written.get("folded"))
 
     def positions(self) -> list[dict]:
         """The log positions that committed batches reached, as ledger rows."""
         return [p for c in self.commits() for p in c["positions"]]
 
     def read(self) -> DataFrame:
-        """The whole dimension: closed rows of every commit and the current rows."""
-        closed = [f"{self._folder(c['number'])}/bucket={b}/{self.spec.flag}=0" for c in self.commits() for b in c["closed"]]
-        return self._read(closed, 0).unionByName(self.current())
+        """The whole dimension: versions that arrived closed or were folded, and those opened since the last fold."""
+        commits = self.commits()
+        return self._read(commits, "history").unionByName(self._opened(commits))

@@ -58,14 +58,24 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file in one step: readers see all of it or nothing."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small UTF-8 file unless there is one; False if there is.
+
+    The file appears whole, by a renaming.  Shared file systems such as HDFS refuse
+    to rename onto an existing file, so only one of several writers of a path
+    succeeds.  A local disk would replace it, hence the look beforehand.
+    """
     fs, hpath = _fs(spark, path)
     draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.draft-{uuid.uuid4().hex[:12]}")
     stream = fs.create(draft, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    fs.rename(draft, hpath)
+    if not fs.exists(hpath) and fs.rename(draft, hpath):
+        return True
+    fs.delete(draft, False)
+    if not fs.exists(hpath):
+        raise OSError(f"could not write {path}")
+    return False
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
@@ -96,3 +106,9 @@ def list_below(spark: SparkSession, path: str, pattern: str) -> list[str]:
     fs, hpath = _fs(spark, f"{path}/{pattern}")
     depth = pattern.count("/") + 1
     return sorted("/".join(st.getPath().toString().rsplit("/", depth)[1:]) for st in fs.globStatus(hpath) or [])
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())

@@ -54,8 +54,7 @@ def start_positions(spark: SparkSession, ledger_path: str, checkpoint: str) -> d
         found: dict[str, dict[str, int]] = {}
         for row in high_water(spark.read.parquet(ledger_path)).collect():
             found.setdefault(row["topic"], {})[str(row["partition"])] = int(row["last_offset"])
-        write_text(spark, path, json.dumps(found))
-        return found
+        saved = json.dumps(found) if write_text(spark, path, json.dumps(found)) else read_text(spark, path)
     return json.loads(saved)
 
 
@@ -110,7 +109,7 @@ def batch_time(spark: SparkSession, checkpoint: str, batch_id: int) -> dt.dateti
     saved = read_text(spark, path)
     if saved is None:
         saved = dt.datetime.now(dt.timezone.utc).replace(microsecond=0).isoformat()
-        write_text(spark, path, saved)
+        saved = saved if write_text(spark, path, saved) else read_text(spark, path)
     return dt.datetime.fromisoformat(saved)
 
 

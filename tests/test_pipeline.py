@@ -161,6 +161,7 @@ def test_daily_commits_equal_one_plan_and_resume_after_the_last_day(spark, table
     got = spark_rows(merge_jobs.replay_log_by_day(store, log, workspace))
     assert got == spark_rows(merge_jobs.scd2_replay(spark, tables))
     commits = store.commits()
-    assert len(commits) == 1 + log.select(utc_date("timestamp")).distinct().count()
+    batches = [c for c in commits if c["batch"]]  # the others fold what these have changed
+    assert len(batches) == 1 + log.select(utc_date("timestamp")).distinct().count()
     assert spark_rows(merge_jobs.replay_log_by_day(DimensionStore(spark, store.root), log, workspace)) == got
     assert DimensionStore(spark, store.root).commits() == commits

@@ -81,14 +81,6 @@ def test_merging_in_any_order_loses_nothing_and_repeating_changes_nothing(spark,
     assert not store.merge("2026-02-01", first, "2026-02-01") and spark_rows(DimensionStore(spark, store.root).read()) == before
 
 
-def test_a_merge_leaves_other_buckets_alone(spark, workspace):
-    store = DimensionStore(spark, f"{workspace}/dim")
-    store.initialize(None)
-    store.merge("one", records(spark, [(0, k, f"{k}@x.example", "2026-01-01", "2026-02-01") for k in range(200)]), "2026-02-01")
-    store.merge("two", records(spark, [(0, 900, "5@x.example", "2026-01-02", "2026-02-02")]), "2026-02-02")
-    assert len(store.commits()[-1]["touched"]) == 1 and store.current().count() == 200 and store.read().count() == 201
-
-
 def test_a_second_dimension_with_other_columns(spark, workspace):
     spec = DimensionSpec(key="sku", sequence="listed_on", attributes=("title",), types=())
     rows = [("lamp", "A1", dt.date(2026, 1, 1), 1, 0, "t"), ("lamp, new", "A1", dt.date(2026, 1, 2), 2, 0, "t")]
