@@ -15,7 +15,7 @@ from scdflow.plans.bronze_jobs import BRONZE_OBJECT_PATHS_SQL, CLASSIFIED_ELEMEN
 from scdflow.plans.log_jobs import UNREAD_MESSAGES_SQL, VALID_RECORDS_SQL, classification_sql
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import fresh_location, is_committed, list_folders
-from scdflow.sources.tables import create_dimension_if_absent, create_ledger_if_absent, read_table
+from scdflow.sources.tables import by_folder, create_dimension_if_absent, create_ledger_if_absent, read_table
 from scdflow.spec import CUSTOMER, DIM_SCHEMA, LEDGER_SCHEMA, PROSPECT
 
 #: Days whose changes one plan computes when a log is replayed.
@@ -27,11 +27,12 @@ def day_batch(records: DataFrame, day: dt.date | str) -> DataFrame:
     return records.where(utc_date("ts") == F.lit(as_date(day)))
 
 
-def log_extent(log: DataFrame) -> str:
-    """A checksum of how far each topic partition of ``log`` reaches; it changes when messages are added."""
-    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("end"), F.count(F.lit(1)).alias("n"))
-    total = ends.agg(F.bit_xor(F.xxhash64("topic", "partition", "end", "n"))).first()[0] or 0
-    return f"{total & (1 << 64) - 1:016x}"
+def log_extent(log: DataFrame) -> tuple[str, int]:
+    """A checksum of how far each topic partition of ``log`` reaches, which changes when messages are added, and the days it spans."""
+    ends = log.groupBy("topic", "partition").agg(
+        F.max("offset").alias("end"), F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    total, days = ends.agg(F.bit_xor(F.xxhash64("topic", "partition", "end", "n")), F.datediff(F.max("last"), F.min("first"))).first()
+    return f"{(total or 0) & (1 << 64) - 1:016x}", (days or 0) + 1
 
 
 def stage_daily_batches(log: DataFrame, root: str, mode: str = "set_aside") -> str:
@@ -43,7 +44,8 @@ def stage_daily_batches(log: DataFrame, root: str, mode: str = "set_aside") -> s
     them lists them (read from the staging, not re-parsed).  A restart reuses a
     staging that committed, unless the log has grown since.
     """
-    root = f"{root}/log-{log_extent(log)}"
+    extent, days = log_extent(log)
+    root = f"{root}/log-{extent}"
     path = f"{root}/records"
     spark = log.sparkSession
     if not is_committed(spark, path):
@@ -56,7 +58,7 @@ def stage_daily_batches(log: DataFrame, root: str, mode: str = "set_aside") -> s
         staged = scd2.with_batch_day(classified).select(
             *validation.RECORD_COLUMNS, keep_bytes.alias("value"), "reason", "batch_day"
         )
-        staged.hint("rebalance", "batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(path)
+        by_folder(staged, days, "msg_offset", "batch_day").write.mode("overwrite").partitionBy("batch_day").parquet(path)
     if mode == "set_aside" and not is_committed(spark, f"{root}/quarantine"):
         validation.quarantine_rows(spark.read.parquet(path)).write.mode("overwrite").parquet(f"{root}/quarantine")
     return path

@@ -1,10 +1,11 @@
 """A type-2 dimension kept on Parquet as one commit per merged batch.
 
-A commit writes only what its batch changes, into a folder of its own:
+A commit writes only what its batch changes, into a folder of its own, sorted by
+``change``:
 
-``change=open``     new versions that are current when the batch ends;
-``change=history``  new versions that arrive already closed;
-``change=close``    surrogate keys and end dates of rows that were current before.
+``open``     new versions that are current when the batch ends;
+``history``  new versions that arrive already closed;
+``close``    surrogate keys and end dates of rows that were current before.
 
 Readers apply close-outs to open rows by surrogate key.  Once the changes outweigh
 the open rows they apply to, a commit without a batch folds them: it writes the rows
@@ -23,17 +24,19 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scdflow.functions.dates import as_date
 from scdflow.operators.scd2 import filter_current, merge_changes, with_close_outs
-from scdflow.sources.storage import folder_bytes, list_below, read_text, write_text
+from scdflow.sources.storage import list_below, read_text, write_text
+from scdflow.sources.tables import by_folder
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 BASE_BATCH = "base"
 #: Fewest and most commits between two folds.
-FOLD_AFTER = 16
+FOLD_AFTER = 64
 FOLD_AT_LATEST = 1000
 
 
@@ -47,7 +50,10 @@ class DimensionStore:
         self._known: dict[str, dict] = {}
 
     def commits(self) -> list[dict]:
-        """All commits in the order they were made: ``number``, ``batch``, ``source``, ``positions``, ``folder``, ``changes``, ``bytes``."""
+        """All commits in the order they were made: ``number``, ``batch``, ``source``, ``positions``, ``folder``, ``changed``.
+
+        ``changed`` counts rows opened or closed, for commits of one plan all with the first.
+        """
         names = [name for name in list_below(self.spark, f"{self.root}/_commits", "*") if name.isdigit()]
         for name in names:
             if name not in self._known:
@@ -58,25 +64,22 @@ class DimensionStore:
         """Whether a batch has been committed."""
         return any(c["batch"] == batch_id for c in self.commits())
 
-    def _write(self, changes: DataFrame) -> dict[str, dict]:
-        """Write changes by ``batch_day`` and kind; returns the commit fields of each day's folder."""
-        attempt = f"{self.root}/changes-{uuid.uuid4().hex[:12]}"
+    def _write(self, changes: DataFrame, days: int = 1) -> dict[str, dict]:
+        """Write changes by ``batch_day``; returns the commit fields of each day that has any."""
+        attempt, seen = f"{self.root}/changes-{uuid.uuid4().hex[:12]}", Observation()
+        changes = changes.observe(seen, F.count_if(F.col("change") != "history").alias("changed"))
+        changes = changes.hint("rebalance", "batch_day") if days == 1 else by_folder(changes, days, self.spec.surrogate, "batch_day")
         order = [c for c in self.spec.attributes if c in changes.columns]
-        changes = changes.hint("rebalance", "batch_day", "change").sortWithinPartitions("batch_day", "change", *order)
-        changes.write.partitionBy("batch_day", "change").parquet(attempt)
-        days: dict[str, dict] = {}
-        for name in list_below(self.spark, attempt, "batch_day=*/change=*"):
-            day, change = (part.split("=", 1)[1] for part in name.split("/"))
-            entry = days.setdefault(day, {"folder": f"{attempt}/batch_day={day}", "changes": [], "bytes": 0})
-            entry["changes"].append(change)
-            entry["bytes"] += folder_bytes(self.spark, f"{attempt}/{name}") if change != "history" else 0
-        return days
-
-    def _commit(self, number: int, batch_id: str | None, written: dict | None, positions: list[dict] = [], source: str | None = None) -> bool:
+        changes.sortWithinPartitions("batch_day", "change", *order).write.partitionBy("batch_day").parquet(attempt)
+        written = [name.split("=", 1)[1] for name in list_below(self.spark, attempt, "batch_day=*")]
+        changed = [seen.get["changed"], *[0] * len(written)]
+        return {day: {"folder": f"{attempt}/batch_day={day}", "changed": n} for day, n in zip(written, changed)}
+
+    def _commit(self, number: int, batch_id: str | None, written: dict | None, positions: list[dict] | None = None,
+                source: str | None = None) -> bool:
         """Create commit ``number``; False when another writer has taken it."""
-        entry = {"number": number, "batch": batch_id, "source": source, "positions": positions}
-        entry |= written or {"folder": None, "changes": [], "bytes": 0}
-        return write_text(self.spark, f"{self.root}/_commits/{number:010d}", json.dumps(entry))
+        entry = {"number": number, "batch": batch_id, "source": source, "positions": positions or []}
+        return write_text(self.spark, f"{self.root}/_commits/{number:010d}", json.dumps(entry | (written or {"folder": None, "changed": 0})))
 
     def initialize(self, stored: DataFrame | None = None) -> None:
         """Seed the store with a stored dimension (or nothing); a no-op once seeded."""
@@ -89,10 +92,11 @@ class DimensionStore:
         self._commit(0, BASE_BATCH, written.get(BASE_BATCH))
 
     def _read(self, commits: list[dict], change: str) -> DataFrame:
-        folders = [f"{c['folder']}/change={change}" for c in commits if change in c["changes"]]
+        folders = [c["folder"] for c in commits if c["folder"]]
         if not folders:
             return self.spark.createDataFrame([], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*folders)
+        schema = T.StructType([*self.spec.schema.fields, T.StructField("change", T.StringType())])
+        return self.spark.read.schema(schema).parquet(*folders).where(F.col("change") == change).select(*self.spec.columns)
 
     def _since_fold(self, commits: list[dict]) -> list[dict]:
         """The last fold, or the first commit, and all after it."""
@@ -101,10 +105,10 @@ class DimensionStore:
 
     def _opened(self, commits: list[dict]) -> DataFrame:
         """Rows opened since the last fold, as they are now: current, or closed by a later commit."""
-        latest = self._since_fold(commits)
-        opened = self._read(latest, "open")
-        closes = [c for c in latest if "close" in c["changes"]]
-        return with_close_outs(opened, self._read(closes, "close"), self.spec) if closes else opened
+        fold, *later = self._since_fold(commits) or [None]
+        if not later:
+            return self._read(commits and [fold], "open")
+        return with_close_outs(self._read([fold, *later], "open"), self._read(later, "close"), self.spec)
 
     def current(self) -> DataFrame:
         """The current rows."""
@@ -128,10 +132,10 @@ class DimensionStore:
                 return merged
             if len(days) < len(batch_ids):
                 records = records.where(F.col("batch_day").isin([as_date(day) for day in days]))
-            written = self._write(merge_changes(self._opened(commits), records, self.spec))
+            written = self._write(merge_changes(self._opened(commits), records, self.spec), len(days))
             first = commits[-1]["number"] + 1 if commits else 0
             for at, day in enumerate(days):
-                if not self._commit(first + at, batch_ids[day], written.get(day), positions or [], source):
+                if not self._commit(first + at, batch_ids[day], written.get(day), positions, source):
                     break
                 merged = True
             self._fold_if_due()
@@ -154,7 +158,7 @@ class DimensionStore:
 
     def _fold_if_due(self) -> None:
         base, *changes = self._since_fold(self.commits()) or [None]
-        if len(changes) >= FOLD_AFTER and sum(c["bytes"] for c in changes) >= base["bytes"] or len(changes) >= FOLD_AT_LATEST:
+        if len(changes) >= FOLD_AFTER and sum(c["changed"] for c in changes) >= base["changed"] or len(changes) >= FOLD_AT_LATEST:
             self.fold()
 
     def fold(self) -> None:

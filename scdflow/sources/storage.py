@@ -106,9 +106,3 @@ def list_below(spark: SparkSession, path: str, pattern: str) -> list[str]:
     fs, hpath = _fs(spark, f"{path}/{pattern}")
     depth = pattern.count("/") + 1
     return sorted("/".join(st.getPath().toString().rsplit("/", depth)[1:]) for st in fs.globStatus(hpath) or [])
-
-
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of all files below ``path``."""
-    fs, hpath = _fs(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())

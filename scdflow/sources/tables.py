@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scdflow.spec import DIM_SCHEMA, LEDGER_SCHEMA
@@ -29,6 +30,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def by_folder(df: DataFrame, folders: int, key: str, *columns: str) -> DataFrame:
+    """``df`` dealt for a write partitioned by ``columns`` into about ``folders`` folders.
+
+    A task gets few folders, so small tables don't wait for one task to create all
+    files.  Where the session has more shuffle partitions than that, the rows of a
+    folder are dealt over several tasks by ``key``.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *columns, F.pmod(F.xxhash64(key), F.lit(max(1, tasks // folders))))
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one is there.
 

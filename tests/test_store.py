@@ -23,7 +23,7 @@ def store(spark, workspace):
 
 
 def rows_written(store, commit):
-    return {change: store.spark.read.parquet(f"{commit['folder']}/change={change}").count() for change in commit["changes"]}
+    return {row.change: row["count"] for row in store.spark.read.parquet(commit["folder"]).groupBy("change").count().collect()}
 
 
 def test_a_small_batch_writes_few_rows(spark, store):
@@ -46,8 +46,8 @@ def test_two_merges_at_once_are_both_recorded(spark, store, monkeypatch):
     other = records(spark, [(1, 900, "5@x.example", "2026-01-03", "2026-02-02")])
     write, rival = DimensionStore._write, DimensionStore(spark, store.root)
 
-    def overtaken(self, changes):
-        written = write(self, changes)
+    def overtaken(self, changes, days=1):
+        written = write(self, changes, days)
         if self is store and not rival.has("other"):
             rival.merge("other", other, "2026-02-02")
         return written
