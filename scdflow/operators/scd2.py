@@ -228,6 +228,16 @@ def merge_changes(dim: DataFrame, batches: DataFrame, spec: DimensionSpec = CUST
     return added.unionByName(closed, allowMissingColumns=True)
 
 
+def net_changes(dim: DataFrame, records: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """What a copy of ``dim`` lacks after all daily batches: stored rows to ``close`` and versions to ``insert``, each as it ends up."""
+    batches = with_batch_day(records)
+    timeline = version_timeline(dim, batches, spec)
+    inserts = _new_versions(batches, _accepted(timeline, F.col("closed_on"), spec), F.col("batch_day"), spec)
+    closes = timeline.where("stored is not null and closed_on is not null").select(F.col("stored").alias(spec.surrogate), "closed_on")
+    closed = filter_current(dim, spec).join(closes, spec.surrogate).withColumns({spec.valid_to: F.col("closed_on"), spec.flag: F.lit(0)})
+    return closed.select(F.lit("close").alias("action"), *spec.columns).unionByName(inserts.select(F.lit("insert").alias("action"), *spec.columns))
+
+
 def superseded_rows(dim: DataFrame, batch: DataFrame, day: dt.date | str, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """Stored current rows that the batch closes, with the record superseding each."""
     winners = batch_winners(batch, spec=spec)

@@ -113,3 +113,36 @@ def restate(dim: DataFrame, late_day: dt.date | str, true_day: dt.date | str, sp
     return rows.join(opened, spec.surrogate, "left").select(
         *[F.when(F.col("_rebuilt"), new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in spec.columns]
     )
+
+
+def bitemporal(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
+    """What was believed on any day about any other day, as rectangles of both.
+
+    Every version counts from its registration day (``valid_from``) to the next one
+    known, and is known from its processing day.  Of versions with one registration
+    day the latest known one counts.  ``known_from`` to ``known_to`` is the longest run
+    of days on which the attributes and ``valid_to`` of a key's registration day stay
+    the same; both intervals leave out their last day.
+
+    Work within a key grows with its days, not its versions: one row is kept for each
+    registration and processing day.
+    """
+    day, open_end = [spec.key, "valid_from"], F.lit(spec.open_end)
+    values = F.struct(spec.valid_to, *spec.attributes)
+    told = dim.groupBy(spec.key, F.col(spec.sequence).alias("valid_from"), F.col(spec.valid_from).alias("known_from")).agg(F.max(values).alias("told"))
+
+    # The next registration day known moves closer whenever one in between is first heard of.
+    first = told.groupBy(*day).agg(F.min("known_from").alias("since"))
+    later = Window.partitionBy(spec.key).orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
+    first = first.withColumn("later", F.collect_list(F.struct("since", "valid_from")).over(later))
+    heard = first.select(*day, F.explode(F.transform("later", lambda x: F.struct(
+        F.greatest(x["since"], F.col("since")).alias("known_from"), x["valid_from"].alias("next")))).alias("x")).select(*day, "x.*")
+    heard = heard.groupBy(*day, "known_from").agg(F.min("next").alias("next"))
+
+    so_far = Window.partitionBy(*day).orderBy("known_from")
+    steps = told.unionByName(heard, allowMissingColumns=True).groupBy(*day, "known_from").agg(F.max("told").alias("told"), F.min("next").alias("next"))
+    steps = steps.withColumns({"told": F.last("told", ignorenulls=True).over(so_far), "valid_to": F.coalesce(F.min("next").over(so_far), open_end)})
+    state = F.struct("valid_to", *[F.col(f"told.{c}") for c in spec.attributes])
+    steps = steps.withColumn("state", state).withColumn("before", F.lag("state").over(so_far)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return steps.select(spec.key, "valid_from", "valid_to", "known_from", F.coalesce(F.lead("known_from").over(so_far), open_end).alias("known_to"),
+                        *[F.col(f"told.{c}").alias(c) for c in spec.attributes])

@@ -31,6 +31,11 @@ def prospect_customer_versions(spark: SparkSession, tables_dir: str) -> DataFram
     return timeline.version_on(prospects, merged_dimension(spark, tables_dir), "captured_day")
 
 
+def dim_bitemporal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's history along both registration and processing day."""
+    return timeline.bitemporal(merged_dimension(spark, tables_dir))
+
+
 def dim_restatement(spark: SparkSession, tables_dir: str, late_day: str = "2026-01-20", true_day: str = "2026-01-15",
                     target: str | None = None) -> DataFrame:
     """Write the stored dimension anew as if the late batch had been merged on its own day."""
@@ -66,3 +71,26 @@ QUALIFY row_number() OVER (
              d.nome DESC NULLS LAST, d.sobrenome DESC NULLS LAST, d.idade DESC NULLS LAST, d.surrogate_key DESC NULLS LAST
 ) = 1
 """
+
+# What was known on each day of a change is worked out in full; equal neighbours are then joined.
+DIM_BITEMPORAL_SQL = f"""
+WITH dim AS ({SCD2_MERGE_SQL}),
+days AS (SELECT DISTINCT email, effective_date AS known FROM dim),
+told AS (
+    SELECT y.email, y.known, d.data_cadastro AS valid_from, d.nome, d.sobrenome, d.idade
+    FROM days y JOIN dim d ON d.email = y.email AND d.effective_date <= y.known
+    QUALIFY row_number() OVER (
+        PARTITION BY y.email, y.known, d.data_cadastro
+        ORDER BY d.effective_date DESC, d.end_date DESC, d.nome DESC NULLS LAST, d.sobrenome DESC NULLS LAST, d.idade DESC NULLS LAST
+    ) = 1
+),
+states AS (SELECT *, coalesce(lead(valid_from) OVER (PARTITION BY email, known ORDER BY valid_from), DATE '2149-06-06') AS valid_to FROM told),
+changes AS (
+    SELECT * FROM states
+    QUALIFY row(valid_to, nome, sobrenome, idade)
+            IS DISTINCT FROM lag(row(valid_to, nome, sobrenome, idade)) OVER (PARTITION BY email, valid_from ORDER BY known)
+)
+SELECT email, valid_from, valid_to, known AS known_from,
+       coalesce(lead(known) OVER (PARTITION BY email, valid_from ORDER BY known), DATE '2149-06-06') AS known_to, nome, sobrenome, idade
+FROM changes
+"""

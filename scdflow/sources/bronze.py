@@ -62,6 +62,10 @@ def landing_rows(batch: DataFrame, ingested_at: Column, batch_id: Column | str)
     )
 
 
+#: Timestamps in full; Spark's JSON writer would cut them to milliseconds.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def land(rows: DataFrame, root: str) -> list[str]:
     """Write bronze rows as JSON Lines and mark every folder written; returns those folders.
 
@@ -75,6 +79,7 @@ def land(rows: DataFrame, root: str) -> list[str]:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
+        .option("timestampFormat", MICROSECONDS)
         .partitionBy(*PARTITIONS)
         .json(root)
     )
