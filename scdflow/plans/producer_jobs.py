@@ -2,7 +2,7 @@
 
 Offline, the log is a Parquet table; published messages are appended to a
 log segment under the job's workspace with offsets continuing after the
-partition's greatest existing offset.  Against a broker, pass ``fmt="kafka"``
+partition's greatest one, in the stored log or published before.  Against a broker, pass ``fmt="kafka"``
 to :func:`scdflow.sources.topic.publish`, which lets the broker assign
 offsets and flushes before each task completes.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scdflow.functions.dates import as_date, utc_date
 from scdflow.functions.records import encode_utf8, serialize_record
 from scdflow.operators import sampling
-from scdflow.sources.storage import fresh_location
+from scdflow.sources.storage import fresh_location, is_committed
 from scdflow.sources.tables import create_dimension_if_absent, read_table
 from scdflow.sources.topic import publish
 from scdflow.spec import DEFAULT_TOPIC
@@ -48,38 +48,40 @@ def mix_change_feed(spark: SparkSession, tables_dir: str, n: int = 100, p: float
     return sampling.mix_change_feed(pool, read_table(spark, tables_dir, "prospects"), n, p, day, seed)
 
 
-def next_offsets(log: DataFrame, topic: str, partition: int) -> DataFrame:
-    """One-row frame: the first free offset of a topic partition (0 when it is empty)."""
-    part = log.where((F.col("topic") == topic) & (F.col("partition") == partition))
-    return part.agg(F.coalesce(F.max("offset") + 1, F.lit(0).cast("bigint")).alias("_base"))
+def next_offset(log: DataFrame, segment: str, topic: str = DEFAULT_TOPIC, partition: int = PUBLISH_PARTITION) -> int:
+    """The first free offset of a topic partition, after the stored log and what ``segment`` already holds (0 when empty)."""
+    spark, known = log.sparkSession, log.select("topic", "partition", "offset")
+    if is_committed(spark, segment):
+        known = known.unionByName(spark.read.parquet(segment).select("topic", "partition", "offset"))
+    last = known.where((F.col("topic") == topic) & (F.col("partition") == partition)).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
-def as_messages(rows: DataFrame, log: DataFrame, order: str, ts: Column, topic: str = DEFAULT_TOPIC,
+def as_messages(rows: DataFrame, first: int, order: str, ts: Column, topic: str = DEFAULT_TOPIC,
                 partition: int = PUBLISH_PARTITION) -> DataFrame:
-    """Keyless change-record messages numbered in ``order`` after the partition's last offset.
+    """Keyless change-record messages numbered in ``order`` from offset ``first`` on.
 
     The numbering is a bucketed dense index over ``order``, never a window
-    over the whole feed; the base offset is a scalar subquery.
+    over the whole feed.
     """
     numbered = sampling.dense_index(rows, [order], "_seq", bucket=sampling.id_bucket(order))
-    base = next_offsets(log, topic, partition).scalar()
     return numbered.select(
         "*",
         F.lit(None).cast("binary").alias("key"),
         encode_utf8(serialize_record()).alias("value"),
         F.lit(topic).alias("topic"),
         F.lit(partition).alias("partition"),
-        (base + F.col("_seq")).alias("offset"),
+        (F.lit(first).cast("long") + F.col("_seq")).alias("offset"),
         ts.alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ).drop("_seq")
 
 
-def publish_and_confirm(messages_df: DataFrame, segment: str) -> DataFrame:
-    """Append messages to a log segment and read back what was delivered."""
+def publish_and_confirm(messages_df: DataFrame, first: int, segment: str) -> DataFrame:
+    """Append messages, numbered from ``first`` on, to a log segment and read back what was delivered."""
     publish(messages_df.select(*MESSAGE_COLUMNS, *[c for c in messages_df.columns if c not in MESSAGE_COLUMNS]),
             segment)
-    return messages_df.sparkSession.read.parquet(segment)
+    return messages_df.sparkSession.read.parquet(segment).where(F.col("offset") >= first)
 
 
 def publish_prospects(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -89,8 +91,10 @@ def publish_prospects(spark: SparkSession, tables_dir: str, workspace: str | Non
     prospects = read_table(spark, tables_dir, "prospects").withColumn(
         "data_cadastro", utc_date("captured_at")
     )
-    msgs = as_messages(prospects, log, "prospect_id", F.col("captured_at"))
-    delivered = publish_and_confirm(msgs.select(*MESSAGE_COLUMNS, "prospect_id"), f"{workspace}/log_segment")
+    segment = f"{workspace}/log_segment"
+    first = next_offset(log, segment)
+    msgs = as_messages(prospects, first, "prospect_id", F.col("captured_at"))
+    delivered = publish_and_confirm(msgs.select(*MESSAGE_COLUMNS, "prospect_id"), first, segment)
     return delivered.select(
         "prospect_id", "topic", "partition", F.col("offset").alias("msg_offset"), "key", "value",
         F.col("timestamp").alias("ts"),
@@ -105,8 +109,9 @@ def generate_change_feed(spark: SparkSession, tables_dir: str, n: int = 100, p:
     feed = mix_change_feed(spark, tables_dir, n, p, day, seed)
     log = read_table(spark, tables_dir, "crm_topic")
     stamp = F.lit(dt.datetime.combine(as_date(day), dt.time(0, 0), dt.timezone.utc))
-    msgs = as_messages(feed, log, "slot", stamp)
-    delivered = publish_and_confirm(msgs.select(*MESSAGE_COLUMNS), f"{workspace}/log_segment")
+    segment = f"{workspace}/log_segment"
+    first = next_offset(log, segment)
+    delivered = publish_and_confirm(as_messages(feed, first, "slot", stamp).select(*MESSAGE_COLUMNS), first, segment)
     return delivered.select(
         "topic", "partition", F.col("offset").alias("msg_offset"), "key", "value", F.col("timestamp").alias("ts")
     )
