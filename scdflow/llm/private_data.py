@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -48,11 +49,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SPELLED_AT, _SPELLED_DOT = (r"[(\[{<] ?%s ?[)\]}>]" % word for word in ("[Aa][Tt]", "[Dd][Oo][Tt]"))
 _SPELLED = re.compile(f"({_SPELLED_AT})|{_SPELLED_DOT}")
 _AT, _DOT = re.compile(f"@|{_SPELLED_AT}"), re.compile(rf"\.|{_SPELLED_DOT}")
-#: What stands before and after a spelled-out at-sign in an address.
-_SPELLED_LOCAL = re.compile(rf"[A-Za-z0-9._%+-]+(?: ?{_SPELLED_DOT} ?[A-Za-z0-9._%+-]+)* ?$")
+#: What stands before a spelled-out at-sign in an address, read backwards, and after it.
+_SPELLED_DOT_BACK = r"[)\]}>] ?[Tt][Oo][Dd] ?[(\[{<]"
+_SPELLED_LOCAL = re.compile(rf" ?[A-Za-z0-9._%+-]+(?: ?{_SPELLED_DOT_BACK} ?[A-Za-z0-9._%+-]+)*")
 _SPELLED_DOMAIN = re.compile(rf" ?[A-Za-z0-9-]+(?:(?:\.| ?{_SPELLED_DOT} ?)[A-Za-z0-9-]+)+")
-#: Most characters before the at-sign.
-LOCAL_CHARS = 128
 #: A digit or an at-sign.
 MARK = f"(?:[0-9@]|{_SPELLED_AT})"
 _MARK = re.compile(rf"[0-9@(\[{{<](?:(?<=[0-9@])|(?<=[(\[{{<]) ?[Aa][Tt] ?[)\]}}>])")  # the same, but faster to search for
@@ -90,15 +90,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def spelled_out_emails(text: str) -> list[Span]:
-    """Addresses whose at-sign, and maybe dots, are spelled out in brackets."""
+    """Addresses whose at-sign, and maybe dots, are spelled out in brackets, in time linear in the text."""
     spans: list[Span] = []
     free = 0
     for m in _SPELLED.finditer(text):
         if m[1] and m.start() >= free:
-            first = max(free, m.start() - LOCAL_CHARS)
-            local, domain = _SPELLED_LOCAL.search(text[first:m.start()]), _SPELLED_DOMAIN.match(text, m.end())
+            local, domain = _SPELLED_LOCAL.match(text[free:m.start()][::-1]), _SPELLED_DOMAIN.match(text, m.end())
+            free = m.end()
             if local and domain:
-                spans.append(("email", first + local.start(), domain.end()))
+                spans.append(("email", m.start() - len(local[0].rstrip(" ")), domain.end()))
                 free = domain.end()
     return spans
 
@@ -253,11 +253,32 @@ def _irregular(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]
 
 def _card_like(text: str, spans: list[Span]) -> list[Span]:
     """Numbers as long as a card's, whatever their check digit."""
-    return [("card", *m.span()) for m in _CARD.finditer(text) if 14 <= len(_digits(m[0])) <= 19 and not _overlaps(m.span(), spans)]
+    covered = _Covered(spans)
+    return [("card", *m.span()) for m in _CARD.finditer(text) if 14 <= len(_digits(m[0])) <= 19 and not covered.meets(*m.span())]
 
 
-def _overlaps(place: tuple[int, int], spans: list[Span]) -> bool:
-    return any(s[1] < place[1] and place[0] < s[2] for s in spans)
+class _Covered:
+    """The places that spans cover, as sorted stretches apart from each other, so that one look tells whether another span meets any."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.ends) and self.starts[at] < end
+
+    def add(self, start: int, end: int) -> None:
+        """Cover a stretch that meets no other."""
+        at = bisect_right(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
 
 
 def fit_span_tagger(docs: DataFrame) -> SpanTagger | None:
@@ -306,11 +327,13 @@ def _reconciled(text: str, found: list[Span], sure: list[Span]) -> list[Span]:
         else:
             joined.append((kind, start, end))
     kept: list[Span] = []
+    covered = _Covered(sure)
     for kind, start, end in sorted(joined, key=lambda s: (s[1] - s[2], s[1], s[0])):
         own = text[start:end]
         start, end = start + len(own) - len(own.lstrip()), end - len(own) + len(own.rstrip())
-        if _plausible(kind, text[start:end]) and not _overlaps((start, end), sure) and not _overlaps((start, end), kept):
+        if _plausible(kind, text[start:end]) and not covered.meets(start, end):
             kept.append((kind, start, end))
+            covered.add(start, end)
     return kept
 
 
@@ -342,7 +365,10 @@ def find_spans(texts: list[str | None], tagger: SpanTagger | None) -> list[tuple
             batch = []
     if batch:
         read()
-    spelled = [[e for e in spelled_out_emails(t or "") if not _overlaps(e[1:], s)] for t, s in zip(texts, sure)]
+    spelled = []
+    for t, s in zip(texts, sure):
+        covered = _Covered(s)
+        spelled.append([e for e in spelled_out_emails(t or "") if not covered.meets(*e[1:])])
     return [(s, e + _reconciled(t or "", f, s + e)) for t, f, s, e in zip(texts, found, sure, spelled)]
 
 

@@ -5,6 +5,7 @@ All texts, names, numbers and addresses here are made up for the tests.
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -281,3 +282,14 @@ def test_shingles_depend_on_the_words_alone():
     assert len(a) == 2 and (a == b).all() and len(short) == 1 and len(none) == 0
     long_word = b"w" * 1000
     assert len(shingle_sets([long_word + b" a b c d"], 5)[0]) == 1
+
+
+def test_texts_full_of_addresses_take_linear_time():
+    text = " ".join(f"u{i} (at) h{i}.com, v{i}@h.org" for i in range(50_000))  # made up, as are all addresses here
+    began = time.perf_counter()
+    (sure, further), = private_data.find_spans([text], None)
+    assert len(sure) == len(further) == 50_000 and time.perf_counter() - began < 30
+
+
+def test_long_spelled_out_addresses_are_found_whole():
+    assert private_data.spelled_out_emails("by " + "x" * 5000 + " [dot] y (at) host.com") == [("email", 3, 5025)]
