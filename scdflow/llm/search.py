@@ -3,7 +3,8 @@
 A vector's dimensions are the terms of a query.  Each term can add at most a known
 bound to a candidate's score.  Terms whose bounds together can't lift a candidate
 into the current top k are non-essential: candidates are scored on the essential
-terms first, and the others are probed only for candidates that can still compete.
+terms first, for many queries in one matrix product, and the others are probed only
+for candidates that can still compete.
 
 Candidates are dealt over shards and queries over blocks of bounded size; every
 pair of a shard and a block is one group of work, and the shards' best rows are
@@ -23,64 +24,85 @@ from scdflow.sources.tables import read_table
 TOP = 10
 #: Rows of a shard and queries of a block, on average.
 SHARD_ROWS = 20_000
-BLOCK_QUERIES = 1000
-#: Candidates scored in full before pruning starts, and terms probed at a time.
+BLOCK_QUERIES = 8000
+#: Candidates scored in full to find a first score to beat, queries searched together, and terms probed at a time.
 WARM_UP = 1000
+QUERIES_AT_ONCE = 32
 PROBED_TERMS = 8
+#: The share of the score to beat that all non-essential terms together may add.
+SPARE_SHARE = 0.25
 
-_FOUND = "query_id long, query_copy int, vec_id long, copy int, score long"
+_LOWEST = -(1 << 62)
 
+_FOUND = "query_id long, query_copy int, vec_id long, copy int, score long"
 
-def best_rows(vectors: np.ndarray, order: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the highest inner product with ``query`` (ties to the smaller ``order``), and their scores.
 
-    ``own`` is the row that is the query itself, or -1.  Values are whole
-    numbers held as floats small enough for exact sums.
-    """
-    terms = np.flatnonzero(query)
-    bounds = np.maximum(vectors[:, terms].max(axis=0) * query[terms], vectors[:, terms].min(axis=0) * query[terms])
-    terms = terms[np.argsort(-bounds, kind="stable")]
-    left = np.append(np.cumsum(np.sort(bounds))[::-1], 0.0)  # what the terms from here on can add
-
-    def top(rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first = np.lexsort((order[rows], -scores))[:k]
-        return rows[first], scores[first]
-
-    rows = np.flatnonzero(np.arange(len(vectors)) != own)
-    head, rows = rows[:WARM_UP], rows[WARM_UP:]
-    best, scores = top(head, vectors[head] @ query)
-    if len(rows) and len(best) == k:
-        essential = int(np.argmax(left < scores[-1])) if (left < scores[-1]).any() else len(terms)
-        partial = vectors[np.ix_(rows, terms[:essential])] @ query[terms[:essential]]
-        for at in range(essential, len(terms), PROBED_TERMS):
-            competing = partial + left[at] >= scores[-1]
-            rows, partial = rows[competing], partial[competing]
-            probed = terms[at:at + PROBED_TERMS]
-            partial = partial + vectors[np.ix_(rows, probed)] @ query[probed]
-    else:
-        partial = vectors[rows] @ query
-    return top(np.concatenate((best, rows)), np.concatenate((scores, partial)))
+class Shard:
+    """Candidate vectors by term, with each term's extremes, which bound what it can add to a score."""
+
+    def __init__(self, vectors: np.ndarray, order: np.ndarray):
+        self.postings, self.order = np.ascontiguousarray(vectors.T), order
+        self.highest, self.lowest = self.postings.max(axis=1), self.postings.min(axis=1)
+
+    def best_rows(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(query, row, score)`` of each query's ``k`` highest inner products, ties to the smaller ``order``.
+
+        ``own`` holds for each query the row that is the query itself, or -1.
+        """
+        itself = np.flatnonzero(own >= 0)
+        bounds = np.maximum(queries * self.highest, queries * self.lowest)
+        terms = np.argsort(-bounds.sum(axis=0), kind="stable")
+        left = np.zeros((len(queries), len(terms) + 1), dtype=bounds.dtype)  # what the terms from here on can add
+        left[:, :-1] = bounds[:, terms][:, ::-1].cumsum(axis=1)[:, ::-1]
+
+        to_beat = np.full(len(queries), _LOWEST, dtype=bounds.dtype)
+        if len(self.order) > k:
+            head = queries @ self.postings[:, :max(WARM_UP, k)]
+            early = itself[own[itself] < head.shape[1]]
+            head[early, own[early]] = _LOWEST
+            to_beat = np.partition(head, -k, axis=1)[:, -k]
+        at = int(np.argmax(np.append((left[:, :-1] <= SPARE_SHARE * to_beat[:, None]).all(axis=0), True)))
+
+        scores = queries[:, terms[:at]] @ self.postings[terms[:at]]
+        competing = scores >= (to_beat - left[:, at])[:, None]
+        competing[itself, own[itself]] = False
+        query, row = np.nonzero(competing)
+        scores = scores[query, row]
+        for at in range(at, len(terms), PROBED_TERMS):
+            for term in terms[at:at + PROBED_TERMS]:
+                scores = scores + queries[query, term] * self.postings[term, row]
+            competing = scores + left[query, min(at + PROBED_TERMS, len(terms))] >= to_beat[query]
+            query, row, scores = query[competing], row[competing], scores[competing]
+        ranked = np.lexsort((self.order[row], -scores, query))
+        query, row, scores = query[ranked], row[ranked], scores[ranked]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[first], row[first], scores[first]
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
     lists = table.column("vector").combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-    if queries.num_rows and shard.num_rows:
-        vectors, wanted = _matrix(shard), _matrix(queries)
-        ids, copies = shard.column("vec_id").to_numpy(), shard.column("copy").to_numpy()
-        order = np.empty(len(ids), dtype=np.int64)
-        order[np.lexsort((copies, ids))] = np.arange(len(ids))
-        for query, query_id, copy in zip(wanted, queries.column("vec_id").to_numpy(), queries.column("copy").to_numpy()):
-            own = np.flatnonzero((ids == query_id) & (copies == copy))
-            rows, scores = best_rows(vectors, order, query, int(own[0]) if len(own) else -1, k)
-            for column, values in zip(columns, (np.full(len(rows), query_id), np.full(len(rows), copy), ids[rows], copies[rows], scores.astype(np.int64))):
-                column.append(values)
     schema = pa.schema([("query_id", pa.int64()), ("query_copy", pa.int32()), ("vec_id", pa.int64()), ("copy", pa.int32()), ("score", pa.int64())])
-    return pa.Table.from_arrays([pa.array(np.concatenate(c) if c else [], f.type) for c, f in zip(columns, schema)], schema=schema)
+    if not queries.num_rows or not shard.num_rows:
+        return schema.empty_table()
+    vectors, wanted = _matrix(shard), _matrix(queries)
+    largest = float(np.abs(vectors).max()) * float(np.abs(wanted).max()) * vectors.shape[1]
+    if largest < 1 << 52:  # then sums of floats are exact, and much faster
+        vectors, wanted = vectors.astype(np.float64), wanted.astype(np.float64)
+    ids, copies = shard.column("vec_id").to_numpy(), shard.column("copy").to_numpy()
+    order = np.empty(len(ids), dtype=np.int64)
+    order[np.lexsort((copies, ids))] = np.arange(len(ids))
+    row_of = {key: row for row, key in enumerate(zip(ids.tolist(), copies.tolist()))}
+    query_ids, query_copies = queries.column("vec_id").to_numpy(), queries.column("copy").to_numpy()
+    own = np.array([row_of.get(key, -1) for key in zip(query_ids.tolist(), query_copies.tolist())], dtype=np.int64)
+    candidates, found = Shard(vectors, order), []
+    for at in range(0, len(wanted), QUERIES_AT_ONCE):
+        query, row, scores = candidates.best_rows(wanted[at:at + QUERIES_AT_ONCE], own[at:at + QUERIES_AT_ONCE], k)
+        found.append((query_ids[at + query], query_copies[at + query], ids[row], copies[row], scores.astype(np.int64)))
+    return pa.Table.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
 
 def whole_numbers(embedding: Column, scale: int = 1024) -> Column:
@@ -95,7 +117,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
     ``vectors`` has ``vec_id`` and ``vector`` (whole numbers; rows whose vector is
     null take no part).  Vectors of different lengths are searched apart, as no
     product is defined between them.  Rows that share a ``vec_id`` are rows of
-    their own, also as queries; rows without one take no part.
+    their own, also as queries; rows without one take no part.  Scores are exact as
+    long as they stay below 2^62.
     """
     rows = vectors.filter("vector is not null and vec_id is not null and size(vector) > 0")
     copies = Window.partitionBy("vec_id").orderBy("vector")
