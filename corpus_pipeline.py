@@ -15,15 +15,15 @@ from scdflow.llm.mixing import mix_documents
 from scdflow.llm.near_duplicates import drop_near_duplicates
 from scdflow.llm.packing import pack_documents
 from scdflow.llm.private_data import fit_span_tagger, redact_private_data
-from scdflow.llm.quality import fit_quality_model, score_quality
-from scdflow.llm.working_tables import written
+from scdflow.llm.quality import fit_quality_model, keep_fit
+from scdflow.llm.working_tables import stored_place, written
 from scdflow.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on ``labels``, finds fit for training."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).filter("keep").select(*docs.columns)
+    return keep_fit(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's place in the training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The training sequences with their token ids, numbered in training order; ``docs`` is read from files in that order."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(docs, tokenizer, keep_ids=True, order=stored_place())
 
 
 STAGES = [

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scdflow.llm.rows import carried, hashed_piece, unpacked
 from scdflow.sources.tables import read_table
 
 SAMPLE_DOCS = 400
@@ -95,7 +96,7 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """A model of all languages in ``labelled(doc_id, text, lang)``, from the first ``SAMPLE_DOCS`` different texts of each by their hash."""
     usable = labelled.filter("lang is not null and text rlike '\\\\p{L}'")
-    texts = usable.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("turn", F.xxhash64("text"))
+    texts = usable.select("lang", hashed_piece(F.col("text"), SAMPLE_CHARS).alias("text")).withColumn("turn", F.xxhash64("text"))
     turns = texts.select("lang", "turn").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("turn")))
     sample = texts.join(F.broadcast(turns.filter(F.col("n") <= SAMPLE_DOCS)), ["lang", "turn"])
     sample = sample.groupBy("lang", "n").agg(F.min("text").alias("text")).orderBy("lang", "n").collect()
@@ -106,7 +107,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its probability) and ``ambiguous``; only the texts are looked at.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text
-    if the model knows no language.
+    if the model knows no language.  Columns of ``docs`` named like a result are
+    replaced by it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -118,8 +120,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
     undecided = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
-    found = docs.withColumn("_found", predict(F.when(has_letter, F.col("text")))).withColumn("_found", F.when(has_letter, F.col("_found")).otherwise(undecided))
-    return found.select(*[docs[c] for c in docs.columns], "_found.lang_pred", "_found.score", "_found.ambiguous")
+    found = docs.select(carried(docs), has_letter.alias("has_letter"), predict(F.when(has_letter, F.col("text"))).alias("found"))
+    found = found.select("row", F.when(F.col("has_letter"), F.col("found")).otherwise(undecided).alias("found"))
+    return unpacked(found, {name: F.col("found")[name] for name in ("lang_pred", "score", "ambiguous")})
 
 
 def held_out(doc_id: Column) -> Column:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scdflow.llm.rows import carried, unpacked
+from scdflow.llm.working_tables import written
 from scdflow.sources.tables import read_table
 
 #: Weights by the sources' order, repeating, and how strongly each one's demand rises over the run (-1 to 1).
@@ -73,9 +75,9 @@ def mixed_sizes(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, slopes: tup
     (words of the source before this row) and ``taken`` (words the mix takes,
     repeats counted).  A source's last document is cut where the target is
     reached, so its taken words equal the target to within one.  Rows without
-    words take nothing; repeated rows share a place and are ordered arbitrarily.
+    words take nothing; repeated rows stand one after the other.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key"))
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key")), "document-sizes")
     targets = source_targets(sized, weights, slopes, max_repeats)
     order = F.xxhash64(F.lit("order"), "doc_id", "text_key")
     placed = sized.withColumn("place", order).withColumn("bucket", F.pmod(F.shiftrightunsigned("place", 20), F.lit(BUCKETS)))
@@ -98,20 +100,32 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, slopes: t
                   max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The training mix in training order: ``docs`` with repeated documents repeated, cut ones cut and others left out.
 
-    The columns of ``docs`` stay; ``n_chars``, if there, follows a cut text.
+    The columns of ``docs`` stay; ``n_chars``, if there, follows a cut text.  Rows
+    that are repeated in ``docs`` each have a place of their own.
     """
-    mixed = mixed_sizes(docs, weights, slopes, max_repeats).filter("taken > 0")
-    uses = mixed.groupBy("doc_id", "text_key", "source").agg(F.first(F.struct("size", "source_size", "target", "slope", "begins", "passes")).alias("_mix"))
-    keys = uses.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("source").alias("_source"), "_mix")
-    same = (F.xxhash64(docs["text"]) == keys["_text_key"]) & docs["doc_id"].eqNullSafe(keys["_doc_id"]) & docs["source"].eqNullSafe(keys["_source"])
-    rows = docs.join(keys, same).select(*[docs[c] for c in docs.columns], "_mix", F.posexplode("_mix.passes").alias("_pass", "_words")).filter("_words > 0")
-    share = (F.col("_pass") * F.col("_mix.source_size") + F.col("_mix.begins")) / F.col("_mix.target")
-    position = training_position(F.least(share, F.lit(1.0)), F.col("_mix.slope"))
-    cut = F.array_join(F.slice(F.split("text", _WORD_END), F.lit(1), F.col("_words").cast("int")), "")
-    rows = rows.withColumn("_position", position).withColumn("text", F.when(F.col("_words") < F.col("_mix.size"), cut).otherwise(F.col("text")))
+    mixed = mixed_sizes(docs, weights, slopes, max_repeats)
+    same_row = Window.partitionBy("doc_id", "text_key", "source")
+    uses = mixed.withColumn("copy", F.row_number().over(same_row.orderBy("begins"))).withColumn("copies", F.count("*").over(same_row))
+    uses = written(uses.filter("taken > 0"), "mixed-documents")
+    repeats = written(uses.filter("copies > 1"), "mixed-repeats")  # apart, as there are few: Spark then sees their size
+
+    rows = docs.select(carried(docs), F.xxhash64("text").alias("row_key"))
+    same = (F.col("row_key") == F.col("text_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    copies = Window.partitionBy("row_key", "row.doc_id", "row.source").orderBy(F.xxhash64(F.to_json("row")))
+    numbered = rows.join(repeats.filter("copy = 1"), same, "left_semi").withColumn("row_copy", F.row_number().over(copies))
+    rows = rows.join(uses.filter("copies = 1"), same).unionByName(
+        numbered.join(repeats, same & (F.col("row_copy") == F.col("copy"))).drop("row_copy"))
+    rows = rows.select("row", "size", "source_size", "target", "slope", "begins", F.posexplode("passes").alias("pass", "words")).filter("words > 0")
+
+    share = (F.col("pass") * F.col("source_size") + F.col("begins")) / F.col("target")
+    position = training_position(F.least(share, F.lit(1.0)), F.col("slope"))
+    cut = F.array_join(F.slice(F.split("row.text", _WORD_END), F.lit(1), F.col("words").cast("int")), "")
+    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
+    rows = rows.select("row", text.alias("text"), position.alias("position"), F.col("row.doc_id").alias("doc_id"))
+    results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").select(*docs.columns)
+        results["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unpacked(rows.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"), results)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.llm.components import connected_components
+from scdflow.llm.rows import carried
 from scdflow.llm.word_hashes import chunks, shingle_sets
 from scdflow.llm.working_tables import written
 from scdflow.sources.tables import read_table
@@ -201,16 +202,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row of each class, with the smallest doc_id; the columns of ``docs`` stay as they are."""
     classes = written(near_duplicate_classes(docs, threshold), "near-duplicate-classes")
-    kept = classes.filter(F.col("keeper").eqNullSafe(F.col("class_id"))).select(
-        F.col("key").alias("_key"), F.col("keeper").alias("_keeper"), F.col("repeats").alias("_repeats"))
+    kept = classes.filter(F.col("keeper").eqNullSafe(F.col("class_id"))).select("key", "keeper", "repeats")
+    rows = docs.select(carried(docs), _text_key(F.col("text"), F.col("doc_id")).alias("text_key"))
 
-    def rows(keepers: DataFrame) -> DataFrame:
-        same = (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_keeper"))
-        return docs.withColumn("_text_key", _text_key(F.col("text"), F.col("doc_id"))).join(keepers, same)
+    def of(keepers: DataFrame) -> DataFrame:
+        return rows.join(keepers, (F.col("text_key") == F.col("key")) & F.col("row.doc_id").eqNullSafe(F.col("keeper")))
 
-    once = rows(kept.filter("_repeats = 1"))
-    repeated = rows(kept.filter("_repeats > 1")).dropDuplicates(["_text_key"])
-    return once.unionByName(repeated).select(*docs.columns)
+    once = of(kept.filter("repeats = 1"))
+    repeated = of(kept.filter("repeats > 1")).dropDuplicates(["text_key"])
+    return once.unionByName(repeated).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ nearly full are final.  The others become items themselves and are merged by the
 same rule, in ever fewer groups of bounded size, until one group is left or
 merging no longer saves anything.
 
+Documents may come in a training order.  Sequences are then merged with others near
+them in that order, and numbered by the mean place of their tokens.
+
 A document is its token ids and an end token.  Only documents longer than a
 sequence are cut, every piece but the last being a full sequence.
 """
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,10 +43,10 @@ REMEMBERED = 150_000
 _MARKS = ".,!?;:*$#%&|()[]\"+-=/"
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                    ("ids_crc32", pa.int64()), ("ids", pa.binary())])
+                    ("ids_crc32", pa.int64()), ("place", pa.int64()), ("ids", pa.binary())])
 _SEQUENCES = pa.schema([("used", pa.int32()), ("pieces", pa.list_(_PIECE))])
 _SEQUENCES_DDL = ("used int, pieces array<struct<doc_id: long, piece: int, start: long, length: long, "
-                  "ids_crc32: long, ids: binary>>")
+                  "ids_crc32: long, place: long, ids: binary>>")
 
 
 class WordTokenizer(dict):
@@ -136,12 +139,12 @@ def _batches(sequences: list[tuple[int, list]]) -> Iterator[pa.RecordBatch]:
 def _pack_locally(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     tokenizer, last, items = _tokenizer(path), end.to_bytes(4, "little"), []
     for batch in batches:
-        doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text")
-        for doc_id, text in zip(doc_ids, texts):
+        doc_ids, places, texts = batch.column("doc_id").to_pylist(), batch.column("place").to_pylist(), batch.column("text")
+        for doc_id, place, text in zip(doc_ids, places, texts):
             ids = tokenizer.encode(text.as_py() or "") + last
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[at:at + 4 * capacity]
-                items.append((len(own) // 4, [(doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own if keep_ids else None)]))
+                items.append((len(own) // 4, [(doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), place, own if keep_ids else None)]))
         if len(items) > LOCAL_ITEMS:
             packed = _merged(items, capacity)
             yield from _batches([s for s in packed if s[0] >= capacity - SLACK])
@@ -152,22 +155,39 @@ def _pack_locally(batches: Iterator[pa.RecordBatch], path: str, capacity: int, e
     yield from _batches(_merged(items, capacity))
 
 
-def _merge_group(table: pa.Table, capacity: int) -> pa.Table:
-    items = list(zip(table.column("used").to_pylist(), ([tuple(p.values()) for p in s] for s in table.column("pieces").to_pylist())))
-    return pa.Table.from_batches(_batches(_merged(items, capacity)), schema=_SEQUENCES)
+def _items(table: pa.Table | pa.RecordBatch) -> list[tuple[int, list]]:
+    return list(zip(table.column("used").to_pylist(), ([tuple(p.values()) for p in s] for s in table.column("pieces").to_pylist())))
+
+
+def _merge_underfull(underfull: DataFrame, groups: int, turn: int, capacity: int, ordered: bool) -> DataFrame:
+    """Best-fit merging in ``groups`` groups: of neighbours in the training order, or by a hash that changes with ``turn``."""
+    if ordered:
+        return underfull.withColumn("at", _mean_place()).repartitionByRange(groups, "at").select("used", "pieces").mapInArrow(
+            lambda batches: _batches(_merged([item for batch in batches for item in _items(batch)], capacity)), _SEQUENCES_DDL)
+    first = F.col("pieces")[0]
+    group = F.pmod(F.xxhash64(first["doc_id"], first["piece"], F.lit(turn)), F.lit(groups))
+    return underfull.withColumn("merge_group", group).groupBy("merge_group").applyInArrow(
+        lambda table: pa.Table.from_batches(_batches(_merged(_items(table), capacity)), schema=_SEQUENCES), _SEQUENCES_DDL)
+
+
+def _mean_place() -> Column:
+    """The mean place of a sequence's tokens in the training order."""
+    return F.aggregate("pieces", F.lit(0.0), lambda total, p: total + p["place"] * (p["length"] / F.col("used")))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_token: int = END_TOKEN,
-                   keep_ids: bool = False) -> DataFrame:
+                   keep_ids: bool = False, order: Column | None = None) -> DataFrame:
     """One row for each piece of a document: where its tokens start, how many there are, and its place in a sequence.
 
     Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, and
     with ``keep_ids`` the token ids as little-endian unsigned 32-bit numbers in
-    ``ids``.  A null or empty text is its end token alone.  Repeated rows are
-    packed each for itself, other columns are ignored, and an empty table gives
-    no rows.
+    ``ids``.  ``order``, a whole number for each row of ``docs``, is the training
+    order: it is returned as ``place``, and ``sequence_id`` rises with it.  A null or
+    empty text is its end token alone.  Repeated rows are packed each for itself,
+    other columns are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    ordered = order is not None
+    rows = docs.select(F.col("doc_id").cast("long"), "text", (order if ordered else F.lit(None)).cast("long").alias("place"))
     current = written(rows.mapInArrow(
         lambda batches: _pack_locally(batches, tokenizer_path, capacity, end_token, keep_ids), _SEQUENCES_DDL), "sequences")
     final, full = [], F.col("used") >= capacity - SLACK
@@ -178,22 +198,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         groups = -(-before // MERGE_ITEMS)
         if before < 2:
             break
-        first = F.col("pieces")[0]
-        group = F.pmod(F.xxhash64(first["doc_id"], first["piece"], F.lit(len(final))), F.lit(groups))
-        current = written(underfull.withColumn("merge_group", group).groupBy("merge_group").applyInArrow(
-            lambda table: _merge_group(table, capacity), _SEQUENCES_DDL), "sequences")
+        current = written(_merge_underfull(underfull, groups, len(final), capacity, ordered), "sequences")
         if groups == 1 or current.count() > 0.995 * before:
             underfull = current
             break
     sequences = underfull
     for done in final:
         sequences = sequences.unionByName(done)
+    if ordered:
+        sequences = sequences.withColumn("at", _mean_place()).repartitionByRange("at").sortWithinPartitions("at")
     lengths = F.transform("pieces", lambda p: p["length"])
     numbered = sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "pieces", lengths.alias("lengths"))
-    placed = numbered.select("sequence_id", "lengths", F.posexplode("pieces").alias("place", "p"))
-    offset = F.aggregate(F.slice("lengths", F.lit(1), F.col("place")), F.lit(0).cast("long"), lambda total, n: total + n)
+    placed = numbered.select("sequence_id", "lengths", F.posexplode("pieces").alias("nth", "p"))
+    offset = F.aggregate(F.slice("lengths", F.lit(1), F.col("nth")), F.lit(0).cast("long"), lambda total, n: total + n)
     columns = ["p.doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", offset.alias("offset")]
-    return placed.select(*columns, *(["p.ids"] if keep_ids else []))
+    return placed.select(*columns, *(["p.place"] if ordered else []), *(["p.ids"] if keep_ids else []))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scdflow.llm.rows import carried, unpacked
 from scdflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -377,7 +378,7 @@ def _spelled(spans: list[Span]) -> str:
 
 
 def _over_texts(docs: DataFrame, tagger: SpanTagger | None, schema: str, use: Callable) -> DataFrame:
-    """``docs`` with ``_found``, made by ``use(text, pattern spans, further spans)`` for each row."""
+    """Each row of ``docs`` as ``row`` with ``found``, made by ``use(text, pattern spans, further spans)``."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     @F.pandas_udf(schema)
@@ -387,7 +388,7 @@ def _over_texts(docs: DataFrame, tagger: SpanTagger | None, schema: str, use: Ca
             texts = [t or "" for t in batch]
             yield pd.DataFrame([use(t, *spans) for t, spans in zip(texts, find_spans(texts, shared.value))], columns=names)
 
-    return docs.withColumn("_found", scan(F.col("text")))
+    return docs.select(carried(docs), scan(F.col("text")).alias("found"))
 
 
 def find_private_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
@@ -400,7 +401,7 @@ def find_private_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
         return (*(sum(s[0] == kind for s in sure) for kind in KINDS), hashlib.sha256(_spelled(sure).encode()).hexdigest(), _spelled(sure + further))
 
     schema = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
-    return _over_texts(docs.select("doc_id", "text"), tagger, schema, report).select("doc_id", "_found.*")
+    return _over_texts(docs.select("doc_id", "text"), tagger, schema, report).select("row.doc_id", "found.*")
 
 
 def redact_private_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame:
@@ -417,10 +418,11 @@ def redact_private_data(docs: DataFrame, tagger: SpanTagger | None) -> DataFrame
         return ("".join([*parts, text[last:]]),)
 
     clean = _over_texts(docs, tagger, "text string", redact)
-    clean = clean.withColumn("text", F.when(F.col("text").isNotNull(), F.col("_found.text")))
+    text = F.when(F.col("row.text").isNotNull(), F.col("found.text"))
+    results = {"text": text}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        results["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return unpacked(clean, results)
 
 
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

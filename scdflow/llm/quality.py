@@ -14,14 +14,15 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scdflow.llm.rows import carried, hashed_piece, unpacked
 from scdflow.llm.word_hashes import chunks, words
+from scdflow.llm.working_tables import written
 from scdflow.sources.tables import read_table
 
 SITE, SECTION = "source", "lang"
@@ -110,7 +111,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     fit = (F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     known = labels.filter("quality is not null").select("doc_id", fit.cast("int").alias("fit"), F.xxhash64("doc_id").alias("turn"))
     known = known.orderBy("turn", "fit").limit(SAMPLE_DOCS)
-    rows = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(known), "doc_id").filter("text != ''")
+    rows = docs.select("doc_id", hashed_piece(F.col("text"), SAMPLE_CHARS).alias("text")).join(F.broadcast(known), "doc_id").filter("text != ''")
     rows = rows.select("turn", "fit", "text").toPandas().sort_values(["turn", "text"])
     return QualityModel(rows["text"].tolist(), rows["fit"].to_numpy())
 
@@ -119,16 +120,10 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"_{c}"]) for c in columns])
+def _scored(docs: DataFrame, model: QualityModel, site: str, section: str, columns: list[str]) -> DataFrame:
+    """``(row, evidence, site_quality, section_quality, quality, keep)`` with ``columns`` of ``docs`` in ``row``.
 
-
-def score_quality(docs: DataFrame, model: QualityModel, site: str = SITE, section: str = SECTION) -> DataFrame:
-    """``docs`` with ``evidence`` (from the text alone), ``site_quality``, ``section_quality``, ``quality`` and ``keep``.
-
-    All are probabilities but ``keep``, which is true from a ``quality`` of
-    ``KEEP_FROM``.  A null or blank text is never kept and says nothing about its
-    site.  Null sites and sections are sites and sections of their own.
+    Every text is classified once; what the classifier says is written with the row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -138,27 +133,42 @@ def score_quality(docs: DataFrame, model: QualityModel, site: str = SITE, sectio
             yield pd.Series(shared.value.chances(batch.tolist()))
 
     says = F.coalesce(F.trim("text"), F.lit("")) != ""
-    evidence = F.when(says, chance(F.col("text")))
-    sections = docs.select(site, section, evidence.alias("evidence")).groupBy(site, section).agg(
-        F.coalesce(F.sum("evidence"), F.lit(0.0)).alias("fit"), F.count("evidence").alias("n"))
-    sites = sections.groupBy(site).agg(F.sum("fit").alias("site_fit"), F.sum("n").alias("site_n"))
+    scored = written(docs.select(carried(docs, columns), F.col(site).alias("site"), F.col(section).alias("section"),
+                                 F.when(says, chance(F.col("text"))).alias("evidence")), "quality-evidence")
+    sections = scored.groupBy("site", "section").agg(F.coalesce(F.sum("evidence"), F.lit(0.0)).alias("fit"), F.count("evidence").alias("n"))
+    sites = sections.groupBy("site").agg(F.sum("fit").alias("site_fit"), F.sum("n").alias("site_n"))
     corpus = sites.agg(((F.sum("site_fit") + 1) / (F.sum("site_n") + 2)).alias("prior"))
     shrunk = lambda fit, n, prior: (F.col(fit) + PRIOR_DOCS * F.col(prior)) / (F.col(n) + PRIOR_DOCS)
     sites = sites.join(F.broadcast(corpus), F.lit(True)).select(
-        F.col(site).alias(f"_{site}"), "prior", shrunk("site_fit", "site_n", "prior").alias("site_quality"))
-    sections = sections.join(sites, _same(sections, sites, [site])).select(
-        F.col(site).alias(f"_{site}"), F.col(section).alias(f"_{section}"), "prior", "site_quality", shrunk("fit", "n", "site_quality").alias("section_quality"))
+        F.col("site").alias("of_site"), "prior", shrunk("site_fit", "site_n", "prior").alias("site_quality"))
+    sections = sections.join(sites, F.col("site").eqNullSafe(F.col("of_site"))).select(
+        "of_site", F.col("section").alias("of_section"), "prior", "site_quality", shrunk("fit", "n", "site_quality").alias("section_quality"))
 
-    scored = docs.withColumn("evidence", evidence)
-    joined = scored.join(sections, _same(scored, sections, [site, section]))
+    joined = scored.join(sections, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
     odds = _log_odds(F.col("evidence")) - _log_odds(F.col("prior")) + _log_odds(F.col("section_quality"))
-    quality = F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0))
-    return joined.withColumn("quality", quality).withColumn("keep", F.col("quality") >= KEEP_FROM).select(
-        *docs.columns, "evidence", "site_quality", "section_quality", "quality", "keep")
+    quality = F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0)).alias("quality")
+    return joined.select("row", "evidence", "site_quality", "section_quality", quality).withColumn("keep", F.col("quality") >= KEEP_FROM)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, site: str = SITE, section: str = SECTION, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of ``docs`` (all by default) with ``evidence`` (from the text alone), ``site_quality``, ``section_quality``, ``quality`` and ``keep``.
+
+    All are probabilities but ``keep``, which is true from a ``quality`` of
+    ``KEEP_FROM``.  A null or blank text is never kept and says nothing about its
+    site.  Null sites and sections are sites and sections of their own.  Columns
+    of ``docs`` named like a result are replaced by it.
+    """
+    scored = _scored(docs, model, site, section, columns or docs.columns)
+    return unpacked(scored, {name: F.col(name) for name in ("evidence", "site_quality", "section_quality", "quality", "keep")})
+
+
+def keep_fit(docs: DataFrame, model: QualityModel, site: str = SITE, section: str = SECTION) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, with their columns as they are."""
+    return _scored(docs, model, site, section, docs.columns).filter("keep").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document and whether to keep it."""
     docs = read_table(spark, tables_dir, "documents")
     model = fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs.select("doc_id", SITE, SECTION, "text"), model).drop("text")
+    return score_quality(docs, model, columns=["doc_id", SITE, SECTION])

@@ -6,7 +6,8 @@ costs its running tasks, never the stages before them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scdflow.sources.storage import fresh_location
 
@@ -17,3 +18,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_location(spark, name)
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def stored_place() -> Column:
+    """Where a row of a written table stands: rising from file to file and from row to row.
+
+    Only for a DataFrame that reads Parquet files.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    return F.coalesce(part, F.lit(0)) * F.lit(1 << 32) + F.col("_metadata.row_index")

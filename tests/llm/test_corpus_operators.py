@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from scdflow.llm import chat, mixing, near_duplicates, packing, search
+from scdflow.llm import chat, language, mixing, near_duplicates, packing, private_data, quality, search
 from scdflow.llm.components import connected_components
 from scdflow.llm.word_hashes import shingle_sets
-from scdflow.llm.working_tables import written
+from scdflow.llm.working_tables import stored_place, written
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so") for b in ("ban", "den", "fir", "gol", "hut", "jas", "kem")]
@@ -160,6 +160,16 @@ def test_taken_words_meet_targets_and_positions_follow_demand(spark):
     assert all(texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text) for r in rows)
 
 
+def test_repeated_rows_each_count_towards_the_target(spark):
+    docs = docs_of(spark, [prose(5, 1), prose(40, 2), "x y z"], ("a", "b", "a"))
+    docs = docs.unionByName(docs.filter("doc_id = 0")).unionByName(docs.filter("doc_id = 0"))
+    taken = Counter()
+    for r in mixing.mixed_sizes(docs).collect():
+        taken[r.source] += r.taken
+    rows = mixing.mix_documents(docs).collect()
+    assert Counter(r.source for r in rows for _ in r.text.split()) == taken and taken["a"] == 19
+
+
 def test_demand_is_inverted(spark):
     for slope in (-0.5, 0.0, 0.5, 1.0):
         t = spark.range(1).select(mixing.training_position(F.lit(0.3), F.lit(slope))).first()[0]
@@ -215,8 +225,58 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert search.top_matches(vectors.filter("false"), F.lit(True)).count() == 0
 
 
+def test_large_numbers_are_searched_exactly(spark):
+    big = 1 << 29
+    vectors = spark.createDataFrame([(0, [big, 1]), (1, [big, 3]), (2, [big, 2]), (3, [-big, 9])], "vec_id long, vector array<long>")
+    rows = search.top_matches(vectors, F.col("vec_id") == 0, 2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in rows] == [(1, big * big + 3), (2, big * big + 2)]
+
+
+# any other columns
+
+def test_columns_of_any_name_pass_through(spark, tokenizer_path):
+    taken_names = ("prior", "site_quality", "section_quality", "_source", "quality", "keep", "evidence", "site", "_mix", "_words", "_pass", "_position",
+                   "position", "words", "_key", "_text_key", "key", "_found", "found", "lang_pred", "score", "row", "text_key", "place", "a.b")
+    docs = docs_of(spark, [prose(30, k) + f" mail a{k}@b.cd" for k in range(8)] + [None], ("a", "b"))
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in taken_names])
+    labels = spark.createDataFrame([(k, k % 2, 0) for k in range(8)], "doc_id long, quality int, toxic int")
+    model = quality.fit_quality_model(docs, labels)
+    same = {"near duplicates": near_duplicates.drop_near_duplicates(docs), "mix": mixing.mix_documents(docs),
+            "personal data": private_data.redact_private_data(docs, None), "quality": quality.keep_fit(docs, model)}
+    for name, result in same.items():
+        assert result.columns == docs.columns, name
+        assert all(r[n] == f"{n}{r.doc_id}" for r in result.collect() for n in taken_names), name
+    replaced = {"language": (language.identify_languages(docs, language.fit_language_model(docs)), {"lang_pred", "score", "ambiguous"}),
+                "quality": (quality.score_quality(docs, model), {"evidence", "site_quality", "section_quality", "quality", "keep"})}
+    for name, (result, new) in replaced.items():
+        assert len(result.columns) == len(set(result.columns)) == len({*docs.columns} | new), name
+        assert all(r[n] == f"{n}{r.doc_id}" for r in result.collect() for n in taken_names if n not in new), name
+    assert packing.pack_documents(docs, tokenizer_path).count() == 9
+
+
 # pipeline
 
+def test_sequences_hold_the_mixed_texts_in_training_order(spark, data_root, tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "LOCAL_ITEMS", 20)
+    monkeypatch.setattr(packing, "MERGE_ITEMS", 10)
+    docs = written(mixing.mix_documents(docs_of(spark, [prose(n % 400 + 300, n) for n in range(300)], ("a", "b", "c"))).repartition(1), "stage")
+    rows = corpus_pipeline.STAGES[-1][1](spark, docs, data_root).collect()
+    tokenizer, found = Tokenizer.from_file(tokenizer_path), defaultdict(dict)
+    for r in rows:
+        found[r.place][r.piece] = bytes(r.ids)
+    texts = {r.place: r.text for r in docs.select("text", stored_place().alias("place")).collect()}
+    assert found.keys() == texts.keys() and len(texts) > 250
+    for place, text in texts.items():
+        ids = np.frombuffer(b"".join(found[place][k] for k in range(len(found[place]))), dtype="<u4")
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    tokens, places = Counter(), Counter()
+    for r in rows:
+        tokens[r.sequence_id] += r.length
+        places[r.sequence_id] += r.length * r.place
+    means = [places[s] / tokens[s] for s in sorted(tokens)]
+    assert means == pytest.approx(sorted(means)) and means[-1] - means[0] > 100
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
