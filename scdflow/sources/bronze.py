@@ -15,7 +15,7 @@ line-per-record layout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,12 +70,16 @@ def land(rows: DataFrame, root: str) -> list[str]:
     """Write bronze rows as JSON Lines and mark every folder written; returns those folders.
 
     Binary payloads are written base64-encoded, the JSON writer's encoding of
-    BINARY, and decode back unchanged.
+    BINARY, and decode back unchanged.  The folders are noted while writing, so the
+    rows are read once.
     """
-    spark = rows.sparkSession
+    spark, noted = rows.sparkSession, Observation()
+    if rows.isEmpty():  # Spark notes nothing for a plan that it finds empty
+        return []
     spread_key = F.pmod(F.xxhash64("partition", F.floor(F.col("msg_offset") / FILE_OFFSETS)), F.lit(1 << 20))
     (
-        rows.repartition(*PARTITIONS, spread_key)
+        rows.observe(noted, F.collect_set(F.struct(*PARTITIONS)).alias("folders"))
+        .repartition(*PARTITIONS, spread_key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
@@ -85,7 +89,7 @@ def land(rows: DataFrame, root: str) -> list[str]:
     )
     folders = [
         f"{root}/topic={r['topic']}/year={r['year']}/month={r['month']}/day={r['day']}/batch_id={r['batch_id']}"
-        for r in rows.select(*PARTITIONS).distinct().collect()
+        for r in noted.get["folders"]
     ]
     for folder in folders:
         mark_committed(spark, folder)
