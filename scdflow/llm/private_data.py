@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scdflow.llm.rows import carried, unpacked
@@ -283,10 +283,19 @@ class _Covered:
 
 
 def fit_span_tagger(docs: DataFrame) -> SpanTagger | None:
-    """A tagger trained on ``SAMPLE_CONTEXTS`` contexts of digits and at-signs, the first by their hash; none if there are none."""
+    """A tagger trained on ``SAMPLE_CONTEXTS`` contexts of digits and at-signs; none if there are none.
+
+    They come from as many different texts, the first by their hash, one from each
+    before a second from any.
+    """
+    marked = docs.select("text", F.xxhash64("text").alias("turn"))
+    turns = marked.filter(F.col("text").rlike(MARK)).select("turn").distinct().orderBy("turn").limit(SAMPLE_CONTEXTS)
+    last = turns.agg(F.max("turn")).first()[0]
     near = F.regexp_extract_all("text", F.lit("(?s).{0,30}?" + MARK + ".{0,60}"), F.lit(0))
-    contexts = docs.filter(F.col("text").rlike(MARK)).select(F.explode(near).alias("context")).distinct()
-    sample = [r.context for r in contexts.orderBy(F.xxhash64("context"), "context").limit(SAMPLE_CONTEXTS).collect()]
+    contexts = marked.filter(F.col("turn") <= F.lit(last)).select("turn", F.explode(near).alias("context")).distinct()
+    by_hash = Window.partitionBy("turn").orderBy(F.xxhash64("context"), "context")
+    contexts = contexts.withColumn("nth", F.row_number().over(by_hash)).orderBy("nth", F.xxhash64("context"), "context")
+    sample = [r.context for r in contexts.limit(SAMPLE_CONTEXTS).collect()]
     if not sample:
         return None
     x, y = np.zeros((2 * len(sample), WINDOW), dtype=np.int64), np.zeros((2 * len(sample), WINDOW), dtype=np.int64)
