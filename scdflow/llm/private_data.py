@@ -288,11 +288,13 @@ def fit_span_tagger(docs: DataFrame) -> SpanTagger | None:
     They come from as many different texts, the first by their hash, one from each
     before a second from any.
     """
-    marked = docs.select("text", F.xxhash64("text").alias("turn"))
-    turns = marked.filter(F.col("text").rlike(MARK)).select("turn").distinct().orderBy("turn").limit(SAMPLE_CONTEXTS)
+    marked = docs.select("text", F.xxhash64("text").alias("turn")).filter(F.col("text").rlike(MARK))
+    turns = marked.select("turn").distinct().orderBy("turn").limit(SAMPLE_CONTEXTS)
     last = turns.agg(F.max("turn")).first()[0]
     near = F.regexp_extract_all("text", F.lit("(?s).{0,30}?" + MARK + ".{0,60}"), F.lit(0))
-    contexts = marked.filter(F.col("turn") <= F.lit(last)).select("turn", F.explode(near).alias("context")).distinct()
+    # explode_outer, as Spark would look for contexts in all texts first to filter those that explode drops
+    contexts = marked.filter(F.col("turn") <= F.lit(last)).select("turn", F.explode_outer(near).alias("context"))
+    contexts = contexts.filter("context is not null").distinct()
     by_hash = Window.partitionBy("turn").orderBy(F.xxhash64("context"), "context")
     contexts = contexts.withColumn("nth", F.row_number().over(by_hash)).orderBy("nth", F.xxhash64("context"), "context")
     sample = [r.context for r in contexts.limit(SAMPLE_CONTEXTS).collect()]
