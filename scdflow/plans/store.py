@@ -72,6 +72,8 @@ class DimensionStore:
         order = [c for c in self.spec.attributes if c in changes.columns]
         changes.sortWithinPartitions("batch_day", "change", *order).write.partitionBy("batch_day").parquet(attempt)
         written = [name.split("=", 1)[1] for name in list_below(self.spark, attempt, "batch_day=*")]
+        if not written:  # Spark notes nothing for a plan that it finds empty
+            return {}
         changed = [seen.get["changed"], *[0] * len(written)]
         return {day: {"folder": f"{attempt}/batch_day={day}", "changed": n} for day, n in zip(written, changed)}
 

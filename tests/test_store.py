@@ -11,6 +11,7 @@ from scdflow.plans import store as store_module
 from scdflow.plans.merge_jobs import replay_log_by_day
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import read_text, write_text
+from scdflow.spec import DIM_SCHEMA
 from test_restarts import log_of, records
 
 
@@ -32,6 +33,15 @@ def test_a_small_batch_writes_few_rows(spark, store):
     assert store.current().count() == 200 and store.read().count() == 202
 
 
+def test_an_empty_dimension_and_an_empty_batch_write_nothing(spark, workspace):
+    store = DimensionStore(spark, f"{workspace}/dim")
+    store.initialize(spark.createDataFrame([], DIM_SCHEMA))
+    assert store.merge("empty", records(spark, [(0, 1, "a@x.example", "2026-01-01", "2026-02-01")]).where("false"), "2026-02-01")
+    assert [(c["batch"], c["folder"], c["changed"]) for c in store.commits()] == [("base", None, 0), ("empty", None, 0)]
+    assert store.merge("first", records(spark, [(0, 1, "a@x.example", "2026-01-01", "2026-02-01")]), "2026-02-01")
+    assert [(r.email, r.is_current) for r in store.read().collect()] == [("a@x.example", 1)]
+
+
 def test_closing_rows_writes_no_other_row(spark, store):
     before = spark_rows(store.read())
     closes = store.current().where("email = '7@x.example'").select("surrogate_key", F.lit("2026-02-03").cast("date").alias("end_date"))
