@@ -107,6 +107,25 @@ def bounded_runs(log: DataFrame, ledger: DataFrame, most: int, bucket_size: int
     )
 
 
+def messages_of_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The messages that ``runs`` read, with the other columns of their run.
+
+    ``runs`` has rows as from :func:`bounded_runs`.  Each topic partition's offsets
+    are cut into buckets, and a message is compared only with the runs that reach
+    into its bucket, so the log isn't shuffled.
+    """
+    pair = ["topic", "partition"]
+    spans = runs.groupBy(*pair).agg(F.min("start_offset").alias("_first"), F.max("last_offset").alias("_last"), F.count(F.lit(1)).alias("_runs"))
+    spans = spans.withColumn("_width", F.ceil((F.col("_last") - F.col("_first") + 1) / F.col("_runs")))
+    bucket = lambda offset: F.floor((F.col(offset) - F.col("_first")) / F.col("_width"))
+    reached = runs.join(spans, pair).withColumn("_bucket", F.explode(F.sequence(bucket("start_offset"), bucket("last_offset"))))
+    reached = reached.drop("_first", "_last", "_runs", "_width", "messages")
+    unread = log.join(F.broadcast(spans), pair).where(F.col("offset").between(F.col("_first"), F.col("_last")))
+    found = unread.withColumn("_bucket", bucket("offset")).join(F.broadcast(reached), [*pair, "_bucket"])
+    return found.where(F.col("offset").between(F.col("start_offset"), F.col("last_offset"))).drop(
+        "_bucket", "_first", "_last", "_runs", "_width", "start_offset", "last_offset")
+
+
 def batch_last_offsets(batch: DataFrame, run_time: dt.datetime | str) -> DataFrame:
     """Ledger rows for one consumer run: per pair read, last offset, message count and run time."""
     return batch.groupBy("topic", "partition").agg(

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scdflow.functions.dates import utc_instant
+from scdflow.functions.dates import SECONDS_PER_DAY, utc_date, utc_instant
 from scdflow.functions.keys import message_key
 from scdflow.functions.records import classify_payloads
 from scdflow.operators import offsets
@@ -35,6 +35,8 @@ from scdflow.spec import LEDGER_SCHEMA
 DEFAULT_RUN_TIME = "2026-04-01 00:00:00"
 #: Messages that one run of a catch-up reads from a topic partition at most.
 RUN_MESSAGES = 1000
+#: Times that a catch-up reads the log to land its runs at most.
+LANDINGS = 8
 
 
 def run_id(run_time: dt.datetime | str, positions: DataFrame) -> str:
@@ -123,20 +125,33 @@ def _plan_unread(log: DataFrame, ledger_path: str, plan_path: str, run_time: dt.
         runs.withColumn("run_no", F.col("run_no") + last).repartition(1).write.mode("append").parquet(plan_path)
 
 
+def with_run_ids(runs: DataFrame) -> DataFrame:
+    """Planned runs with their ``batch_id``, the :func:`run_id` of their time and the positions they reach."""
+    second = F.pmod(F.unix_seconds("exec_date"), F.lit(SECONDS_PER_DAY))
+    clock = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    reached = F.bit_xor(F.xxhash64("topic", "partition", "last_offset"))
+    ids = runs.groupBy("run_no", "exec_date").agg(reached.alias("_reached")).select("run_no", F.format_string(
+        "run-%sT%02d%02d%02d-%016x", F.regexp_replace(utc_date("exec_date").cast("string"), "-", ""), *clock, "_reached").alias("batch_id"))
+    return runs.join(ids, "run_no")
+
+
 def _land_open_runs(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str) -> None:
-    """Land the planned runs that the ledger doesn't have, in order, each followed by its ledger rows."""
+    """Land the planned runs that the ledger doesn't have, in order, each before its ledger rows.
+
+    However many runs there are, the log is read ``LANDINGS`` times at most: each time
+    lands as many runs in a row, every one in folders of its own.
+    """
     spark = log.sparkSession
     plan = spark.read.parquet(plan_path)
     known = offsets.high_water(current_ledger(spark, ledger_path)).select("topic", "partition", F.col("last_offset").alias("_known"))
     open_runs = plan.join(known, ["topic", "partition"], "left").where("_known is null or last_offset > _known")
-    for (run_no,) in open_runs.select("run_no").distinct().orderBy("run_no").collect():
-        run = plan.where(F.col("run_no") == run_no)
-        first, last, when = run.agg(F.min("start_offset"), F.max("last_offset"), F.max("exec_date")).first()
-        ranges = run.select("topic", "partition", "start_offset", "last_offset")
-        unread = log.where(F.col("offset").between(first, last)).join(ranges, ["topic", "partition"])
-        unread = unread.where(F.col("offset").between(F.col("start_offset"), F.col("last_offset"))).select(*log.columns)
-        bronze.land(bronze.landing_rows(messages(unread), F.lit(when), run_id(when, ranges)), bronze_root)
-        advance_ledger(run.withColumnRenamed("topic", "kafka_topic"), ledger_path)
+    numbers = [run_no for (run_no,) in open_runs.select("run_no").distinct().orderBy("run_no").collect()]
+    together = max(1, -(-len(numbers) // LANDINGS))
+    for at in range(0, len(numbers), together):
+        runs = plan.where(F.col("run_no").isin(numbers[at:at + together]))
+        unread = offsets.messages_of_runs(log, with_run_ids(runs)).withColumnsRenamed({"offset": "msg_offset", "timestamp": "ts"})
+        bronze.land(bronze.landing_rows(unread, F.col("exec_date"), F.col("batch_id")), bronze_root)
+        advance_ledger(runs.withColumnRenamed("topic", "kafka_topic"), ledger_path)
 
 
 def catch_up(log: DataFrame, ledger_path: str, bronze_root: str, plan_path: str, run_time: dt.datetime | str,

@@ -92,6 +92,20 @@ def test_repeated_catch_up_lands_what_the_log_has_gained(spark, data_root, works
     assert spark_rows(ingest_jobs.catch_up(log, ledger, bronze, plan, "2026-04-03 00:00:00")) == runs
 
 
+def test_a_long_catch_up_reads_the_log_a_few_times(spark, data_root, workspace, monkeypatch):
+    log, stored = tables(spark, data_root, "crm_topic", "offset_ledger")
+    ledger, bronze = f"{workspace}/ledger", f"{workspace}/bronze"
+    stored.write.parquet(ledger)
+    land, landings = ingest_jobs.bronze.land, []
+    monkeypatch.setattr(ingest_jobs.bronze, "land", lambda *given: landings.append(land(*given)))
+    runs = ingest_jobs.catch_up(log, ledger, bronze, f"{workspace}/runs", "2026-04-01 23:59:00", 20)
+    assert len(landings) <= ingest_jobs.LANDINGS < runs.select("run_no").distinct().count()
+    found = read_bronze(spark, bronze).groupBy("batch_id", "topic", "partition").agg(F.max("msg_offset"), F.count("*")).drop("batch_id")
+    assert spark_rows(found) == spark_rows(runs.select("topic", "partition", "last_offset", "messages"))
+    first = runs.where("run_no = 1").select("topic", "partition", "last_offset")
+    assert any(ingest_jobs.run_id("2026-04-01 23:59:00", first) in folder for folder in landings[0])
+
+
 def test_database_reads_are_cut_by_day():
     options = read_options("jdbc:x:y", "dim", dt.date(2026, 1, 1), dt.date(2026, 3, 1), 8)
     assert options["partitionColumn"] == "effective_date" and options["numPartitions"] == "8"
