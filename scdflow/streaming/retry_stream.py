@@ -15,11 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scdflow.operators.offsets import OFFSET_BUCKET
-from scdflow.operators.ordering import bucketed_previous, bucketed_running_max
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
 from scdflow.sources.topic import messages
@@ -29,26 +28,55 @@ from scdflow.streaming.source import batch_time, read_log_stream, run_to_end
 WINDOW = dt.timedelta(hours=1)
 
 PARTITION = ["topic", "partition"]
-COPY = [*PARTITION, "key_digest", "value_digest"]
+DIGESTS = ["key_digest", "value_digest"]
+COPY = [*PARTITION, *DIGESTS]
 MEMORY_SCHEMA = "topic STRING, partition INT, key_digest STRING, value_digest STRING, msg_offset BIGINT, clock TIMESTAMP"
 PASSED_SCHEMA = "topic STRING, partition INT, msg_offset BIGINT, ts TIMESTAMP, payload BINARY"
 
 
-def with_copies(batch: DataFrame, memory: DataFrame) -> DataFrame:
-    """Remembered messages and those of ``batch`` by digest and ``clock``, each with its nearest copy before it in ``previous``."""
-    new = batch.select(*PARTITION, "msg_offset", "ts", F.sha2("key", 256).alias("key_digest"), F.sha2("value", 256).alias("value_digest"))
-    before = memory.groupBy(*PARTITION).agg(F.max("clock").alias("_so_far"))
-    timed = bucketed_running_max(new, PARTITION, "msg_offset", "ts", OFFSET_BUCKET, name="_earlier").join(before, PARTITION, "left")
-    timed = timed.select(*COPY, "msg_offset", F.greatest("ts", "_earlier", "_so_far").alias("clock"), F.lit(True).alias("is_new"))
-    rows = timed.unionByName(memory.withColumn("is_new", F.lit(False)))
-    return bucketed_previous(rows, COPY, F.floor(F.col("msg_offset") / OFFSET_BUCKET), ["msg_offset"], ["clock"])
+def known_messages(batch: DataFrame, memory: DataFrame) -> DataFrame:
+    """The messages of ``batch`` by digest, and the remembered ones with their clock for a timestamp."""
+    new = batch.select(*PARTITION, F.sha2("key", 256).alias("key_digest"), F.sha2("value", 256).alias("value_digest"), "msg_offset", "ts")
+    return new.withColumn("is_new", F.lit(True)).unionByName(memory.withColumnRenamed("clock", "ts").withColumn("is_new", F.lit(False)))
 
 
-def still_remembered(copies: DataFrame, window: dt.timedelta) -> DataFrame:
-    """The last copy of every message whose clock is within ``window`` of its topic partition's."""
-    last = copies.groupBy(*COPY).agg(F.max(F.struct("msg_offset", "clock")).alias("_last")).select(*COPY, "_last.*")
-    now = last.groupBy(*PARTITION).agg(F.max("clock").alias("_now"))
-    return last.join(now, PARTITION).where(F.col("clock") >= F.col("_now") - F.lit(window)).drop("_now")
+def with_clock(known: DataFrame) -> DataFrame:
+    """Add ``clock``, the greatest timestamp up to each message, and the ``_bucket`` of offsets within which it was looked for.
+
+    What earlier buckets contribute is one number for each of them, sent to the rows.
+    """
+    known = known.withColumn("_bucket", F.floor(F.col("msg_offset") / OFFSET_BUCKET))
+    earlier = Window.partitionBy(*PARTITION).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    latest = known.groupBy(*PARTITION, "_bucket").agg(F.max("ts").alias("_latest"))
+    latest = latest.select(*PARTITION, "_bucket", F.max("_latest").over(earlier).alias("_so_far"))
+    up_to_here = Window.partitionBy(*PARTITION, "_bucket").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = known.join(F.broadcast(latest), [*PARTITION, "_bucket"])
+    return timed.withColumn("clock", F.greatest("_so_far", F.max("ts").over(up_to_here))).drop("_so_far")
+
+
+def retries(known: DataFrame, window: dt.timedelta) -> DataFrame:
+    """Positions of the new messages whose nearest copy before them has a clock at most ``window`` behind.
+
+    Copies are looked for within a bucket of offsets first.  Only the first message of
+    a bucket is then compared with the buckets before, so that bytes sent very often
+    don't meet in one task.
+    """
+    copies = Window.partitionBy(*PARTITION, "_bucket", *DIGESTS)
+    timed = with_clock(known).withColumns({"_before": F.lag("clock").over(copies.orderBy("msg_offset")), "_last": F.max("clock").over(copies)})
+    firsts = Window.partitionBy(*COPY, F.when(F.col("_before").isNotNull(), F.col("msg_offset"))).orderBy("_bucket")
+    before = F.coalesce("_before", F.lag("_last").over(firsts))
+    return timed.drop("ts").withColumn("_before", before).where("is_new").where(F.col("clock") <= F.col("_before") + F.lit(window)).select(*PARTITION, "msg_offset")
+
+
+def still_remembered(known: DataFrame, window: dt.timedelta) -> DataFrame:
+    """The last copy of every message whose clock is within ``window`` of its topic partition's.
+
+    Those are the messages from the first one on that is stamped within the window.
+    """
+    now = known.groupBy(*PARTITION).agg(F.max("ts").alias("_now"))
+    since = known.join(F.broadcast(now), PARTITION).where(F.col("ts") >= F.col("_now") - F.lit(window)).groupBy(*PARTITION).agg(F.min("msg_offset").alias("_since"))
+    recent = with_clock(known.join(F.broadcast(since), PARTITION).where("msg_offset >= _since").drop("_since"))
+    return recent.groupBy(*COPY).agg(F.max(F.struct("msg_offset", "clock")).alias("_last")).select(*COPY, "_last.*")
 
 
 def pass_on(df: DataFrame, batch_id: int, root: str, checkpoint: str, window: dt.timedelta) -> None:
@@ -56,15 +84,13 @@ def pass_on(df: DataFrame, batch_id: int, root: str, checkpoint: str, window: dt
     spark, folder = df.sparkSession, f"batch={batch_id:010d}"
     now = F.lit(batch_time(spark, checkpoint, batch_id))
     bronze.land(bronze.landing_rows(messages(df), now, stream_batch_id(batch_id)), f"{root}/bronze")
-    landed = bronze.read_bronze(spark, f"{root}/bronze", batch_id=stream_batch_id(batch_id))
     memory = spark.createDataFrame([], MEMORY_SCHEMA)
     if batch_id > 0:
         memory = spark.read.schema(MEMORY_SCHEMA).parquet(f"{root}/memory/batch={batch_id - 1:010d}")
-    copies = with_copies(messages(df), memory)
-    retries = copies.where("is_new").where(F.col("clock") <= F.col("previous.clock") + F.lit(window)).select(*PARTITION, "msg_offset")
-    passed = landed.join(retries, [*PARTITION, "msg_offset"], "left_anti")
-    passed.select(*PARTITION, "msg_offset", "ts", F.col("payload_bytes").alias("payload")).write.mode("overwrite").parquet(f"{root}/passed/{folder}")
-    still_remembered(copies, window).write.mode("overwrite").parquet(f"{root}/memory/{folder}")
+    known = known_messages(messages(df), memory)
+    passed = messages(df).join(retries(known, window), [*PARTITION, "msg_offset"], "left_anti")
+    passed.select(*PARTITION, "msg_offset", "ts", F.col("value").alias("payload")).write.mode("overwrite").parquet(f"{root}/passed/{folder}")
+    still_remembered(known, window).write.mode("overwrite").parquet(f"{root}/memory/{folder}")
 
 
 def start_passing_on(spark: SparkSession, source: str, root: str, checkpoint: str, window: dt.timedelta = WINDOW, fmt: str = "parquet",

@@ -51,6 +51,26 @@ def test_retries_are_recognised_across_micro_batches_and_restarts(spark, workspa
     assert {r.msg_offset for r in remembered.collect()} == {11}
 
 
+def test_retries_are_found_beyond_a_bucket_of_offsets_with_little_shuffling(spark, monkeypatch):
+    start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [("t", o % 2, o, start + dt.timedelta(minutes=o * 7 % 31 + 5 * o), None, bytes([o * o % 11])) for o in range(120)]  # made up for the test
+    batch = spark.createDataFrame(rows, "topic string, partition int, msg_offset bigint, ts timestamp, key binary, value binary")
+    known = retry_stream.known_messages(batch, spark.createDataFrame([], retry_stream.MEMORY_SCHEMA))
+    expected, clock, last = set(), {}, {}
+    for _, p, o, ts, _, value in rows:
+        clock[p] = max(ts, clock.get(p, ts))
+        if (p, value) in last and clock[p] - last[p, value] <= retry_stream.WINDOW:
+            expected.add(o)
+        last[p, value] = clock[p]
+    assert 0 < len(expected) < 110
+    for size in (7, 1000):
+        monkeypatch.setattr(retry_stream, "OFFSET_BUCKET", size)
+        found = retry_stream.retries(known, retry_stream.WINDOW)
+        assert sorted(r.msg_offset for r in found.collect()) == sorted(expected)
+    # Two for the messages, two for the one number kept of each bucket.
+    assert found._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange hashpartitioning") <= 4
+
+
 def test_publishing_again_continues_the_offsets(spark, data_root, workspace):
     offsets = [{r.msg_offset for r in producer_jobs.publish_prospects(spark, f"{data_root}/odd", workspace).collect()} for _ in range(2)]
     assert len(offsets[0]) == len(offsets[1]) and max(offsets[0]) + 1 == min(offsets[1])
