@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import SECONDS_PER_DAY
-from scdflow.functions.records import decode_utf8, json_type, parse_json_text
+from scdflow.functions.records import _evaluate_once, decode_utf8, json_type, parse_json_text
 from scdflow.operators.reports import fold_email
 from scdflow.sources import bronze
 from scdflow.sources.storage import fresh_location
@@ -85,11 +85,12 @@ def stored_records(log: DataFrame, objects: DataFrame, dim: DataFrame, prospects
         return F.to_json(F.struct(*names), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
 
     log = spread(log.select("topic", "partition", "offset", "timestamp", decode_utf8("value").alias("text")))
+    log = _evaluate_once(log.withColumn("json", parse_json_text("text")))  # a filter on the email would parse every text again
     elements = bronze.archive_elements(objects).join(objects.select("path", "modificationTime"), "path")
     # An instant of its own for midnight UTC, whatever the session's time zone.
     midnight = F.timestamp_seconds(F.unix_date("effective_date") * F.lit(SECONDS_PER_DAY).cast("long"))
     parts = [
-        rows(log, "log", F.concat_ws("/", "topic", "partition", "offset"), email_of(parse_json_text("text")), F.col("timestamp"), F.col("text")),
+        rows(log, "log", F.concat_ws("/", "topic", "partition", "offset"), email_of(F.col("json")), F.col("timestamp"), F.col("text")),
         rows(elements, "archive", F.concat_ws("#", "path", "position"), email_of(F.col("element")), F.col("modificationTime"), F.col("element_text")),
         rows(dim, "dimension", F.col("surrogate_key"), F.col("email"), midnight, fields("nome", "sobrenome", "idade", "email", "data_cadastro", "end_date")),
         rows(prospects, "prospects", F.col("prospect_id").cast("string"), F.col("email"), F.col("captured_at"), fields("nome", "sobrenome", "idade", "email")),

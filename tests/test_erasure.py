@@ -3,8 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from scdflow.plans.erasure_jobs import DEFAULT_EMAILS, erase_customers, erase_from_archive
+from scdflow.plans.erasure_jobs import DEFAULT_EMAILS, erase_customers, erase_from_archive, is_listed, stored_records
 
 
 def test_only_listed_elements_go(spark):
@@ -43,3 +44,11 @@ def test_archive_and_dimension_are_rewritten(spark, data_root, workspace, folder
     dim = spark.read.parquet(f"{tables}/client_dim.parquet").select("surrogate_key", "email").collect()
     kept = spark.read.parquet(f"{workspace}/dimension").select("surrogate_key").collect()
     assert sorted(r[0] for r in kept) == sorted(r.surrogate_key for r in dim if not listed(r.email))
+
+
+def test_an_export_parses_each_message_once(spark, data_root):
+    log, objects, dim, prospects = (spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("crm_topic", "bronze_objects", "client_dim", "prospects"))
+    found = stored_records(log, objects, dim, prospects).where(is_listed(F.col("email"), DEFAULT_EMAILS))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+    # One parse of a message's text is named three times in a plan, whose tasks then share it.
+    assert sum(line.count("parsejson") for line in plan.splitlines() if "text#" in line) == 3
