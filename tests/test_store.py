@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from scdflow.plans import store as store_module
-from scdflow.plans.merge_jobs import replay_log_by_day
+from scdflow.plans.merge_jobs import replay_log_by_day, scd2_initial_load
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import read_text, write_text
 from scdflow.spec import DIM_SCHEMA
@@ -42,6 +42,14 @@ def test_an_empty_dimension_and_an_empty_batch_write_nothing(spark, workspace):
     assert [(r.email, r.is_current) for r in store.read().collect()] == [("a@x.example", 1)]
 
 
+def test_an_initial_load_takes_the_records_of_its_day_if_there_are_any(spark, workspace):
+    log_of(spark, [(0, 1, "a@x.example", "2026-01-01", "2026-02-01"), (0, 2, "a@x.example", "2026-01-05", "2026-02-01"),
+                   (0, 3, "b@x.example", "2026-01-01", "2026-02-02")]).write.parquet(f"{workspace}/tables/crm_topic.parquet")
+    loaded = {day: scd2_initial_load(spark, f"{workspace}/tables", day, f"{workspace}/{day}").collect() for day in ("2026-02-01", "2026-02-03")}
+    assert sorted((r.email, r.data_cadastro.day, r.is_current) for r in loaded["2026-02-01"]) == [("a@x.example", 1, 0), ("a@x.example", 5, 1)]
+    assert loaded["2026-02-03"] == []
+
+
 def test_closing_rows_writes_no_other_row(spark, store):
     before = spark_rows(store.read())
     closes = store.current().where("email = '7@x.example'").select("surrogate_key", F.lit("2026-02-03").cast("date").alias("end_date"))
