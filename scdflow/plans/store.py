@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from scdflow.functions.dates import as_date
 from scdflow.operators.scd2 import filter_current, merge_changes, with_close_outs
 from scdflow.sources.storage import list_below, read_text, write_text
-from scdflow.sources.tables import by_folder
+from scdflow.sources.tables import by_folder, small_tasks
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 BASE_BATCH = "base"
@@ -70,7 +70,8 @@ class DimensionStore:
         changes = changes.observe(seen, F.count_if(F.col("change") != "history").alias("changed"))
         changes = changes.hint("rebalance", "batch_day") if days == 1 else by_folder(changes, days, self.spec.surrogate, "batch_day")
         order = [c for c in self.spec.attributes if c in changes.columns]
-        changes.sortWithinPartitions("batch_day", "change", *order).write.partitionBy("batch_day").parquet(attempt)
+        with small_tasks(self.spark):
+            changes.sortWithinPartitions("batch_day", "change", *order).write.partitionBy("batch_day").parquet(attempt)
         written = [name.split("=", 1)[1] for name in list_below(self.spark, attempt, "batch_day=*")]
         if not written:  # Spark notes nothing for a plan that it finds empty
             return {}
