@@ -11,6 +11,7 @@ from scdflow.plans import store as store_module
 from scdflow.plans.merge_jobs import replay_log_by_day, scd2_initial_load
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import read_text, write_text
+from scdflow.sources.tables import small_tasks
 from scdflow.spec import DIM_SCHEMA
 from test_restarts import log_of, records
 
@@ -108,3 +109,26 @@ def test_messages_gained_on_merged_days_are_merged_later(spark, workspace):
 def test_a_text_is_written_once(spark, workspace):
     assert write_text(spark, f"{workspace}/one", "first") and not write_text(spark, f"{workspace}/one", "second")
     assert read_text(spark, f"{workspace}/one") == "first"
+
+
+def test_changes_are_written_in_small_tasks(spark, store, monkeypatch):
+    names = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    before, seen = [spark.conf.get(name, None) for name in names], []
+
+    class Watched:
+        def __init__(self, session):
+            self.tasks = small_tasks(session)
+
+        def __enter__(self):
+            self.tasks.__enter__()
+            seen.append([spark.conf.get(name) for name in names])
+
+        def __exit__(self, *error):
+            return self.tasks.__exit__(*error)
+
+    monkeypatch.setattr(store_module, "small_tasks", Watched)
+    store.merge("second", records(spark, [(0, 900, "5@x.example", "2026-01-02", "2026-02-02")]), "2026-02-02")
+    assert seen == [["8m", "200"]] and [spark.conf.get(name, None) for name in names] == before
+    with pytest.raises(ValueError), small_tasks(spark):
+        raise ValueError
+    assert [spark.conf.get(name, None) for name in names] == before
