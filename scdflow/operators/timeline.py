@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scdflow.functions.dates import as_date
+from scdflow.sources.tables import shuffle_parts
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 
@@ -115,6 +116,26 @@ def restate(dim: DataFrame, late_day: dt.date | str, true_day: dt.date | str, sp
     )
 
 
+def _next_days(days: Column) -> Column:
+    """For each registration day, from when on which later one is the next known: ``valid_from``, ``known_from``, ``next``.
+
+    ``days`` are a key's registration days, the latest first, each with the day
+    ``since`` when it is known.  The next one moves closer whenever a day in between is
+    first heard of, so a later day counts only if it was known before all between.
+    """
+    def add(found: Column, day: Column) -> Column:
+        newer = F.filter(found["ahead"], lambda x: x["since"] > day["since"])
+        known = F.filter(found["ahead"], lambda x: x["since"] <= day["since"])
+        steps = F.transform(F.concat(newer, F.slice(known, 1, 1)), lambda x: F.struct(
+            day["valid_from"].alias("valid_from"), F.greatest(x["since"], day["since"]).alias("known_from"), x["valid_from"].alias("next")))
+        ahead = F.concat(F.array(day), F.filter(known, lambda x: x["since"] < day["since"]))
+        return F.struct(ahead.alias("ahead"), F.concat(found["steps"], steps).alias("steps"))
+
+    none = F.struct(F.array().cast("array<struct<valid_from:date,since:date>>").alias("ahead"),
+                    F.array().cast("array<struct<valid_from:date,known_from:date,next:date>>").alias("steps"))
+    return F.aggregate(days, none, add, lambda found: found["steps"])
+
+
 def bitemporal(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     """What was believed on any day about any other day, as rectangles of both.
 
@@ -125,19 +146,16 @@ def bitemporal(dim: DataFrame, spec: DimensionSpec = CUSTOMER) -> DataFrame:
     the same; both intervals leave out their last day.
 
     Work within a key grows with its days, not its versions: one row is kept for each
-    registration and processing day.
+    registration and processing day.  These rows are then shuffled once more, by key.
     """
     day, open_end = [spec.key, "valid_from"], F.lit(spec.open_end)
     values = F.struct(spec.valid_to, *spec.attributes)
     told = dim.groupBy(spec.key, F.col(spec.sequence).alias("valid_from"), F.col(spec.valid_from).alias("known_from")).agg(F.max(values).alias("told"))
+    told = told.repartition(shuffle_parts(dim.sparkSession), spec.key)
 
-    # The next registration day known moves closer whenever one in between is first heard of.
     first = told.groupBy(*day).agg(F.min("known_from").alias("since"))
-    later = Window.partitionBy(spec.key).orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
-    first = first.withColumn("later", F.collect_list(F.struct("since", "valid_from")).over(later))
-    heard = first.select(*day, F.explode(F.transform("later", lambda x: F.struct(
-        F.greatest(x["since"], F.col("since")).alias("known_from"), x["valid_from"].alias("next")))).alias("x")).select(*day, "x.*")
-    heard = heard.groupBy(*day, "known_from").agg(F.min("next").alias("next"))
+    days = first.groupBy(spec.key).agg(F.collect_list(F.struct("valid_from", "since")).alias("days"))
+    heard = days.select(spec.key, F.inline(_next_days(F.sort_array("days", asc=False))))
 
     so_far = Window.partitionBy(*day).orderBy("known_from")
     steps = told.unionByName(heard, allowMissingColumns=True).groupBy(*day, "known_from").agg(F.max("told").alias("told"), F.min("next").alias("next"))

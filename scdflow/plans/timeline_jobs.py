@@ -8,13 +8,14 @@ from scdflow.functions.dates import utc_date
 from scdflow.operators import timeline
 from scdflow.plans.merge_jobs import SCD2_MERGE_SQL, scd2_replay
 from scdflow.sources.storage import fresh_location
-from scdflow.sources.tables import read_table
+from scdflow.sources.tables import read_table, small_tasks
 
 
 def merged_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension after the whole log, written once so that its readers don't merge again."""
     path = fresh_location(spark, "merged_dimension")
-    scd2_replay(spark, tables_dir).write.parquet(path)
+    with small_tasks(spark):
+        scd2_replay(spark, tables_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -4,8 +4,9 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from scdflow.operators.timeline import base_daily, restate
+from scdflow.operators.timeline import _next_days, base_daily, restate
 from scdflow.plans.timeline_jobs import dim_restatement
 from scdflow.spec import DIM_SCHEMA, OPEN_END
 
@@ -62,3 +63,14 @@ def test_late_batch_no_longer_cuts_the_version_after_it(spark):
 
 def test_customer_base_of_an_empty_dimension(spark):
     assert base_daily(spark.createDataFrame([], DIM_SCHEMA)).collect() == []
+
+
+def test_only_days_that_come_to_be_the_next_are_kept(spark):
+    day = [dt.date(2026, 1, d) for d in range(1, 32)]
+
+    def steps(known):
+        days = spark.createDataFrame([(sorted(known, reverse=True),)], "days array<struct<valid_from:date,since:date>>")
+        return [(r.valid_from.day, r.known_from.day, r.next.day) for r in days.select(F.inline(_next_days(F.col("days")))).collect()]
+
+    assert sorted(steps([(d, day[30]) for d in day])) == [(d, 31, d + 1) for d in range(1, 31)]
+    assert sorted(steps([(day[0], day[0]), (day[1], day[9]), (day[2], day[4]), (day[3], day[7])])) == [(1, 5, 3), (1, 10, 2), (2, 10, 3), (3, 8, 4)]
