@@ -217,14 +217,22 @@ def landed_messages(landed: DataFrame) -> DataFrame:
     return landed.select("topic", "partition", "msg_offset", "ts", F.col("payload_bytes").alias("value"))
 
 
-def merge_landed(store: DimensionStore, landed: DataFrame, batch_id: str, day: dt.date, quarantine_root: str) -> None:
-    """Validate a landed batch, quarantine its invalid messages and merge the rest in one commit."""
+def merge_landed(store: DimensionStore, landed: DataFrame, batch_id: str, day: dt.date, quarantine_root: str) -> DataFrame:
+    """Validate a landed batch, quarantine its invalid messages and merge the rest in one commit; returns the validated batch.
+
+    The batch is kept beside the dimension once its messages are parsed, as the merge
+    reads it several times.
+    """
+    validated = f"{store.root}/validated/batch_id={batch_id}"
     classified = classify_payloads(spread(landed_messages(landed)), "value")
-    quarantine_rows(classified).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
-    records = classified.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
-    positions = [r.asDict() for r in offsets.batch_last_offsets(landed.withColumnRenamed("msg_offset", "offset"), day.isoformat())
+    keep_bytes = F.when(F.col("reason").isNotNull(), F.col("value"))
+    classified.select(*RECORD_COLUMNS, keep_bytes.alias("value"), "reason").write.mode("overwrite").parquet(validated)
+    batch = store.spark.read.parquet(validated)
+    quarantine_rows(batch).write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
+    positions = [r.asDict() for r in offsets.batch_last_offsets(batch.withColumnRenamed("msg_offset", "offset"), day.isoformat())
                  .select("kafka_topic", "partition", "last_offset").collect()]
-    store.merge(batch_id, records, day, positions)
+    store.merge(batch_id, batch.where(F.col("reason").isNull()).select(*RECORD_COLUMNS), day, positions)
+    return batch
 
 
 def catch_up_ledger(store: DimensionStore, ledger_path: str, run_time: dt.datetime | str) -> None:
@@ -253,8 +261,8 @@ def consume_and_merge(store: DimensionStore, log: DataFrame, ledger_path: str, b
         return False
     bid = landed.select("batch_id").first()[0]
     day = utc_instant(run_time).date()
-    merge_landed(store, landed, bid, day, f"{bronze_root}/_quarantine")
-    advance_ledger(ledger_rows(landed, run_time), ledger_path)
+    batch = merge_landed(store, landed, bid, day, f"{bronze_root}/_quarantine")
+    advance_ledger(ledger_rows(batch, run_time), ledger_path)
     return True
 
 

@@ -30,12 +30,13 @@ def merge_micro_batch(df: DataFrame, batch_id: int, store: DimensionStore, bronz
     spark = df.sparkSession
     now = batch_time(spark, checkpoint, batch_id)
     bid = stream_batch_id(batch_id)
-    if not store.has(bid):
+    merged = store.has(bid)
+    if not merged:
         bronze.land(bronze.landing_rows(messages(df), F.lit(now), bid), bronze_root)
-        landed = bronze.read_bronze(spark, bronze_root, batch_id=bid)
-        merge_landed(store, landed, bid, now.date(), f"{bronze_root}/_quarantine")
-    landed = bronze.read_bronze(spark, bronze_root, batch_id=bid)
-    advance_ledger(ledger_rows(landed, now), ledger_path)
+    batch = bronze.read_bronze(spark, bronze_root, batch_id=bid)
+    if not merged:
+        batch = merge_landed(store, batch, bid, now.date(), f"{bronze_root}/_quarantine")
+    advance_ledger(ledger_rows(batch, now), ledger_path)
 
 
 def start_merge(spark: SparkSession, source: str, store: DimensionStore, ledger_path: str, bronze_root: str,

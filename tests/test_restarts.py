@@ -125,6 +125,20 @@ def test_a_run_that_stopped_before_its_ledger_rows_is_not_merged_again(spark, wo
     assert store.read().count() == 41
 
 
+def test_a_landed_batch_is_parsed_once(spark, workspace, monkeypatch):
+    log = log_of(spark, [(0, k, f"{k}@x.example", "2026-01-01", "2026-02-01") for k in range(10)])
+    store, merge, read = DimensionStore(spark, f"{workspace}/dim"), DimensionStore.merge, []
+    store.initialize(None)
+
+    def watched(self, batch_id, records, *more):
+        read.extend(records.inputFiles())
+        return merge(self, batch_id, records, *more)
+
+    monkeypatch.setattr(DimensionStore, "merge", watched)
+    assert ingest_jobs.consume_and_merge(store, log, f"{workspace}/ledger", f"{workspace}/bronze", "2026-02-01 10:00:00")
+    assert read and all(path.endswith(".parquet") for path in read) and store.read().count() == 10
+
+
 def test_draws_do_not_depend_on_the_partitioning(spark):
     pool = spark.createDataFrame([("n", "s", k, f"{k}@x.example") for k in range(500)], "nome string, sobrenome string, idade int, email string")
     draws = [spark_rows(resample_changes(pool.repartition(n), 100, "2026-03-01", 7)) for n in (1, 13)]
