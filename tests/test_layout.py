@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
-from scdflow.operators import scd2, validation
+from scdflow.operators import rekey, scd2, validation
 from scdflow.plans import layout_jobs, merge_jobs
 from scdflow.sources import layout
 from scdflow.sources.tables import read_table
@@ -45,6 +45,13 @@ def test_only_the_batch_is_shuffled_to_a_bucketed_dimension(spark, data_root, wo
             spark.conf.set(name, value)
 
 
+def test_rekeying_shuffles_whole_rows_once(dim):
+    found = rekey.rekeyed(dim)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
 def test_a_search_skips_row_groups_without_the_email(spark, dim, workspace):
     layout.write_with_bloom_filter(dim.repartition(20, "surrogate_key"), "email", 2000, f"{workspace}/dim")
     email = dim.groupBy("email").count().where("count = 1").agg(F.min("email")).first()[0]
