@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from scdflow.functions.dates import as_date
 from scdflow.operators.scd2 import filter_current, merge_changes, with_close_outs
 from scdflow.sources.storage import list_below, read_text, write_text
-from scdflow.sources.tables import by_folder, small_tasks
+from scdflow.sources.tables import TASK_ROWS, by_folder, small_tasks
 from scdflow.spec import CUSTOMER, DimensionSpec
 
 BASE_BATCH = "base"
@@ -111,7 +111,17 @@ class DimensionStore:
         fold, *later = self._since_fold(commits) or [None]
         if not later:
             return self._read(commits and [fold], "open")
-        return with_close_outs(self._read([fold, *later], "open"), self._read(later, "close"), self.spec)
+        return with_close_outs(self._read([fold, *later], "open"), self._read(later, "close"), self.spec, self._parts(fold, later))
+
+    def _parts(self, fold: dict, later: list[dict]) -> int | None:
+        """Into how many parts to deal open rows to close them, so that a task's share does not grow with the dimension.
+
+        None where Spark's own number is enough, or where the close-outs are so few
+        that it may send them to all tasks rather than deal out the open rows.
+        """
+        changed = sum(c["changed"] for c in later)
+        parts = -(-(fold["changed"] + changed) // TASK_ROWS)
+        return parts if changed > TASK_ROWS and parts > int(self.spark.conf.get("spark.sql.shuffle.partitions")) else None
 
     def current(self) -> DataFrame:
         """The current rows."""

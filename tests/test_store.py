@@ -11,7 +11,7 @@ from scdflow.plans import store as store_module
 from scdflow.plans.merge_jobs import replay_log_by_day, scd2_initial_load
 from scdflow.plans.store import DimensionStore
 from scdflow.sources.storage import read_text, write_text
-from scdflow.sources.tables import small_tasks
+from scdflow.sources.tables import by_folder, small_tasks
 from scdflow.spec import DIM_SCHEMA
 from test_restarts import log_of, records
 
@@ -132,3 +132,25 @@ def test_changes_are_written_in_small_tasks(spark, store, monkeypatch):
     with pytest.raises(ValueError), small_tasks(spark):
         raise ValueError
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def tasks_of(df):
+    return len(df.groupBy(F.spark_partition_id()).agg(F.max(df.columns[0])).collect())
+
+
+def test_a_larger_table_is_written_by_more_tasks(spark):
+    def table(rows):
+        return spark.range(rows).select(F.uuid().alias("key"), (F.col("id") % 3).alias("day"))
+
+    with small_tasks(spark):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+        few, many = (tasks_of(by_folder(table(rows), 3, "key", "day")) for rows in (1_000, 200_000))
+    assert few <= int(spark.conf.get("spark.sql.shuffle.partitions")) < many
+
+
+def test_many_rows_are_closed_in_many_tasks(spark, store, monkeypatch):
+    store.merge("second", records(spark, [(0, 1000 + k, f"{k}@x.example", "2026-01-02", "2026-02-02") for k in range(100)]), "2026-02-02")
+    before, usual = spark_rows(store.read()), tasks_of(store.current())
+    monkeypatch.setattr(store_module, "TASK_ROWS", 10)
+    assert spark_rows(store.read()) == before and len(before) == 300
+    assert usual <= int(spark.conf.get("spark.sql.shuffle.partitions")) < tasks_of(store.current()) <= 40
